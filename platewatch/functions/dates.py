@@ -12,37 +12,38 @@ from platewatch.functions.text import strip_ws
 #   yyyy-mm-dd, dd.mm.yyyy, dd-mm-yyyy, dd/mm/yyyy.
 # The year has exactly four digits; the other fields one or two.
 _DATE_RE = (
-    "^(?:([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})"
-    "|([0-9]{1,2})\\.([0-9]{1,2})\\.([0-9]{4})"
-    "|([0-9]{1,2})-([0-9]{1,2})-([0-9]{4})"
-    "|([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}))"
-    f"(?:{WS_CLASS}+([0-9]{{1,2}}):([0-9]{{1,2}}):([0-9]{{1,2}}))?\\z"
+    "^(?:[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
+    "|[0-9]{1,2}\\.[0-9]{1,2}\\.[0-9]{4}"
+    "|[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}"
+    "|[0-9]{1,2}/[0-9]{1,2}/[0-9]{4})"
+    f"(?:{WS_CLASS}+[0-9]{{1,2}}:[0-9]{{1,2}}:[0-9]{{1,2}})?\\z"
 )
 
 
-def _group(s: Column, idx: int) -> Column:
-    return F.nullif(F.regexp_extract(s, _DATE_RE, idx), F.lit(""))
-
-
 def parse_report_date(c) -> Column:
     """Wall-clock timestamp (TIMESTAMP_NTZ) of a date string, NULL when no layout fits.
 
     Outer whitespace is ignored.  The fields must form a real date-time: no 30
     February, no hour 24, no minute or second 60, no year 0000.  The result never
-    depends on the session time zone.
+    depends on the session time zone.  One regex checks the layout; the digit
+    groups are then read in order (year first when the first group has four
+    digits, else day, month, year).
     """
     col = F.col(c) if isinstance(c, str) else c
     s = strip_ws(col)
-    year = F.coalesce(_group(s, 1), _group(s, 6), _group(s, 9), _group(s, 12)).cast("int")
-    month = F.coalesce(_group(s, 2), _group(s, 5), _group(s, 8), _group(s, 11)).cast("int")
-    day = F.coalesce(_group(s, 3), _group(s, 4), _group(s, 7), _group(s, 10)).cast("int")
-    hour = F.coalesce(_group(s, 13).cast("int"), F.lit(0))
-    minute = F.coalesce(_group(s, 14).cast("int"), F.lit(0))
-    second = F.coalesce(_group(s, 15).cast("int"), F.lit(0))
-    ok = (year >= 1) & (month.between(1, 12)) & (day.between(1, 31)) & \
+    parts = F.regexp_extract_all(s, F.lit("[0-9]+"), 0)
+    first = F.get(parts, 0)
+    year_first = F.length(first) == 4
+    year = F.when(year_first, first).otherwise(F.get(parts, 2)).cast("int")
+    month = F.get(parts, 1).cast("int")
+    day = F.when(year_first, F.get(parts, 2)).otherwise(first).cast("int")
+    hour = F.coalesce(F.get(parts, 3).cast("int"), F.lit(0))
+    minute = F.coalesce(F.get(parts, 4).cast("int"), F.lit(0))
+    second = F.coalesce(F.get(parts, 5).cast("int"), F.lit(0))
+    ok = (year >= 1) & month.between(1, 12) & day.between(1, 31) & \
         (hour <= 23) & (minute <= 59) & (second <= 59)
     ts = F.try_make_timestamp_ntz(year, month, day, hour, minute, second.cast("decimal(16,6)"))
-    return F.when(s.rlike(_DATE_RE) & ok, ts)
+    return F.when(s.rlike(_DATE_RE), F.when(ok, ts))
 
 
 def ntz_literal(value) -> Column:

@@ -10,7 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from platewatch.plans import authors, overview, plates, regions, timeline
-from platewatch.sources.tables import read_reports
+from platewatch.session import scratch_path
+from platewatch.sources.pages import latest_page_versions, scan_pages
+from platewatch.sources.reports import reports_loaded_since, scan_reports
+from platewatch.sources.tables import read_pages, read_regional_statistics, read_reports, read_runs
 
 
 # Regional reports -----------------------------------------------------------
@@ -129,3 +132,201 @@ def plate_recurrence_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def plate_report_bursts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plates.plate_report_bursts(read_reports(spark, tables_dir))
+
+
+# Pages and extraction -------------------------------------------------------
+
+def page_text_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from platewatch.operators.extract import page_text
+    return page_text(read_pages(spark, tables_dir)).select("page_num", "run_id", "fetched_at", "text")
+
+
+def extract_delimited_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from platewatch.operators.extract import extract_delimited
+    return extract_delimited(read_pages(spark, tables_dir))
+
+
+def extract_proximity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from platewatch.operators.extract import extract_proximity
+    return extract_proximity(read_pages(spark, tables_dir))
+
+
+def extract_elements_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from platewatch.operators.extract import extract_elements
+    return extract_elements(read_pages(spark, tables_dir), markup="text")
+
+
+def extract_reports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from platewatch.operators.extract import extract_reports
+    return extract_reports(read_pages(spark, tables_dir))
+
+
+def scan_pages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return scan_pages(read_pages(spark, tables_dir))
+
+
+def latest_page_versions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return latest_page_versions(read_pages(spark, tables_dir))
+
+
+def debug_run_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from platewatch.operators.ingest import debug_run
+    return debug_run(read_pages(spark, tables_dir), start=1, end=1)
+
+
+# Ingestion ------------------------------------------------------------------
+
+def ingest_pages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from platewatch.operators.ingest import ingest_pages
+    return ingest_pages(read_pages(spark, tables_dir),
+                        reports_path=scratch_path(spark, "reports"),
+                        quarantine_path=scratch_path(spark, "quarantine"))
+
+
+def ingest_page_range_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from platewatch.operators.ingest import ingest_page_range
+    pages = read_pages(spark, tables_dir)
+    return ingest_page_range(pages, start=1, end=2**62, run_id="range-run",
+                             reports_path=scratch_path(spark, "reports"),
+                             quarantine_path=scratch_path(spark, "quarantine"))
+
+
+# Crawl accounting -----------------------------------------------------------
+
+def page_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from platewatch.operators.crawl import page_audit
+    return page_audit(read_runs(spark, tables_dir), read_pages(spark, tables_dir))
+
+
+def run_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from platewatch.operators.crawl import run_summary
+    return run_summary(read_runs(spark, tables_dir), read_pages(spark, tables_dir))
+
+
+def missing_pages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from platewatch.operators.crawl import missing_pages
+    return missing_pages(read_runs(spark, tables_dir), read_pages(spark, tables_dir))
+
+
+def refetch_list_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from platewatch.operators.crawl import refetch_list
+    return refetch_list(read_runs(spark, tables_dir), read_pages(spark, tables_dir))
+
+
+def reject_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from platewatch.operators.crawl import reject_summary
+    from platewatch.operators.ingest import candidates
+    return reject_summary(candidates(read_pages(spark, tables_dir)))
+
+
+def strategy_mix_by_run_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from platewatch.operators.crawl import page_audit, strategy_mix_by_run
+    return strategy_mix_by_run(page_audit(read_runs(spark, tables_dir), read_pages(spark, tables_dir)))
+
+
+# Report table scans, validation and sinks -----------------------------------
+
+def scan_reports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return scan_reports(read_reports(spark, tables_dir))
+
+
+def reports_loaded_since_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports_loaded_since(read_reports(spark, tables_dir), since="2025-06-01 00:00:00")
+
+
+def validate_reports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from platewatch.operators.validate import validate_reports
+    return validate_reports(read_reports(spark, tables_dir))
+
+
+def region_code_of_plate_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from platewatch.operators.quality import region_code_of_plate
+    return region_code_of_plate(read_reports(spark, tables_dir))
+
+
+def split_author_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from platewatch.operators.quality import split_author_of_comments
+    return split_author_of_comments(read_reports(spark, tables_dir), mode="space")
+
+
+def append_reports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from platewatch.sources.store import append_reports
+    rows, _ = append_reports(read_reports(spark, tables_dir), scratch_path(spark, "reports"),
+                             run_id="append-run", loaded_at="2025-07-01 00:00:00")
+    return rows
+
+
+def write_reports_by_month_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from platewatch.sources.store import write_reports_by_month
+    return write_reports_by_month(read_reports(spark, tables_dir), scratch_path(spark, "by-month"))
+
+
+# Report-table maintenance and data quality ----------------------------------
+
+def region_code_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from platewatch.operators.quality import region_code_audit
+    return region_code_audit(read_reports(spark, tables_dir))
+
+
+def duplicate_reports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from platewatch.operators.quality import duplicate_reports
+    return duplicate_reports(read_reports(spark, tables_dir))
+
+
+def dedupe_reports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from platewatch.operators.quality import write_curated
+    return write_curated(read_reports(spark, tables_dir), scratch_path(spark, "curated"))
+
+
+def upsert_curated_reports_job(spark: SparkSession, tables_dir: str,
+                               cutoff: str = "2025-06-15 00:00:00") -> DataFrame:
+    from pyspark.sql import functions as F
+
+    from platewatch.functions.dates import ntz_literal
+    from platewatch.operators.quality import upsert_curated_reports, write_curated
+    reports = read_reports(spark, tables_dir)
+    early = reports.where(F.col("created_at") < ntz_literal(cutoff))
+    batch = reports.where(~(F.col("created_at") < ntz_literal(cutoff)) | F.col("created_at").isNull())
+    path = scratch_path(spark, "curated")
+    write_curated(early, path)
+    return upsert_curated_reports(path, batch)
+
+
+def flag_suspect_reports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from platewatch.operators.quality import flag_suspect_reports
+    flagged = flag_suspect_reports(read_reports(spark, tables_dir))
+    path = scratch_path(spark, "review")
+    flagged.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def repeated_comments_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from platewatch.operators.quality import repeated_comments
+    return repeated_comments(read_reports(spark, tables_dir))
+
+
+def stale_regional_statistics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from platewatch.operators.quality import stale_regional_statistics
+    return stale_regional_statistics(read_reports(spark, tables_dir),
+                                     read_regional_statistics(spark, tables_dir))
+
+
+def refresh_regional_statistics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from platewatch.operators.quality import refresh_regional_statistics, write_regional_statistics
+    fresh = refresh_regional_statistics(read_reports(spark, tables_dir),
+                                        read_regional_statistics(spark, tables_dir))
+    return write_regional_statistics(fresh, scratch_path(spark, "regional-statistics"))
+
+
+def plate_typo_pairs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from platewatch.operators.quality import plate_typo_pairs
+    return plate_typo_pairs(read_reports(spark, tables_dir))
+
+
+def plate_summary_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the per-plate summary as a table bucketed by plate and read it back."""
+    summary = plates.plate_summary(read_reports(spark, tables_dir))
+    path = scratch_path(spark, "plate-summary")
+    summary.repartition("license_plate").sortWithinPartitions("license_plate") \
+        .write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

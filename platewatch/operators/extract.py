@@ -27,6 +27,7 @@ from platewatch.functions.authors import split_author
 from platewatch.functions.html import html_to_text
 from platewatch.functions.text import strip_ws
 from platewatch.operators.elements import element_texts_col
+from platewatch.plans.partitioning import spread_for_cpu
 
 WS = WS_CLASS
 # Timestamp the extractors accept: zero-padded yyyy-MM-dd, whitespace, HH:mm:ss.
@@ -125,19 +126,23 @@ def fetches(pages: DataFrame) -> DataFrame:
     Identical landed rows are not collapsed here (that would shuffle whole
     pages); they yield identical candidates, collapsed later on small rows.
     """
-    return (pages.where(F.col("html").isNotNull())
+    return (spread_for_cpu(pages.where(F.col("html").isNotNull()))
             .select(*FETCH_KEY,
                     F.xxhash64("url", "html", "http_status").alias("fetch_hash"),
                     "html", html_to_text(F.col("html")).alias("text")))
 
 
 def _explode(per_fetch: DataFrame, rows_col: str, extra: list[str]) -> DataFrame:
+    # The outer generator keeps Catalyst from inferring a "non-empty array"
+    # filter and pushing a copy of the whole extraction below the generator.
     exploded = per_fetch.select(*FETCH_KEY, "fetch_hash", *extra,
-                                F.posexplode(rows_col).alias("ordinal", "r"))
-    out = exploded.select(*FETCH_KEY, "fetch_hash", F.col("ordinal").cast("int"), *extra,
-                          *[F.col("r")[f].alias(f) for f in CANDIDATE_FIELDS])
-    # Identical landed rows gave identical candidates: keep one copy.
-    return out.dropDuplicates([*FETCH_KEY, "fetch_hash", "ordinal"]).drop("fetch_hash")
+                                F.posexplode_outer(rows_col).alias("ordinal", "r"))
+    out = (exploded.where(F.col("ordinal").isNotNull())
+           .select(*FETCH_KEY, "fetch_hash", F.col("ordinal").cast("int"), *extra,
+                   *[F.col("r")[f].alias(f) for f in CANDIDATE_FIELDS]))
+    # Identical landed rows gave identical candidates: keep one copy (a
+    # key-only hash aggregate over the small candidate rows).
+    return out.distinct().drop("fetch_hash")
 
 
 def _select_candidates(df: DataFrame, extra: list[str]) -> DataFrame:
@@ -164,23 +169,17 @@ def extract_elements(pages: DataFrame, markup: str = "text") -> DataFrame:
     return _select_candidates(_explode(per_fetch, "rows", []), [])
 
 
-def choose_rows(text: Column) -> tuple[Column, Column]:
-    """(rows, strategy) of the first extractor that finds a row with a real date."""
-    first = delimited_rows(text)
-    second = proximity_rows(text)
-    return first, second
-
-
 def extract_per_fetch(pages: DataFrame) -> DataFrame:
     """One row per landed row with html: key, hash and the chosen rows and strategy.
 
     The element walk gets the page text only when both regex extractors came
     back empty, so the Python worker sees NULL for every other page.
     """
-    base = fetches(pages).select(*FETCH_KEY, "fetch_hash",
-                                 delimited_rows(F.col("text")).alias("r1"),
-                                 proximity_rows(F.col("text")).alias("r2"),
-                                 "text")
+    first = fetches(pages).select(*FETCH_KEY, "fetch_hash", "text",
+                                  delimited_rows(F.col("text")).alias("r1"))
+    # CASE evaluates its branch lazily: extractor 2 only runs where 1 found nothing.
+    base = first.withColumn("r2", F.when(F.size("r1") == 0, proximity_rows(F.col("text")))
+                            .otherwise(F.array().cast(first.schema["r1"].dataType)))
     needs_elements = (F.size("r1") == 0) & (F.size("r2") == 0)
     with3 = base.withColumn("r3", element_rows(element_texts_col(F.when(needs_elements, F.col("text")))))
     rows = (F.when(F.size("r1") > 0, F.col("r1"))
