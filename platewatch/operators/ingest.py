@@ -54,12 +54,15 @@ def ingest_pages(pages: DataFrame, reports_path: str | None = None,
         id_base = store.next_id(rows.sparkSession, reports_path) if reports_path else 0
     with_ids, total = with_dense_ids(rows, base=id_base)
     result = with_ids.select(*INGEST_COLUMNS)
-    if reports_path and total:
-        accepted = result.where(F.col("reject_reason").isNull())
-        store.write_run_partitions(accepted.drop("reject_reason"), reports_path)
-    if quarantine_path and total:
-        rejected = result.where(F.col("reject_reason").isNotNull())
-        store.write_run_partitions(rejected, quarantine_path)
+    if total and (reports_path or quarantine_path):
+        halves = {r[0]: r[1] for r in result.groupBy(F.col("reject_reason").isNull())
+                  .count().collect()}
+        if reports_path and halves.get(True):
+            accepted = result.where(F.col("reject_reason").isNull())
+            store.write_run_partitions(accepted.drop("reject_reason"), reports_path)
+        if quarantine_path and halves.get(False):
+            rejected = result.where(F.col("reject_reason").isNotNull())
+            store.write_run_partitions(rejected, quarantine_path)
     return result
 
 
