@@ -60,3 +60,31 @@ def ntz_sql(value) -> str:
     if not isinstance(value, str):
         value = value.isoformat(sep=" ")
     return f"TIMESTAMP '{value}'"
+
+
+_EPOCH_NTZ = "1970-01-01 00:00:00"
+
+
+def ntz_epoch_seconds(c) -> Column:
+    """Seconds from 1970-01-01 00:00:00 to a TIMESTAMP_NTZ value (wall clock, no zone)."""
+    col = F.col(c) if isinstance(c, str) else c
+    d = col - F.lit(_EPOCH_NTZ).cast("timestamp_ntz")
+    return (F.extract(F.lit("DAY"), d).cast("long") * 86400 + F.extract(F.lit("HOUR"), d).cast("long") * 3600
+            + F.extract(F.lit("MINUTE"), d).cast("long") * 60 + F.extract(F.lit("SECOND"), d).cast("double"))
+
+
+def ntz_as_instant(c) -> Column:
+    """A TIMESTAMP whose UTC reading equals the wall-clock NTZ value.
+
+    Streaming watermarks need TIMESTAMP columns; this mapping keeps windows on
+    whole wall-clock hours and days whatever the session time zone.
+    """
+    return F.timestamp_seconds(ntz_epoch_seconds(c))
+
+
+def instant_as_ntz(c) -> Column:
+    """Inverse of :func:`ntz_as_instant`."""
+    col = F.col(c) if isinstance(c, str) else c
+    secs = F.unix_seconds(col)
+    return F.lit(_EPOCH_NTZ).cast("timestamp_ntz") + F.make_dt_interval(
+        days=F.floor(secs / 86400).cast("int"), secs=F.pmod(secs, F.lit(86400)).cast("decimal(18,6)"))

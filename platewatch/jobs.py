@@ -330,3 +330,80 @@ def plate_summary_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     summary.repartition("license_plate").sortWithinPartitions("license_plate") \
         .write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+# Streaming ------------------------------------------------------------------
+# Each job runs its stream over the table's files with trigger(availableNow),
+# checkpointing under the shared checkpoint folder, and returns what the
+# stream wrote.
+
+def ingest_pages_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from platewatch.streaming import jobs as sj
+    from platewatch.streaming.sources import stream_table
+    rp, qp = scratch_path(spark, "stream-reports"), scratch_path(spark, "stream-quarantine")
+    q = sj.ingest_pages_stream(stream_table(spark, tables_dir, "landed_pages"), rp, qp,
+                               scratch_path(spark, "stream-ckpt"))
+    q.awaitTermination()
+    return sj.read_ingested(spark, rp, qp)
+
+
+def stream_region_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from platewatch.streaming import jobs as sj
+    from platewatch.streaming.sources import stream_table
+    out = scratch_path(spark, "region-counts")
+    sj.stream_region_counts(stream_table(spark, tables_dir, "plate_reports"), out,
+                            scratch_path(spark, "stream-ckpt")).awaitTermination()
+    return spark.read.parquet(out)
+
+
+def stream_hourly_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from platewatch.streaming import jobs as sj
+    from platewatch.streaming.sources import stream_table
+    out = scratch_path(spark, "hourly-load")
+    sj.stream_hourly_load(stream_table(spark, tables_dir, "plate_reports"), out,
+                          scratch_path(spark, "stream-ckpt")).awaitTermination()
+    return sj.hourly_load_result(spark, out, read_reports(spark, tables_dir))
+
+
+def stream_daily_reports_event_time_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from platewatch.streaming import jobs as sj
+    from platewatch.streaming.batches import read_batches
+    from platewatch.streaming.sources import stream_table
+    out = scratch_path(spark, "daily-event-time")
+    sj.stream_daily_reports_event_time(stream_table(spark, tables_dir, "plate_reports"), out,
+                                       scratch_path(spark, "stream-ckpt")).awaitTermination()
+    emitted = read_batches(spark, out)
+    if emitted is None:
+        return spark.createDataFrame([], "report_day date, region_code string, report_count long")
+    return emitted.select("report_day", "region_code", "report_count")
+
+
+def stream_dedupe_reports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from platewatch.streaming import jobs as sj
+    from platewatch.streaming.batches import read_batches
+    from platewatch.streaming.sources import stream_table
+    out, seen = scratch_path(spark, "dedupe-out"), scratch_path(spark, "dedupe-seen")
+    sj.stream_dedupe_reports(stream_table(spark, tables_dir, "plate_reports"), out, seen,
+                             scratch_path(spark, "stream-ckpt")).awaitTermination()
+    return read_batches(spark, out).select("id", "license_plate", "region_code", "report_date",
+                                           "comment_text", "author_name", "created_at")
+
+
+def stream_repeat_plate_alerts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from platewatch.streaming import jobs as sj
+    from platewatch.streaming.batches import read_batches
+    from platewatch.streaming.sources import stream_table
+    out, counts = scratch_path(spark, "alerts"), scratch_path(spark, "alert-counts")
+    sj.stream_repeat_plate_alerts(stream_table(spark, tables_dir, "plate_reports"), out, counts,
+                                  scratch_path(spark, "stream-ckpt")).awaitTermination()
+    return read_batches(spark, out).select("license_plate", "alert_id", "region_code", "report_date",
+                                           "reports_before")
+
+
+def stream_run_progress_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from platewatch.streaming import jobs as sj
+    from platewatch.streaming.sources import stream_table
+    state, snap = scratch_path(spark, "progress-state"), scratch_path(spark, "progress")
+    sj.stream_run_progress(stream_table(spark, tables_dir, "landed_pages"), read_runs(spark, tables_dir),
+                           state, snap, scratch_path(spark, "stream-ckpt")).awaitTermination()
+    return spark.read.parquet(snap)

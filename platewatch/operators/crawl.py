@@ -53,15 +53,19 @@ def failed_fetches(pages: DataFrame) -> DataFrame:
 
 def page_audit(runs: DataFrame, pages: DataFrame) -> DataFrame:
     """Per run and page number in its range: fetches, extractor, rows found/saved/rejected."""
-    ok = (fetch_yields(pages).groupBy("run_id", "page_num")
+    return page_audit_from(runs, fetch_yields(pages), failed_fetches(pages))
+
+
+def page_audit_from(runs: DataFrame, yields: DataFrame, failed: DataFrame) -> DataFrame:
+    """:func:`page_audit` from per-fetch yields and failed fetches (both already distinct)."""
+    ok = (yields.groupBy("run_id", "page_num")
           .agg(F.count(F.lit(1)).alias("fetches"),
                F.sum("found").alias("found"), F.sum("saved").alias("saved"),
                F.max_by("strategy", F.struct("fetched_at", "fetch_hash")).alias("strategy")))
-    failed = (failed_fetches(pages).groupBy("run_id", "page_num")
-              .agg(F.count(F.lit(1)).alias("failed_fetches")))
+    bad = failed.groupBy("run_id", "page_num").agg(F.count(F.lit(1)).alias("failed_fetches"))
     grid = run_pages(runs)
     joined = (grid.join(ok, ["run_id", "page_num"], "left")
-              .join(failed, ["run_id", "page_num"], "left"))
+              .join(bad, ["run_id", "page_num"], "left"))
     fetches = F.coalesce("fetches", F.lit(0)).cast("long")
     found = F.coalesce("found", F.lit(0)).cast("long")
     saved = F.coalesce("saved", F.lit(0)).cast("long")
@@ -82,6 +86,11 @@ def run_summary(runs: DataFrame, pages: DataFrame, audit: DataFrame | None = Non
     """
     audit = audit if audit is not None else page_audit(runs, pages)
     highest = pages.groupBy("run_id").agg(F.max("page_num").alias("highest"))
+    return run_summary_from(runs, audit, highest)
+
+
+def run_summary_from(runs: DataFrame, audit: DataFrame, highest: DataFrame) -> DataFrame:
+    """:func:`run_summary` from a page audit and each run's highest landed page number."""
     info = runs.join(highest, "run_id", "left")
     attempted_limit = F.when(F.col("finished_at").isNull(),
                              F.coalesce(F.col("highest"), F.col("start_page") - 1)) \

@@ -52,7 +52,8 @@ def ingest_pages(pages: DataFrame, reports_path: str | None = None,
     rows = candidates(pages).withColumn("created_at", ntz_literal(loaded_at))
     if id_base is None:
         id_base = store.next_id(rows.sparkSession, reports_path) if reports_path else 0
-    with_ids, total = with_dense_ids(rows, base=id_base)
+    with_ids, total = with_dense_ids(rows, base=id_base,
+                                     order_by=["run_id", "page_num", "fetched_at", "ordinal"])
     result = with_ids.select(*INGEST_COLUMNS)
     if total and (reports_path or quarantine_path):
         halves = {r[0]: r[1] for r in result.groupBy(F.col("reject_reason").isNull())
@@ -91,7 +92,7 @@ def ingest_page_range(pages: DataFrame, start: int, end: int, run_id: str,
         latest = latest_page_versions(in_range).withColumn("run_id", F.lit(run_id))
         rows = candidates(latest).withColumn("created_at", ntz_literal(loaded_at))
         base = store.next_id(spark, reports_path, also=quarantine_path)
-        with_ids, total = with_dense_ids(rows, base=base)
+        with_ids, total = with_dense_ids(rows, base=base, order_by=["page_num", "ordinal"])
         if total:
             out = with_ids.select("id", "run_id", "page_num", "ordinal", "strategy", "license_plate",
                                   "region_code", "report_date", "author_name", "comment_text",

@@ -15,10 +15,19 @@ from pyspark.sql import functions as F
 from platewatch.session import ensure_checkpoint_dir
 
 
-def with_dense_ids(df: DataFrame, base: int = 0, id_col: str = "id") -> tuple[DataFrame, int]:
-    """(df with ``id_col`` = base, base+1, ..., row count) after a reliable checkpoint."""
+def with_dense_ids(df: DataFrame, base: int = 0, id_col: str = "id",
+                   order_by: list[str] | None = None) -> tuple[DataFrame, int]:
+    """(df with ``id_col`` = base, base+1, ..., row count) after a reliable checkpoint.
+
+    With ``order_by`` the rows are range-partitioned and sorted on those
+    columns first, so the same input always gets the same ids (a replayed
+    stream batch or a retried run writes identical rows).
+    """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
+    if order_by:
+        parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        df = df.repartitionByRange(parts, *order_by).sortWithinPartitions(*order_by)
     fixed = df.checkpoint(eager=True)
     tagged = fixed.select("*", F.spark_partition_id().alias("_pid"),
                           F.monotonically_increasing_id().alias("_mono"))
