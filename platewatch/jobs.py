@@ -407,3 +407,55 @@ def stream_run_progress_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     sj.stream_run_progress(stream_table(spark, tables_dir, "landed_pages"), read_runs(spark, tables_dir),
                            state, snap, scratch_path(spark, "stream-ckpt")).awaitTermination()
     return spark.read.parquet(snap)
+
+
+# Sketches, graphs, text and forecasts ----------------------------------------
+
+def approx_unique_plates_by_region_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from platewatch.operators.sketches import approx_unique_plates_by_region
+    return approx_unique_plates_by_region(read_reports(spark, tables_dir))
+
+
+def approx_daily_unique_plates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from platewatch.operators.sketches import approx_daily_unique_plates
+    return approx_daily_unique_plates(read_reports(spark, tables_dir))
+
+
+def approx_top_plates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from platewatch.operators.sketches import approx_top_plates
+    return approx_top_plates(read_reports(spark, tables_dir))
+
+
+def approx_report_lag_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from platewatch.operators.sketches import approx_report_lag_quantiles
+    return approx_report_lag_quantiles(read_reports(spark, tables_dir))
+
+
+def sample_reports_by_region_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from platewatch.operators.sketches import sample_reports_by_region
+    return sample_reports_by_region(read_reports(spark, tables_dir))
+
+
+def reporting_clusters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from platewatch.operators.graph import reporting_clusters
+    return reporting_clusters(read_reports(spark, tables_dir))
+
+
+def comment_word_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from platewatch.operators.comments import comment_word_counts
+    return comment_word_counts(read_reports(spark, tables_dir))
+
+
+def comment_near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from platewatch.operators.comments import comment_near_duplicates
+    return comment_near_duplicates(read_reports(spark, tables_dir))
+
+
+def comment_topics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from platewatch.operators.comments import comment_topics
+    return comment_topics(read_reports(spark, tables_dir))
+
+
+def daily_reports_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from platewatch.operators.forecast import daily_reports_forecast
+    return daily_reports_forecast(read_reports(spark, tables_dir))
