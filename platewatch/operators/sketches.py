@@ -20,18 +20,38 @@ DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10000
 
 
+# Groups with at most this many rows get an exact distinct count: a sketch's
+# absolute error of one or two values is too large a share of a small count.
+EXACT_BELOW = 1000
+
+
+def _distinct_estimate(reports: DataFrame, key, key_name: str, rows_name: str) -> DataFrame:
+    """Row count and distinct plates per key: sketch for big groups, exact for small ones.
+
+    The keys are regions or calendar days, whose number is bounded, so the
+    set of small keys is broadcast; only rows of small groups are grouped by
+    (key, plate) for the exact count.
+    """
+    keyed = reports.select(key.alias(key_name), "license_plate")
+    sketched = (keyed.groupBy(key_name)
+                .agg(F.count(F.lit(1)).alias(rows_name),
+                     F.approx_count_distinct("license_plate", DISTINCT_RSD).cast("double").alias("_approx")))
+    small = sketched.where(F.col(rows_name) <= EXACT_BELOW).select(key_name)
+    exact = (keyed.join(F.broadcast(small), key_name)
+             .groupBy(key_name).agg(F.countDistinct("license_plate").cast("double").alias("_exact")))
+    return (sketched.join(exact, key_name, "left")
+            .select(key_name, rows_name,
+                    F.coalesce("_exact", "_approx").alias("unique_plates_estimate")))
+
+
 def approx_unique_plates_by_region(reports: DataFrame) -> DataFrame:
-    return (reports.groupBy("region_code")
-            .agg(F.count(F.lit(1)).alias("report_count"),
-                 F.approx_count_distinct("license_plate", DISTINCT_RSD).cast("double")
-                 .alias("unique_plates_estimate")))
+    """Rows and estimated distinct plates per region (within 5%)."""
+    return _distinct_estimate(reports, F.col("region_code"), "region_code", "report_count")
 
 
 def approx_daily_unique_plates(reports: DataFrame) -> DataFrame:
-    return (reports.groupBy(F.to_date("report_date").alias("report_day"))
-            .agg(F.count(F.lit(1)).alias("reports"),
-                 F.approx_count_distinct("license_plate", DISTINCT_RSD).cast("double")
-                 .alias("unique_plates_estimate")))
+    """Rows and estimated distinct plates per calendar day (within 5%)."""
+    return _distinct_estimate(reports, F.to_date("report_date"), "report_day", "reports")
 
 
 def approx_top_plates(reports: DataFrame, share: float = 0.01) -> DataFrame:
