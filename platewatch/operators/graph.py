@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from platewatch.functions.authors import ANONYMOUS_NAMES
 from platewatch.plans.skew import join_per_key
-from platewatch.session import ensure_checkpoint_dir
+from platewatch.session import materialize
 
 
 def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -24,12 +24,11 @@ def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     ``edges`` has string columns ``src, dst`` (undirected); ``nodes`` has
     ``node`` and may include isolated nodes.
     """
-    ensure_checkpoint_dir(edges.sparkSession)
-    both = (edges.select("src", "dst")
-            .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-            .where(F.col("src") != F.col("dst")).distinct()).checkpoint(eager=True)
+    both = materialize(edges.select("src", "dst")
+                       .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+                       .where(F.col("src") != F.col("dst")).distinct())
     degree = both.groupBy("src").agg(F.count(F.lit(1)).alias("_deg"))
-    labels = nodes.select("node").distinct().withColumn("label", F.col("node")).checkpoint(eager=True)
+    labels = materialize(nodes.select("node").distinct().withColumn("label", F.col("node")))
     while True:
         keyed = labels.withColumnRenamed("node", "src").join(degree, "src", "left") \
             .withColumn("_deg", F.coalesce("_deg", F.lit(0)))
@@ -38,7 +37,7 @@ def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
         updated = (labels.join(offered, "node", "left")
                    .select("node", F.least("label", F.coalesce("offer", "label")).alias("label"),
                            (F.coalesce("offer", "label") < F.col("label")).alias("_changed")))
-        updated = updated.checkpoint(eager=True)
+        updated = materialize(updated)
         changed = updated.where("_changed").limit(1).count()
         labels = updated.drop("_changed")
         if changed == 0:

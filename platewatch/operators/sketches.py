@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewatch.functions.dates import ntz_epoch_seconds
+from platewatch.session import materialize
 
 # Relative standard deviation of the HyperLogLog++ sketches (1% keeps every
 # estimate well inside a 5% error bound).
@@ -109,9 +110,9 @@ def sample_reports_by_region(reports: DataFrame, k: int = 100, seed: int = 17) -
         got = ranked.groupBy("region_code", "n").agg(F.count(F.lit(1)).alias("got"))
         done = got.where(F.col("got") >= F.least(F.col("n"), F.lit(k))).select("region_code")
         part = ranked.join(done, "region_code", "left_semi").select("id", "region_code")
-        part = part.checkpoint(eager=True)
+        part = materialize(part)
         chosen = part if chosen is None else chosen.unionByName(part)
-        pending = pending.join(done, "region_code", "left_anti").checkpoint(eager=True)
+        pending = materialize(pending.join(done, "region_code", "left_anti"))
         if pending.limit(1).count() == 0:
             return chosen
         factor *= 4

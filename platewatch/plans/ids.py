@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platewatch.session import ensure_checkpoint_dir
+from platewatch.session import materialize
 
 
 def with_dense_ids(df: DataFrame, base: int = 0, id_col: str = "id",
@@ -24,11 +24,10 @@ def with_dense_ids(df: DataFrame, base: int = 0, id_col: str = "id",
     stream batch or a retried run writes identical rows).
     """
     spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
     if order_by:
         parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
         df = df.repartitionByRange(parts, *order_by).sortWithinPartitions(*order_by)
-    fixed = df.checkpoint(eager=True)
+    fixed = materialize(df)
     tagged = fixed.select("*", F.spark_partition_id().alias("_pid"),
                           F.monotonically_increasing_id().alias("_mono"))
     sizes = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("n")).collect()

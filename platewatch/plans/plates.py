@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from platewatch.functions.numeric import percent_round, percent_round_sql
 from platewatch.functions.plates import normalized_plate
 from platewatch.plans.skew import join_per_key
+from platewatch.session import materialize
 
 def _all() -> Window:
     """A window over all (already grouped) rows."""
@@ -130,9 +131,9 @@ def plate_report_bursts(reports: DataFrame, gap_hours: int = 24) -> DataFrame:
     summaries (one row per plate and day).
     """
     gap = F.make_dt_interval(F.lit(0), F.lit(gap_hours))
-    times = (reports.groupBy("license_plate", "report_date")
-             .agg(F.count(F.lit(1)).alias("n_rows"))
-             .withColumn("day", F.to_date("report_date")))
+    times = materialize(reports.groupBy("license_plate", "report_date")
+                        .agg(F.count(F.lit(1)).alias("n_rows"))
+                        .withColumn("day", F.to_date("report_date")))
     in_day = Window.partitionBy("license_plate", "day").orderBy("report_date")
     times = times.withColumn("prev_in_day", F.lag("report_date").over(in_day))
 

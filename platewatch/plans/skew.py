@@ -14,6 +14,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from platewatch.session import materialize
 
 # Keys holding at least this share of all rows take the broadcast path
 # (so at most 100,000 keys are ever broadcast).
@@ -55,6 +56,9 @@ def join_per_key(rows: DataFrame, keyed: DataFrame, keys, count_col: str,
     the rest goes through an ordinary shuffle join after the hot rows are
     removed map-side.
     """
+    # The per-key table feeds the total, the hot and the cold branch: write it
+    # once to the checkpoint folder rather than recomputing its aggregate.
+    keyed = materialize(keyed)
     hot, cold = split_hot_keys(keyed, count_col, fraction)
     hot_b = F.broadcast(hot)
     hot_part = _join(rows, hot_b, keys, "inner", null_safe)

@@ -15,6 +15,7 @@ from platewatch.functions.dates import ntz_literal
 from platewatch.operators.validate import with_reject_reason
 from platewatch.plans.ids import with_dense_ids
 from platewatch.schemas import REPORT_KEY
+from platewatch.session import materialize
 
 
 def path_exists(spark: SparkSession, path: str | None) -> bool:
@@ -80,7 +81,7 @@ def replace_pages(new_rows: DataFrame, path: str, run_id: str, start: int, end:
     if existing is not None:
         keep = existing.where(~F.col("page_num").between(start, end)).drop("report_month")
         merged = keep.unionByName(merged.select(*keep.columns), allowMissingColumns=False)
-        merged = merged.checkpoint(eager=True)
+        merged = materialize(merged)
     elif new_rows.isEmpty():
         return
     (with_report_month(merged).write.mode("overwrite").option("partitionOverwriteMode", "static")

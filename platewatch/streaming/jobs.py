@@ -14,6 +14,7 @@ from platewatch.plans.skew import join_per_key
 from platewatch.schemas import INGEST_COLUMNS, REPORT_KEY
 from platewatch.sources import store
 from platewatch.streaming.batches import BATCH_COL, publish, read_batches, write_batch
+from platewatch.session import materialize
 
 # Ids of rows written by batch n lie in [(n + 1) << 40, (n + 2) << 40).
 _BATCH_ID_SHIFT = 40
@@ -192,7 +193,7 @@ def stream_dedupe_reports(reports_stream: DataFrame, out_path: str, seen_path: s
                 c = first[k].eqNullSafe(seen[k])
                 cond = c if cond is None else cond & c
             first = first.join(seen.select(*REPORT_KEY), cond, "left_anti")
-        fresh = first.checkpoint(eager=True)
+        fresh = materialize(first)
         write_batch(fresh.select("id", *REPORT_KEY, "created_at"), out_path, batch_id)
         write_batch(fresh.select(*REPORT_KEY), seen_path, batch_id)
 
@@ -254,7 +255,7 @@ def stream_repeat_plate_alerts(reports_stream: DataFrame, out_path: str, counts_
                   .where(F.col("_rank") == threshold - F.col("before"))
                   .select("license_plate", F.col("id").alias("alert_id"), "region_code", "report_date",
                           F.lit(threshold - 1).cast("long").alias("reports_before")))
-        counts = now.select("license_plate", "n").checkpoint(eager=True)
+        counts = materialize(now.select("license_plate", "n"))
         write_batch(alerts, out_path, batch_id)
         write_batch(counts, counts_path, batch_id)
 
@@ -283,13 +284,13 @@ def stream_run_progress(pages_stream: DataFrame, runs: DataFrame, state_path: st
                           "url", "http_status"))
         fresh = yields.withColumn("url", F.lit(None).cast("string")) \
             .withColumn("http_status", F.lit(None).cast("int")).unionByName(failed)
-        write_batch(fresh.checkpoint(eager=True), state_path, batch_id)
+        write_batch(materialize(fresh), state_path, batch_id)
         state = read_batches(spark, state_path, before=batch_id + 1).drop(BATCH_COL).distinct()
         ok = state.where(F.col("kind") == "ok")
         bad = state.where(F.col("kind") == "failed")
         audit = crawl.page_audit_from(runs, ok, bad)
         highest = state.groupBy("run_id").agg(F.max("page_num").alias("highest"))
-        summary = crawl.run_summary_from(runs, audit, highest).checkpoint(eager=True)
+        summary = materialize(crawl.run_summary_from(runs, audit, highest))
         publish(summary, snapshot_path)
 
     return _run(pages_stream.writeStream.foreachBatch(process), checkpoint, available_now)
