@@ -459,3 +459,13 @@ def comment_topics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_reports_forecast_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     from platewatch.operators.forecast import daily_reports_forecast
     return daily_reports_forecast(read_reports(spark, tables_dir))
+
+
+# Further reports on the report table ------------------------------------------
+
+def region_monthly_share_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return timeline.region_monthly_share(read_reports(spark, tables_dir))
+
+
+def plate_region_conflicts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return plates.plate_region_conflicts(read_reports(spark, tables_dir))

@@ -184,3 +184,22 @@ SELECT license_plate, burst_start, max(report_date) AS burst_end, count(*) AS re
        count(DISTINCT author_name) AS authors
 FROM b GROUP BY 1, 2 HAVING count(*) >= 2 ORDER BY 1, 2
 """
+
+
+def plate_region_conflicts(reports: DataFrame) -> DataFrame:
+    """Normalised plates stored under more than one region code.
+
+    A plate's region is fixed by its prefix, so one vehicle filed under two
+    codes points at a mistyped plate or a wrongly entered region.  Per
+    normalised plate: the distinct stored codes (sorted), the code derived
+    from the plate, and its report count.
+    """
+    from platewatch.functions.plates import region_code as derived_region
+    per_code = (reports.groupBy(normalized_plate("license_plate").alias("normalized_plate"), "region_code")
+                .agg(F.count(F.lit(1)).alias("n")))
+    return (per_code.groupBy("normalized_plate")
+            .agg(F.array_sort(F.collect_list("region_code")).alias("region_codes"),
+                 F.sum("n").alias("report_count"))
+            .where(F.size("region_codes") >= 2)
+            .select("normalized_plate", "region_codes",
+                    derived_region(F.col("normalized_plate")).alias("derived_region"), "report_count"))

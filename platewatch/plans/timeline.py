@@ -229,3 +229,24 @@ SELECT region_code, report_day, report_count, baseline_mean,
 FROM b WHERE report_count >= 10 AND report_count > baseline_mean + 3 * sqrt(greatest(m2 - baseline_mean * baseline_mean, 0))
 ORDER BY report_day, region_code
 """
+
+
+def region_monthly_share(reports: DataFrame) -> DataFrame:
+    """Each region's share of the national reports of every calendar month.
+
+    The window is partitioned by month over per-(month, region) counts, so it
+    sees at most one row per region and month.
+    """
+    counts = (reports.groupBy(month_start("report_date").alias("month_start"), "region_code")
+              .agg(F.count(F.lit(1)).alias("report_count")))
+    month_total = F.sum("report_count").over(Window.partitionBy("month_start"))
+    return (counts.select("month_start", "region_code", "report_count",
+                          percent_round("report_count", month_total).alias("share_of_month"))
+            .orderBy("month_start", F.desc("report_count"), "region_code"))
+
+
+REGION_MONTHLY_SHARE_SQL = f"""
+SELECT CAST(date_trunc('month', report_date) AS DATE) AS month_start, region_code, count(*) AS report_count,
+       {percent_round_sql('count(*)', 'sum(count(*)) OVER (PARTITION BY CAST(date_trunc(' + "'month'" + ', report_date) AS DATE))')} AS share_of_month
+FROM plate_reports GROUP BY 1, 2
+"""

@@ -37,6 +37,7 @@ CASES = [
     (jobs.plate_report_count_distribution_job, plates.PLATE_REPORT_COUNT_DISTRIBUTION_SQL),
     (jobs.plate_recurrence_job, plates.PLATE_RECURRENCE_SQL),
     (jobs.plate_report_bursts_job, plates.PLATE_REPORT_BURSTS_SQL),
+    (jobs.region_monthly_share_job, timeline.REGION_MONTHLY_SHARE_SQL),
 ]
 
 

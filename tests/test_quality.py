@@ -109,3 +109,14 @@ def test_spelling_and_author_variants(spark, sf_dir):
     for r in names:
         assert all(" ".join(s.split()).lower() == r.normalized_author for s in r.spellings)
     assert isinstance(pd.Series([1]).sum(), (int, object))
+
+
+def test_plate_region_conflicts_brute_force(spark, sf_dir):
+    from platewatch.plans.plates import plate_region_conflicts
+    reports = read_reports(spark, sf_dir)
+    pdf = reports.toPandas()
+    pdf["n"] = pdf.license_plate.str.upper().str.replace(r"[\s-]+", "", regex=True)
+    codes = pdf.groupby("n").region_code.apply(lambda s: sorted(set(s)))
+    expected = {k: v for k, v in codes.items() if len(v) >= 2}
+    got = {r.normalized_plate: r.region_codes for r in plate_region_conflicts(reports).collect()}
+    assert got == expected
