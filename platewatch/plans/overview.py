@@ -12,23 +12,29 @@ from platewatch.functions.dates import ntz_literal
 def dashboard(reports: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Five headline figures as (metric, value, period) text rows.
 
-    The four totals come from one conditional aggregate; the busiest region is
-    a top-1 over per-region counts, with ties going to the smallest code.  An
-    empty table gives the four totals as '0' and no busiest-region row.
+    One aggregate per region (rows and rows of the last 24 hours) yields the
+    total, the active regions, the recent count and the busiest region (ties
+    to the smallest code); distinct plates come from one grouping by plate.
+    No row is expanded for the two distinct counts.  An empty table gives the
+    four totals as '0' and no busiest-region row.
     """
     since = ntz_literal(as_of) - F.expr("INTERVAL 24 HOURS")
-    totals = reports.agg(
-        F.count(F.lit(1)).alias("total"),
-        F.countDistinct("license_plate").alias("plates"),
-        F.countDistinct("region_code").alias("regions"),
-        F.count_if(F.col("report_date") >= since).alias("last24"))
+    per_region = (reports.groupBy("region_code")
+                  .agg(F.count(F.lit(1)).alias("n"),
+                       F.count_if(F.col("report_date") >= since).alias("recent")))
+    plates = (reports.where(F.col("license_plate").isNotNull()).select("license_plate").distinct()
+              .agg(F.count(F.lit(1)).alias("plates")))
+    totals = (per_region.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("total"),
+                             F.count("region_code").alias("regions"),
+                             F.coalesce(F.sum("recent"), F.lit(0)).alias("last24"))
+              .crossJoin(plates))
     stacked = totals.select(F.expr(
         "stack(4, 'Total Reports', CAST(total AS STRING), 'All time',"
         " 'Unique License Plates', CAST(plates AS STRING), 'All time',"
         " 'Active Regions', CAST(regions AS STRING), 'All time',"
         " 'Reports Last 24h', CAST(last24 AS STRING), 'Last 24 hours')"
         " AS (metric, value, period)"))
-    busiest = (reports.groupBy("region_code").agg(F.count(F.lit(1)).alias("n"))
+    busiest = (per_region.where(F.col("region_code").isNotNull())
                .orderBy(F.desc("n"), F.asc("region_code")).limit(1)
                .select(F.lit("Most Active Region").alias("metric"),
                        F.col("region_code").alias("value"),

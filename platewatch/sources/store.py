@@ -146,6 +146,11 @@ def read_run(spark: SparkSession, path: str, run_id: str) -> DataFrame:
     return df.withColumn("run_id", F.lit(run_id)).select(*cols)
 
 
+# Upper bound on rows per written file (about 0.5-1 GB of report rows), so a
+# month held by one task at large scale is still split into several files.
+MAX_RECORDS_PER_FILE = 10_000_000
+
+
 def write_reports_by_month(reports: DataFrame, path: str) -> DataFrame:
     """Rewrite the report table partitioned by report month and read it back.
 
@@ -159,6 +164,7 @@ def write_reports_by_month(reports: DataFrame, path: str) -> DataFrame:
     laid_out = months.repartitionByRange(max(shuffle_parts, 1), "report_month", "id")
     (laid_out.sortWithinPartitions("report_month", "id").write.mode("overwrite")
      .option("partitionOverwriteMode", "static")
+     .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
      .partitionBy("report_month").parquet(path))
     cols = [c for c in reports.columns] + ["report_month"]
     return spark.read.parquet(path).select(*cols)
