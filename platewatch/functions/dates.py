@@ -56,7 +56,7 @@ def ntz_literal(value) -> Column:
 
 
 def ntz_sql(value) -> str:
-    """SQL text of the same literal (for reference queries)."""
+    """SQL text of the same literal (for SQL statements used in tests)."""
     if not isinstance(value, str):
         value = value.isoformat(sep=" ")
     return f"TIMESTAMP '{value}'"

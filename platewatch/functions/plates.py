@@ -38,5 +38,5 @@ REGION_CODE_SQL = (
 
 
 def region_code_sql(plate_sql: str) -> str:
-    """SQL text (DuckDB) of :func:`region_code`, for reference queries."""
+    """SQL text (DuckDB) of :func:`region_code`, for SQL statements used in tests."""
     return REGION_CODE_SQL.format(p=plate_sql)

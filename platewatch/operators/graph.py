@@ -1,11 +1,10 @@
 """Connected components of large graphs by iterative minimum-label propagation.
 
 Every node starts with its own label; each round, a node takes the least
-label among itself and its neighbours, until no label changes.  Rounds join
-edges with labels through :func:`platewatch.plans.skew.join_per_key`, so a
-hub node (a plate reported by thousands of authors) is joined map-side, and
-each round's labels are checkpointed to the shared folder so lineage stays
-short however many rounds the graph needs.
+label among itself and its neighbours, until no label changes.  Edges of hub
+nodes (a plate reported by thousands of authors) meet their labels map-side
+through a size-bounded broadcast, and each round's labels are checkpointed to
+the shared folder so lineage stays short however many rounds the graph needs.
 """
 
 from __future__ import annotations
@@ -14,30 +13,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewatch.functions.authors import ANONYMOUS_NAMES
-from platewatch.plans.skew import join_per_key
+from platewatch.plans.skew import HOT_KEY_FRACTION, split_hot_keys
 from platewatch.session import materialize
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, nodes: DataFrame,
+                         fraction: float = HOT_KEY_FRACTION) -> DataFrame:
     """``node, label``: label = least node id (string order) of the node's component.
 
     ``edges`` has string columns ``src, dst`` (undirected); ``nodes`` has
-    ``node`` and may include isolated nodes.
+    ``node`` and may include isolated nodes.  Edges are split once by the
+    degree of their source: edges of hub nodes (degree at least ``fraction``
+    of all edge ends, so at most 1 / fraction hubs) meet their labels through
+    a broadcast, the rest through an ordinary shuffle join.
     """
     both = materialize(edges.select("src", "dst")
                        .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
                        .where(F.col("src") != F.col("dst")).distinct())
     degree = both.groupBy("src").agg(F.count(F.lit(1)).alias("_deg"))
+    hot, _ = split_hot_keys(degree, "_deg", fraction)
+    hubs = materialize(hot.select("src"))
+    hub_edges = materialize(both.join(F.broadcast(hubs), "src", "left_semi"))
+    other_edges = materialize(both.join(F.broadcast(hubs), "src", "left_anti"))
     labels = materialize(nodes.select("node").distinct().withColumn("label", F.col("node")))
     while True:
-        keyed = labels.withColumnRenamed("node", "src").join(degree, "src", "left") \
-            .withColumn("_deg", F.coalesce("_deg", F.lit(0)))
-        offered = (join_per_key(both, keyed, ["src"], "_deg")
-                   .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("offer")))
-        updated = (labels.join(offered, "node", "left")
-                   .select("node", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                           (F.coalesce("offer", "label") < F.col("label")).alias("_changed")))
-        updated = materialize(updated)
+        as_src = labels.select(F.col("node").alias("src"), "label")
+        hub_labels = F.broadcast(as_src.join(F.broadcast(hubs), "src", "left_semi"))
+        offers = (hub_edges.join(hub_labels, "src")
+                  .unionByName(other_edges.join(as_src, "src"))
+                  .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("offer")))
+        updated = materialize(
+            labels.join(offers, "node", "left")
+            .select("node", F.least("label", F.coalesce("offer", "label")).alias("label"),
+                    (F.coalesce("offer", "label") < F.col("label")).alias("_changed")))
         changed = updated.where("_changed").limit(1).count()
         labels = updated.drop("_changed")
         if changed == 0:

@@ -1,4 +1,4 @@
-"""Report analytics against their reference SQL (DuckDB) and hand-worked edge cases."""
+"""Report analytics against SQL statements of their results (DuckDB) and hand-worked edge cases."""
 
 from __future__ import annotations
 
@@ -43,7 +43,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_root, job, sql, which):
+def test_matches_sql_statement(spark, data_root, job, sql, which):
     tables = f"{data_root}/{which}"
     got = job(spark, tables).collect()
     expected = duck(tables).execute(sql).fetchall()

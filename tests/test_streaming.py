@@ -1,7 +1,7 @@
 """Streaming jobs against their batch counterparts, across micro-batches and restarts.
 
-Inputs are the test tables cut into several files that land in two rounds;
-the stream is stopped after the first round and restarted from its
+Inputs are the test tables cut into several files that land in two waves;
+the stream is stopped after the first wave and restarted from its
 checkpoint for the second.
 """
 
@@ -26,8 +26,8 @@ from platewatch.streaming.sources import read_stream
 from tests.conftest import canonical
 
 
-def _land(table_file: str, folder: str, parts: int, first_round: int, sort_col: str | None):
-    """Cut a table into ``parts`` files; the first ``first_round`` land now, the rest later."""
+def _land(table_file: str, folder: str, parts: int, first_wave: int, sort_col: str | None):
+    """Cut a table into ``parts`` files; the first ``first_wave`` land now, the rest later."""
     df = pq.read_table(table_file).to_pandas()
     if sort_col:
         df = df.sort_values(sort_col)
@@ -40,12 +40,12 @@ def _land(table_file: str, folder: str, parts: int, first_round: int, sort_col:
         pq.write_table(pa.Table.from_pandas(chunks[i], schema=schema, preserve_index=False),
                        os.path.join(folder, f"part-{i:03d}.parquet"))
 
-    for i in range(first_round):
+    for i in range(first_wave):
         write(i)
-    return lambda: [write(i) for i in range(first_round, parts)]
+    return lambda: [write(i) for i in range(first_wave, parts)]
 
 
-def _two_rounds(spark, start_query, table, folder, rest):
+def _two_waves(spark, start_query, table, folder, rest):
     q = start_query(read_stream(spark, folder, table, max_files=1))
     q.awaitTermination()
     rest()
@@ -63,7 +63,7 @@ def landed_reports(sf_dir, tmp_path):
 def test_dedupe_stream_equals_batch(spark, sf_dir, tmp_path, landed_reports):
     folder, rest = landed_reports
     out, seen, ck = str(tmp_path / "out"), str(tmp_path / "seen"), str(tmp_path / "ck")
-    _two_rounds(spark, lambda s: sj.stream_dedupe_reports(s, out, seen, ck), "plate_reports", folder, rest)
+    _two_waves(spark, lambda s: sj.stream_dedupe_reports(s, out, seen, ck), "plate_reports", folder, rest)
     got = read_batches(spark, out).drop("batch_id").collect()
     expected = dedupe_reports(read_reports(spark, sf_dir)).collect()
     assert canonical(got) == canonical(expected)
@@ -72,7 +72,7 @@ def test_dedupe_stream_equals_batch(spark, sf_dir, tmp_path, landed_reports):
 def test_region_counts_stream_equals_batch(spark, sf_dir, tmp_path, landed_reports):
     folder, rest = landed_reports
     snap, ck = str(tmp_path / "snap"), str(tmp_path / "ck")
-    _two_rounds(spark, lambda s: sj.stream_region_counts(s, snap, ck), "plate_reports", folder, rest)
+    _two_waves(spark, lambda s: sj.stream_region_counts(s, snap, ck), "plate_reports", folder, rest)
     got = spark.read.parquet(snap).collect()
     expected = region_share(read_reports(spark, sf_dir)).select("region_code", "report_count").collect()
     assert canonical(got) == canonical(expected)
@@ -81,7 +81,7 @@ def test_region_counts_stream_equals_batch(spark, sf_dir, tmp_path, landed_repor
 def test_repeat_plate_alerts_equal_brute_force(spark, sf_dir, tmp_path, landed_reports):
     folder, rest = landed_reports
     out, counts, ck = str(tmp_path / "alerts"), str(tmp_path / "counts"), str(tmp_path / "ck")
-    _two_rounds(spark, lambda s: sj.stream_repeat_plate_alerts(s, out, counts, ck), "plate_reports",
+    _two_waves(spark, lambda s: sj.stream_repeat_plate_alerts(s, out, counts, ck), "plate_reports",
                 folder, rest)
     got = read_batches(spark, out).drop("batch_id").collect()
     pdf = pd.read_parquet(f"{sf_dir}/plate_reports.parquet").sort_values("id")
@@ -94,7 +94,7 @@ def test_repeat_plate_alerts_equal_brute_force(spark, sf_dir, tmp_path, landed_r
 def test_hourly_load_within_allowed_error(spark, sf_dir, tmp_path, landed_reports):
     folder, rest = landed_reports
     out, ck = str(tmp_path / "hours"), str(tmp_path / "ck")
-    _two_rounds(spark, lambda s: sj.stream_hourly_load(s, out, ck), "plate_reports", folder, rest)
+    _two_waves(spark, lambda s: sj.stream_hourly_load(s, out, ck), "plate_reports", folder, rest)
     reports = read_reports(spark, sf_dir)
     got = {r.window_start: r.report_count for r in sj.hourly_load_result(spark, out, reports).collect()}
     pdf = pd.read_parquet(f"{sf_dir}/plate_reports.parquet")
@@ -109,7 +109,7 @@ def test_ingest_stream_equals_batch(spark, sf_dir, tmp_path):
     folder = str(tmp_path / "pages_landing")
     rest = _land(f"{sf_dir}/landed_pages.parquet", folder, 4, 2, None)
     rp, qp, ck = str(tmp_path / "r"), str(tmp_path / "q"), str(tmp_path / "ck")
-    _two_rounds(spark, lambda s: sj.ingest_pages_stream(s, rp, qp, ck), "landed_pages", folder, rest)
+    _two_waves(spark, lambda s: sj.ingest_pages_stream(s, rp, qp, ck), "landed_pages", folder, rest)
     got = sj.read_ingested(spark, rp, qp)
     cols = ["run_id", "page_num", "fetched_at", "ordinal", "strategy", "license_plate", "region_code",
             "report_date", "author_name", "comment_text", "reject_reason"]
@@ -123,7 +123,7 @@ def test_run_progress_stream_equals_run_summary(spark, sf_dir, tmp_path):
     rest = _land(f"{sf_dir}/landed_pages.parquet", folder, 4, 2, None)
     runs = read_runs(spark, sf_dir)
     state, snap, ck = str(tmp_path / "state"), str(tmp_path / "snap"), str(tmp_path / "ck")
-    _two_rounds(spark, lambda s: sj.stream_run_progress(s, runs, state, snap, ck), "landed_pages",
+    _two_waves(spark, lambda s: sj.stream_run_progress(s, runs, state, snap, ck), "landed_pages",
                 folder, rest)
     got = spark.read.parquet(snap).collect()
     expected = crawl.run_summary(runs, read_pages(spark, sf_dir)).collect()
