@@ -38,7 +38,7 @@ def percent_round(part, whole, places: int = 2) -> Column:
 
 
 def ratio_round_sql(num: str, den: str, places: int) -> str:
-    """The same rounding as SQL text (DuckDB), for reference queries in tests."""
+    """The same rounding as SQL text (DuckDB), for SQL statements used in tests."""
     scale = 10 ** places
     return (f"(CASE WHEN ({den}) = 0 THEN NULL ELSE sign({num}) * "
             f"((2 * abs(CAST({num} AS HUGEINT)) * {scale} + ({den})) // (2 * ({den}))) "
