@@ -138,8 +138,10 @@ FROM g LEFT JOIN s USING (run_id, page_num) WHERE coalesce(s.ok, 0) = 0
 def refetch_list(runs: DataFrame, pages: DataFrame, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
     """Page numbers of any run's range that never landed with html in any run."""
     wanted = run_pages(runs).select("page_num").distinct()
+    # Pages with any successful copy are dropped below, so only failed rows
+    # (html NULL) are ever counted and no page content needs hashing.
     landed = (pages.select("page_num", "run_id", "fetched_at", "url", "http_status",
-                           F.xxhash64("html").alias("h"), F.col("html").isNull().alias("failed"))
+                           F.col("html").isNull().alias("failed"))
               .distinct()
               .groupBy("page_num")
               .agg(F.count_if(~F.col("failed")).alias("ok"),

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platewatch.config import DEFAULT_BASE_URL
+
 PAGE_COLUMNS = ["page_num", "url", "html", "run_id", "fetched_at", "http_status"]
 
 
@@ -40,3 +42,32 @@ SELECT page_num, url, html, run_id, fetched_at, http_status FROM (
 """
 
 SCAN_PAGES_SQL = "SELECT page_num, url, html, run_id, fetched_at, http_status FROM landed_pages WHERE page_num >= 1"
+
+
+def read_page_files(spark: SparkSession, path: str, run_id: str,
+                    base_url: str = DEFAULT_BASE_URL) -> DataFrame:
+    """Landed pages stored as one HTML file per page (``...<number>.html``).
+
+    Each file is read whole; its page number is the last run of digits in the
+    file name and its URL follows the site's rule (page 1 is the bare address,
+    page N adds ``?p=N``).  ``fetched_at`` is the file's modification time.
+    """
+    files = spark.read.option("wholetext", True).text(path).select(
+        "value", "_metadata.file_name", "_metadata.file_modification_time")
+    num = F.regexp_extract("file_name", "([0-9]+)[^0-9]*$", 1).cast("long")
+    url = F.when(num == 1, F.lit(base_url)).otherwise(F.concat(F.lit(base_url + "?p="), num.cast("string")))
+    return files.select(num.alias("page_num"), url.alias("url"), F.col("value").alias("html"),
+                        F.lit(run_id).alias("run_id"),
+                        F.col("file_modification_time").alias("fetched_at"),
+                        F.lit(200).cast("int").alias("http_status"))
+
+
+def missing_in_range(spark: SparkSession, pages: DataFrame, start: int, end: int,
+                     base_url: str = DEFAULT_BASE_URL) -> DataFrame:
+    """Page numbers in [start, end] with no landed copy holding html, and their URLs."""
+    wanted = spark.range(start, end + 1).select(F.col("id").alias("page_num"))
+    landed = pages.where(F.col("html").isNotNull()).select("page_num").distinct()
+    gaps = wanted.join(landed, "page_num", "left_anti")
+    url = F.when(F.col("page_num") == 1, F.lit(base_url)).otherwise(
+        F.concat(F.lit(base_url + "?p="), F.col("page_num").cast("string")))
+    return gaps.select("page_num", url.alias("url"))

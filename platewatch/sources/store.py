@@ -168,3 +168,13 @@ def write_reports_by_month(reports: DataFrame, path: str) -> DataFrame:
      .partitionBy("report_month").parquet(path))
     cols = [c for c in reports.columns] + ["report_month"]
     return spark.read.parquet(path).select(*cols)
+
+
+def write_reports_jdbc(reports: DataFrame, url: str, table: str, properties: dict) -> None:
+    """Append report rows to a relational table (for example PostgreSQL) over JDBC.
+
+    Rows should have passed validation first, so no insert fails on a column
+    limit; ``properties`` carries the user, password and driver class.  Spark
+    writes one batch per partition, not one statement per row.
+    """
+    reports.write.jdbc(url=url, table=table, mode="append", properties=properties)
