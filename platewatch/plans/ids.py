@@ -19,14 +19,15 @@ def with_dense_ids(df: DataFrame, base: int = 0, id_col: str = "id",
                    order_by: list[str] | None = None) -> tuple[DataFrame, int]:
     """(df with ``id_col`` = base, base+1, ..., row count) after a reliable checkpoint.
 
-    With ``order_by`` the rows are range-partitioned and sorted on those
-    columns first, so the same input always gets the same ids (a replayed
-    stream batch or a retried run writes identical rows).
+    With ``order_by`` each partition is sorted on those columns first.  Which
+    partition a row lands in is already fixed by the scan splits or the hash
+    shuffle before it, so the same input always gets the same ids (a replayed
+    stream batch or a retried run writes identical rows) without another
+    shuffle.
     """
     spark = df.sparkSession
     if order_by:
-        parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        df = df.repartitionByRange(parts, *order_by).sortWithinPartitions(*order_by)
+        df = df.sortWithinPartitions(*order_by)
     fixed = materialize(df)
     tagged = fixed.select("*", F.spark_partition_id().alias("_pid"),
                           F.monotonically_increasing_id().alias("_mono"))

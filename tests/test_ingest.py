@@ -87,3 +87,10 @@ def test_debug_run_takes_newest_copy(spark, sf_dir):
     rows = debug_run(read_pages(spark, sf_dir), 1, 3).collect()
     assert {r.page_num for r in rows} <= {1, 2, 3}
     assert debug_run(read_pages(spark, sf_dir), 5, 4).count() == 0
+
+
+def test_ids_are_the_same_on_a_rerun(spark, odd_dir):
+    pages = read_pages(spark, odd_dir)
+    a = ingest_pages(pages, loaded_at="2025-07-01 00:00:00").select("id", *KEY).collect()
+    b = ingest_pages(pages, loaded_at="2025-07-01 00:00:00").select("id", *KEY).collect()
+    assert sorted(map(tuple, a)) == sorted(map(tuple, b))
