@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewatch.functions.authors import ANONYMOUS_NAMES
-from platewatch.plans.skew import HOT_KEY_FRACTION, split_hot_keys
+from platewatch.plans.skew import HOT_KEY_FRACTION, join_per_key, split_hot_keys
 from platewatch.session import materialize
 
 
@@ -50,6 +50,24 @@ def connected_components(edges: DataFrame, nodes: DataFrame,
         labels = updated.drop("_changed")
         if changed == 0:
             return labels
+        labels = _shortcut(labels, fraction)
+
+
+def _shortcut(labels: DataFrame, fraction: float) -> DataFrame:
+    """Pointer jumping: each node also takes the label of its label.
+
+    Labels are node ids, so a label can be looked up like any node; this
+    halves the remaining distance to the component's least node each round,
+    so the number of rounds grows with the logarithm of the component's
+    diameter instead of the diameter.  Many nodes share one label (a big
+    component), so the lookup joins through :func:`join_per_key`, which sends
+    the most shared labels through a bounded broadcast.
+    """
+    counts = labels.groupBy("label").agg(F.count(F.lit(1)).alias("_n"))
+    lookup = labels.select(F.col("node").alias("label"), F.col("label").alias("_ll"))
+    keyed = counts.join(lookup, "label")
+    jumped = join_per_key(labels, keyed, ["label"], "_n", fraction=fraction)
+    return materialize(jumped.select("node", F.least("label", "_ll").alias("label")))
 
 
 def reporting_clusters(reports: DataFrame) -> DataFrame:
