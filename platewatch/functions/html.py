@@ -29,6 +29,10 @@ _COMMENT = "(?s)<!--.*?(?:--!?>|\\z)"
 _RAW_TEXT = "(?is)<(script|style|template)\\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</\\1\\s*>|\\z)"
 _DECLARATION = "<[!?][^>]*>"
 _TAG = "</?[A-Za-z](?:[^>\"']|\"[^\"]*\"|'[^']*')*+>"
+# All markup in one left-to-right pass: whichever construct starts first wins,
+# so "<!--" inside a script string stays script content, and a tag inside a
+# comment stays comment, as an HTML parser reads them.
+_MARKUP = "|".join([_COMMENT, _RAW_TEXT.replace("(?is)", "(?is:") + ")", _DECLARATION, _TAG])
 _NODE_WITH_NEWLINE = f"(?<=^|{_MARK})[ \\t\\r\\f]*\\n[ \\t\\n\\r\\f]*(?={_MARK}|\\z)"
 _NODE_OF_SPACES = f"(?<=^|{_MARK})[ \\t\\r\\f]+(?={_MARK}|\\z)"
 
@@ -37,10 +41,7 @@ def html_to_text(html) -> Column:
     """Visible text of an HTML string column; NULL stays NULL."""
     col = F.col(html) if isinstance(html, str) else html
     s = F.regexp_replace(col, _MARK, "")
-    s = F.regexp_replace(s, _COMMENT, _MARK)
-    s = F.regexp_replace(s, _RAW_TEXT, _MARK)
-    s = F.regexp_replace(s, _DECLARATION, _MARK)
-    s = F.regexp_replace(s, _TAG, _MARK)
+    s = F.regexp_replace(s, _MARKUP, _MARK)
     s = F.regexp_replace(s, _NODE_WITH_NEWLINE, "\n")
     s = F.regexp_replace(s, _NODE_OF_SPACES, " ")
     s = F.regexp_replace(s, _MARK, "")
