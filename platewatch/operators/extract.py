@@ -180,7 +180,9 @@ def extract_per_fetch(pages: DataFrame) -> DataFrame:
     # CASE evaluates its branch lazily: extractor 2 only runs where 1 found nothing.
     base = first.withColumn("r2", F.when(F.size("r1") == 0, proximity_rows(F.col("text")))
                             .otherwise(F.array().cast(first.schema["r1"].dataType)))
-    needs_elements = (F.size("r1") == 0) & (F.size("r2") == 0)
+    # Extractor 3 can only find rows in text holding a timestamp and an element tag.
+    needs_elements = (F.size("r1") == 0) & (F.size("r2") == 0) & F.col("text").rlike(DATE) & \
+        F.col("text").rlike("(?i)<(?:div|p|span)[\\s/>]")
     with3 = base.withColumn("r3", element_rows(element_texts_col(F.when(needs_elements, F.col("text")))))
     rows = (F.when(F.size("r1") > 0, F.col("r1"))
             .when(F.size("r2") > 0, F.col("r2")).otherwise(F.col("r3")))
