@@ -469,3 +469,7 @@ def region_monthly_share_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def plate_region_conflicts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plates.plate_region_conflicts(read_reports(spark, tables_dir))
+
+
+def recent_repeat_offenders_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return plates.recent_repeat_offenders(read_reports(spark, tables_dir))

@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platewatch.config import COMMENT_CUT, WS_CLASS
+from platewatch.config import WS_CLASS
 from platewatch.functions.authors import split_author
 from platewatch.functions.html import html_to_text
 from platewatch.functions.text import strip_ws
@@ -199,4 +199,4 @@ def extract_reports(pages: DataFrame) -> DataFrame:
 
 
 __all__ = ["page_text", "extract_delimited", "extract_proximity", "extract_elements",
-           "extract_reports", "extract_per_fetch", "COMMENT_CUT"]
+           "extract_reports", "extract_per_fetch"]

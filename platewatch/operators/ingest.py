@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from platewatch.functions.dates import ntz_literal
 from platewatch.functions.plates import region_code
-from platewatch.operators.extract import FETCH_KEY, extract_reports
+from platewatch.operators.extract import extract_reports
 from platewatch.operators.validate import reject_reason
 from platewatch.plans.ids import with_dense_ids
 from platewatch.schemas import INGEST_COLUMNS
@@ -104,4 +104,4 @@ def ingest_page_range(pages: DataFrame, start: int, end: int, run_id: str,
     return store.read_run_rows(spark, reports_path, quarantine_path, run_id)
 
 
-__all__ = ["candidates", "ingest_pages", "ingest_page_range", "debug_run", "FETCH_KEY"]
+__all__ = ["candidates", "ingest_pages", "ingest_page_range", "debug_run"]

@@ -203,3 +203,35 @@ def plate_region_conflicts(reports: DataFrame) -> DataFrame:
             .where(F.size("region_codes") >= 2)
             .select("normalized_plate", "region_codes",
                     derived_region(F.col("normalized_plate")).alias("derived_region"), "report_count"))
+
+
+def recent_repeat_offenders(reports: DataFrame, as_of=None, days: int = 30, min_reports: int = 3) -> DataFrame:
+    """Plates reported at least ``min_reports`` times in the ``days`` days before as_of.
+
+    A watch list for current problems rather than all-time totals: per plate
+    (as stored), reports in the window, distinct named authors, regions, and
+    the last report time.  The window runs from midnight ``days`` days before
+    as_of's date up to as_of.
+    """
+    from platewatch.config import DEFAULT_AS_OF
+    from platewatch.functions.dates import ntz_literal
+    as_of = as_of or DEFAULT_AS_OF
+    start = F.date_sub(F.to_date(ntz_literal(as_of)), days).cast("timestamp_ntz")
+    recent = reports.where((F.col("report_date") >= start) & (F.col("report_date") <= ntz_literal(as_of)))
+    return (recent.groupBy("license_plate")
+            .agg(F.count(F.lit(1)).alias("report_count"),
+                 F.countDistinct("author_name").alias("distinct_authors"),
+                 F.array_sort(F.collect_set("region_code")).alias("region_codes"),
+                 F.max("report_date").alias("last_report"))
+            .where(F.col("report_count") >= min_reports)
+            .orderBy(F.desc("report_count"), F.desc("last_report"), "license_plate"))
+
+
+RECENT_REPEAT_OFFENDERS_SQL = """
+SELECT license_plate, count(*) AS report_count, count(DISTINCT author_name) AS distinct_authors,
+       list_sort(list_distinct(list(region_code))) AS region_codes, max(report_date) AS last_report
+FROM plate_reports
+WHERE report_date >= CAST(CAST(TIMESTAMP '2025-07-01 00:00:00' AS DATE) - INTERVAL 30 DAY AS TIMESTAMP)
+  AND report_date <= TIMESTAMP '2025-07-01 00:00:00'
+GROUP BY 1 HAVING count(*) >= 3
+"""

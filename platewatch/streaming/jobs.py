@@ -12,7 +12,6 @@ from platewatch.operators.ingest import candidates, now_ntz
 from platewatch.plans.ids import with_dense_ids
 from platewatch.plans.skew import join_per_key
 from platewatch.schemas import INGEST_COLUMNS, REPORT_KEY
-from platewatch.sources import store
 from platewatch.streaming.batches import BATCH_COL, publish, read_batches, write_batch
 from platewatch.session import materialize
 
@@ -298,4 +297,4 @@ def stream_run_progress(pages_stream: DataFrame, runs: DataFrame, state_path: st
 
 __all__ = ["ingest_pages_stream", "read_ingested", "stream_region_counts", "stream_hourly_load",
            "hourly_load_result", "stream_daily_reports_event_time", "stream_dedupe_reports",
-           "stream_repeat_plate_alerts", "stream_run_progress", "kth_rows", "store"]
+           "stream_repeat_plate_alerts", "stream_run_progress", "kth_rows"]

@@ -38,6 +38,7 @@ CASES = [
     (jobs.plate_recurrence_job, plates.PLATE_RECURRENCE_SQL),
     (jobs.plate_report_bursts_job, plates.PLATE_REPORT_BURSTS_SQL),
     (jobs.region_monthly_share_job, timeline.REGION_MONTHLY_SHARE_SQL),
+    (jobs.recent_repeat_offenders_job, plates.RECENT_REPEAT_OFFENDERS_SQL),
 ]
 
 
