@@ -4,7 +4,9 @@ One plate (a company car, a well-known offender) can carry a large share of
 all reports.  Counts, minima and maxima are therefore combined map-side
 before any shuffle, distinct counts are grouped on (plate, value) pairs that
 spread the hot plate over many tasks, and the two order-dependent reports
-(recurrence and bursts) never sort one plate's raw rows in one task.
+(recurrence and bursts) never sort one plate's raw rows in one task:
+recurrence meets each plate's first report through the skew-safe join, and
+bursts are found on per-(plate, time bucket) summaries.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from platewatch.functions.dates import ntz_epoch_seconds
 from platewatch.functions.numeric import percent_round, percent_round_sql
 from platewatch.functions.plates import normalized_plate
 from platewatch.plans.skew import join_per_key
@@ -124,46 +127,35 @@ FROM r GROUP BY 1 ORDER BY 1
 def plate_report_bursts(reports: DataFrame, gap_hours: int = 24) -> DataFrame:
     """Bursts of each plate's reports separated by quiet gaps longer than ``gap_hours``.
 
-    The scan is two-level so that no task ever orders one plate's raw rows:
-    rows are reduced to distinct (plate, time) pairs, gaps are found inside
-    (plate, day) buckets, and each bucket learns the last time and the last
-    burst start of the plate's earlier buckets from a window over per-bucket
-    summaries (one row per plate and day).
+    Time is cut into buckets of exactly ``gap_hours``; two reports in one
+    bucket are less than a gap apart, so a burst can only start at the first
+    report of a bucket.  Reports are therefore first reduced to one row per
+    (plate, bucket) - first and last time, row count - with a partial
+    aggregate, and the order-dependent scan is a window over those bucket
+    rows, whose number per plate is bounded by the time span, not by how
+    often the plate is reported.
     """
+    gap_seconds = gap_hours * 3600
     gap = F.make_dt_interval(F.lit(0), F.lit(gap_hours))
-    times = materialize(reports.groupBy("license_plate", "report_date")
-                        .agg(F.count(F.lit(1)).alias("n_rows"))
-                        .withColumn("day", F.to_date("report_date")))
-    in_day = Window.partitionBy("license_plate", "day").orderBy("report_date")
-    times = times.withColumn("prev_in_day", F.lag("report_date").over(in_day))
-
-    buckets = times.groupBy("license_plate", "day").agg(F.max("report_date").alias("last_in_day"))
-    by_day = Window.partitionBy("license_plate").orderBy("day")
-    buckets = buckets.withColumn("prev_bucket_last", F.lag("last_in_day").over(by_day))
-
-    marked = (times.join(buckets.select("license_plate", "day", "prev_bucket_last"),
-                         ["license_plate", "day"])
-              .withColumn("prev", F.coalesce("prev_in_day", "prev_bucket_last"))
-              .withColumn("is_start", F.col("prev").isNull() |
-                          (F.col("report_date") > F.col("prev") + gap)))
-    local_start = F.max(F.when(F.col("is_start"), F.col("report_date"))).over(
-        in_day.rowsBetween(Window.unboundedPreceding, 0))
-    marked = marked.withColumn("local_start", local_start)
-    day_starts = (marked.groupBy("license_plate", "day")
-                  .agg(F.max(F.when(F.col("is_start"), F.col("report_date"))).alias("day_last_start")))
-    carried = day_starts.withColumn(
-        "carry", F.max("day_last_start").over(by_day.rowsBetween(Window.unboundedPreceding, -1)))
-    starts = (marked.join(carried.select("license_plate", "day", "carry"), ["license_plate", "day"])
-              .select("license_plate", "report_date", "n_rows",
-                      F.coalesce("local_start", "carry").alias("burst_start")))
-
-    sizes = (starts.groupBy("license_plate", "burst_start")
-             .agg(F.max("report_date").alias("burst_end"), F.sum("n_rows").alias("reports"))
+    bucket = F.floor(ntz_epoch_seconds("report_date") / F.lit(gap_seconds))
+    keyed = reports.withColumn("_bucket", bucket)
+    buckets = (keyed.groupBy("license_plate", "_bucket")
+               .agg(F.min("report_date").alias("_first"), F.max("report_date").alias("_last"),
+                    F.count(F.lit(1)).alias("_n")))
+    by_time = Window.partitionBy("license_plate").orderBy("_bucket")
+    prev_last = F.lag("_last").over(by_time)
+    starts = buckets.withColumn("_is_start", prev_last.isNull() | (F.col("_first") > prev_last + gap))
+    running = Window.partitionBy("license_plate").orderBy("_bucket") \
+        .rowsBetween(Window.unboundedPreceding, 0)
+    assigned = materialize(starts.withColumn(
+        "burst_start", F.max(F.when(F.col("_is_start"), F.col("_first"))).over(running)))
+    sizes = (assigned.groupBy("license_plate", "burst_start")
+             .agg(F.max("_last").alias("burst_end"), F.sum("_n").alias("reports"))
              .where(F.col("reports") >= 2))
-    authors = (reports.where(F.col("author_name").isNotNull())
-               .select("license_plate", "report_date", "author_name").distinct()
-               .join(starts.select("license_plate", "report_date", "burst_start"),
-                     ["license_plate", "report_date"])
+    authors = (keyed.where(F.col("author_name").isNotNull())
+               .select("license_plate", "_bucket", "author_name").distinct()
+               .join(assigned.select("license_plate", "_bucket", "burst_start"),
+                     ["license_plate", "_bucket"])
                .groupBy("license_plate", "burst_start")
                .agg(F.countDistinct("author_name").alias("authors")))
     return (sizes.join(authors, ["license_plate", "burst_start"], "left")
