@@ -4,9 +4,9 @@ One plate (a company car, a well-known offender) can carry a large share of
 all reports.  Counts, minima and maxima are therefore combined map-side
 before any shuffle, distinct counts are grouped on (plate, value) pairs that
 spread the hot plate over many tasks, and the two order-dependent reports
-(recurrence and bursts) never sort one plate's raw rows in one task:
-recurrence meets each plate's first report through the skew-safe join, and
-bursts are found on per-(plate, time bucket) summaries.
+(recurrence and bursts) never sort one plate's raw rows in one task: both
+work on per-(plate, time bucket) summaries, whose number per plate is
+bounded by the time span.
 """
 
 from __future__ import annotations
@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from platewatch.functions.dates import ntz_epoch_seconds
 from platewatch.functions.numeric import percent_round, percent_round_sql
 from platewatch.functions.plates import normalized_plate
-from platewatch.plans.skew import join_per_key
 from platewatch.session import materialize
 
 def _all() -> Window:
@@ -95,18 +94,28 @@ def plate_spelling_variants(reports: DataFrame) -> DataFrame:
 
 
 def plate_recurrence(reports: DataFrame, days: int = 30) -> DataFrame:
-    """Per month of a plate's first report: new plates and those reported again within days."""
-    per_plate = (reports.groupBy("license_plate")
-                 .agg(F.min("report_date").alias("first"), F.count(F.lit(1)).alias("n")))
-    rows = reports.select("license_plate", "report_date")
-    joined = join_per_key(rows, per_plate, ["license_plate"], "n")
+    """Per month of a plate's first report: new plates and those reported again within days.
+
+    Reports are reduced to one row per (plate, calendar day) with the day's
+    first and last time.  A plate recurs when its first day holds a later
+    report (less than a day, so within the window for days >= 1) or its
+    second reported day starts within ``days`` x 24 hours of the first
+    report.  Only the first two day rows of each plate are ranked, by a
+    window over day rows whose number per plate is bounded by the time span.
+    """
+    daily = (reports.groupBy("license_plate", F.to_date("report_date").alias("_day"))
+             .agg(F.min("report_date").alias("_min"), F.max("report_date").alias("_max")))
+    ranked = (daily.withColumn("_r", F.row_number().over(
+        Window.partitionBy("license_plate").orderBy("_day"))).where(F.col("_r") <= 2))
+    per_plate = (ranked.groupBy("license_plate")
+                 .agg(F.max(F.when(F.col("_r") == 1, F.col("_min"))).alias("first"),
+                      F.max(F.when(F.col("_r") == 1, F.col("_max"))).alias("_first_day_last"),
+                      F.max(F.when(F.col("_r") == 2, F.col("_min"))).alias("_second")))
     horizon = F.col("first") + F.make_dt_interval(F.lit(days))
-    again = (joined.groupBy("license_plate", "first")
-             .agg(F.max((F.col("report_date") > F.col("first")) &
-                        (F.col("report_date") <= horizon)).alias("recurs")))
-    monthly = (again.groupBy(F.trunc(F.to_date("first"), "month").alias("month_start"))
-               .agg(F.count(F.lit(1)).alias("new_plates"),
-                    F.count_if("recurs").alias("recurring")))
+    recurs = F.lit(days >= 1) & ((F.col("_first_day_last") > F.col("first")) |
+                                 F.coalesce(F.col("_second") <= horizon, F.lit(False)))
+    monthly = (per_plate.groupBy(F.trunc(F.to_date("first"), "month").alias("month_start"))
+               .agg(F.count(F.lit(1)).alias("new_plates"), F.count_if(recurs).alias("recurring")))
     return (monthly.select("month_start", "new_plates", "recurring",
                            percent_round("recurring", "new_plates").alias("recurrence_pct"))
             .orderBy("month_start"))
