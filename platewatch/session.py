@@ -16,6 +16,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.filterPushdown": "true",
+    # Let Spark delete checkpoint files of intermediates nobody references any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
