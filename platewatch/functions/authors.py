@@ -6,14 +6,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from platewatch.config import AUTHOR_CUT, COMMENT_CUT, WS_CLASS
-from platewatch.functions.text import strip_ws
+from platewatch.functions.text import let, strip_ws
 
 # Author names that stand for "no name given".
 ANONYMOUS_NAMES = ["Anonymous", "Anonim"]
 
 
-def split_author(body, mode: str = "space") -> tuple[Column, Column]:
-    """(author_name, comment_text) of a comment body, as the extractors split it.
+def split_author_struct(body, mode: str = "space") -> Column:
+    """struct<author_name, comment_text> of a comment body, as the extractors split it.
 
     ``space``: the stripped body is cut at its first U+0020; author is the part
     before it and the comment the unchanged rest.  Without a space both are the
@@ -23,21 +23,31 @@ def split_author(body, mode: str = "space") -> tuple[Column, Column]:
     1,000 characters.  A NULL body gives NULL for both.
     """
     col = F.col(body) if isinstance(body, str) else body
-    s = strip_ws(col)
+
+    def cut(author: Column, comment: Column) -> Column:
+        return F.struct(F.substring(author, 1, AUTHOR_CUT).alias("author_name"),
+                        F.substring(comment, 1, COMMENT_CUT).alias("comment_text"))
+
     if mode == "space":
-        has_space = F.instr(s, " ") > 0
-        author = F.when(has_space, F.substring_index(s, " ", 1)).otherwise(s)
-        comment = F.when(has_space, F.substring(s, F.instr(s, " ") + 1, 1 << 30)).otherwise(s)
-    elif mode == "whitespace":
-        words = F.regexp_replace(s, f"{WS_CLASS}+", " ")
-        has_space = F.instr(words, " ") > 0
-        author = F.when(words == "", F.lit("Anonymous")) \
-            .when(has_space, F.substring_index(words, " ", 1)).otherwise(words)
-        comment = F.when(has_space, F.substring(words, F.instr(words, " ") + 1, 1 << 30)) \
-            .otherwise(F.lit(""))
-    else:
-        raise ValueError(f"unknown split mode {mode!r}")
-    return (F.substring(author, 1, AUTHOR_CUT), F.substring(comment, 1, COMMENT_CUT))
+        def parts(s: Column) -> Column:
+            at = F.instr(s, " ")
+            return cut(F.when(at > 0, F.substring_index(s, " ", 1)).otherwise(s),
+                       F.when(at > 0, F.substring(s, at + 1, 1 << 30)).otherwise(s))
+        return let(strip_ws(col), parts)
+    if mode == "whitespace":
+        def parts(words: Column) -> Column:
+            at = F.instr(words, " ")
+            return cut(F.when(words == "", F.lit("Anonymous"))
+                       .when(at > 0, F.substring_index(words, " ", 1)).otherwise(words),
+                       F.when(at > 0, F.substring(words, at + 1, 1 << 30)).otherwise(F.lit("")))
+        return let(F.regexp_replace(strip_ws(col), f"{WS_CLASS}+", " "), parts)
+    raise ValueError(f"unknown split mode {mode!r}")
+
+
+def split_author(body, mode: str = "space") -> tuple[Column, Column]:
+    """(author_name, comment_text) columns; see :func:`split_author_struct`."""
+    parts = split_author_struct(body, mode)
+    return parts["author_name"], parts["comment_text"]
 
 
 def author_type(name) -> Column:

@@ -25,3 +25,13 @@ def collapse_ws(c) -> Column:
 def remove_ws(c) -> Column:
     """Delete every whitespace character."""
     return F.regexp_replace(_col(c), f"{WS_CLASS}+", "")
+
+
+def let(value: Column, body) -> Column:
+    """``body(value)`` with ``value`` computed once.
+
+    Inside array lambdas Catalyst does not share repeated subexpressions, so
+    a stripped string used five times would be stripped five times; binding
+    it to a lambda variable evaluates it once.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)

@@ -23,9 +23,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewatch.config import WS_CLASS
-from platewatch.functions.authors import split_author
+from platewatch.functions.authors import split_author_struct
 from platewatch.functions.html import html_to_text
-from platewatch.functions.text import strip_ws
+from platewatch.functions.text import let, strip_ws
 from platewatch.operators.elements import element_texts_col
 from platewatch.plans.partitioning import spread_for_cpu
 
@@ -66,10 +66,9 @@ def page_text(pages: DataFrame) -> DataFrame:
 
 
 def _row(plate: Column, date_str: Column, body: Column, mode: str) -> Column:
-    author, comment = split_author(body, mode)
-    return F.struct(plate.alias("license_plate"),
-                    parse_extracted_timestamp(date_str).alias("report_date"),
-                    author.alias("author_name"), comment.alias("comment_text"))
+    return let(split_author_struct(body, mode), lambda sa: F.struct(
+        plate.alias("license_plate"), parse_extracted_timestamp(date_str).alias("report_date"),
+        sa["author_name"].alias("author_name"), sa["comment_text"].alias("comment_text")))
 
 
 def _kept(rows: Column) -> Column:
