@@ -90,16 +90,20 @@ def proximity_rows(text: Column) -> Column:
     hits = F.regexp_extract_all(text, F.lit(PLATE_WITH_CONTEXT), 1)
     date_in_window = f"^([\\s\\S]*?)({DATE})"
 
-    def one(h: Column) -> Column:
-        plate = F.regexp_extract(h, "^" + PLATE, 0)
-        after = F.substring(h, F.length(plate) + 1, DATE_WINDOW + BODY_WINDOW)
-        window = F.substring(after, 1, DATE_WINDOW)
-        lead = F.regexp_extract(window, date_in_window, 1)
-        date_str = F.regexp_extract(window, date_in_window, 2)
+    def with_date(plate: Column, after: Column, lead: Column, date_str: Column) -> Column:
         body_start = F.length(lead) + F.length(date_str) + 1
         body = F.substring_index(F.substring(after, body_start, BODY_WINDOW), "\n", 1)
         return F.when(date_str != "", _row(plate, date_str, body, "whitespace"))
 
+    def one(h: Column) -> Column:
+        # Each intermediate is bound once (see functions.text.let).
+        return let(F.regexp_extract(h, "^" + PLATE, 0), lambda plate: let(
+            F.substring(h, F.length(plate) + 1, DATE_WINDOW + BODY_WINDOW), lambda after: let(
+                F.substring(after, 1, DATE_WINDOW), lambda window: let(
+                    F.regexp_extract(window, date_in_window, 1), lambda lead: let(
+                        F.regexp_extract(window, date_in_window, 2),
+                        lambda date_str: with_date(plate, after, lead, date_str))))))
+
     return _kept(F.filter(F.transform(hits, one), lambda r: r.isNotNull()))
 
 
@@ -108,14 +112,17 @@ _ELEMENT_FIRST_DATE = f"^([\\s\\S]*?)({DATE})"
 
 def element_rows(texts: Column) -> Column:
     """array<struct> of extractor 3's rows from element texts (array<string>)."""
-    def one(t: Column) -> Column:
-        s = strip_ws(t)
-        plate = F.regexp_extract(s, PLATE, 0)
-        lead = F.regexp_extract(s, _ELEMENT_FIRST_DATE, 1)
-        date_str = F.regexp_extract(s, _ELEMENT_FIRST_DATE, 2)
+    def found(s: Column, plate: Column, lead: Column, date_str: Column) -> Column:
         body = F.substring(s, F.length(lead) + F.length(date_str) + 1, 1 << 30)
         return F.when((plate != "") & (date_str != ""), _row(plate, date_str, body, "whitespace"))
 
+    def one(t: Column) -> Column:
+        return let(strip_ws(t), lambda s: let(
+            F.regexp_extract(s, PLATE, 0), lambda plate: let(
+                F.regexp_extract(s, _ELEMENT_FIRST_DATE, 1), lambda lead: let(
+                    F.regexp_extract(s, _ELEMENT_FIRST_DATE, 2),
+                    lambda date_str: found(s, plate, lead, date_str)))))
+
     return _kept(F.filter(F.transform(texts, one), lambda r: r.isNotNull()))
 
 
