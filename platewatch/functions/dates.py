@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from platewatch.config import WS_CLASS
-from platewatch.functions.text import strip_ws
+from platewatch.functions.text import let, strip_ws
 
 # Accepted layouts, each alone (midnight) or followed by whitespace and H:M:S:
 #   yyyy-mm-dd, dd.mm.yyyy, dd-mm-yyyy, dd/mm/yyyy.
@@ -30,20 +30,25 @@ def parse_report_date(c) -> Column:
     digits, else day, month, year).
     """
     col = F.col(c) if isinstance(c, str) else c
-    s = strip_ws(col)
-    parts = F.regexp_extract_all(s, F.lit("[0-9]+"), 0)
-    first = F.get(parts, 0)
-    year_first = F.length(first) == 4
-    year = F.when(year_first, first).otherwise(F.get(parts, 2)).cast("int")
-    month = F.get(parts, 1).cast("int")
-    day = F.when(year_first, F.get(parts, 2)).otherwise(first).cast("int")
-    hour = F.coalesce(F.get(parts, 3).cast("int"), F.lit(0))
-    minute = F.coalesce(F.get(parts, 4).cast("int"), F.lit(0))
-    second = F.coalesce(F.get(parts, 5).cast("int"), F.lit(0))
-    ok = (year >= 1) & month.between(1, 12) & day.between(1, 31) & \
-        (hour <= 23) & (minute <= 59) & (second <= 59)
-    ts = F.try_make_timestamp_ntz(year, month, day, hour, minute, second.cast("decimal(16,6)"))
-    return F.when(s.rlike(_DATE_RE), F.when(ok, ts))
+
+    def from_parts(parts: Column) -> Column:
+        first = F.get(parts, 0)
+        year_first = F.length(first) == 4
+        year = F.when(year_first, first).otherwise(F.get(parts, 2)).cast("int")
+        month = F.get(parts, 1).cast("int")
+        day = F.when(year_first, F.get(parts, 2)).otherwise(first).cast("int")
+        hour = F.coalesce(F.get(parts, 3).cast("int"), F.lit(0))
+        minute = F.coalesce(F.get(parts, 4).cast("int"), F.lit(0))
+        second = F.coalesce(F.get(parts, 5).cast("int"), F.lit(0))
+        ok = (year >= 1) & month.between(1, 12) & day.between(1, 31) & \
+            (hour <= 23) & (minute <= 59) & (second <= 59)
+        ts = F.try_make_timestamp_ntz(year, month, day, hour, minute, second.cast("decimal(16,6)"))
+        return F.when(ok, ts)
+
+    # The stripped text and its digit groups are each computed once, and the
+    # digits only for text whose layout fits.
+    return let(strip_ws(col), lambda s: F.when(
+        s.rlike(_DATE_RE), let(F.regexp_extract_all(s, F.lit("[0-9]+"), 0), from_parts)))
 
 
 def ntz_literal(value) -> Column:
