@@ -71,3 +71,16 @@ def missing_in_range(spark: SparkSession, pages: DataFrame, start: int, end: int
     url = F.when(F.col("page_num") == 1, F.lit(base_url)).otherwise(
         F.concat(F.lit(base_url + "?p="), F.col("page_num").cast("string")))
     return gaps.select("page_num", url.alias("url"))
+
+
+def scan_pages_at(spark: SparkSession, path: str, format: str = "parquet", start: int = 1,
+                  end: int | None = None, run_id: str = "files") -> DataFrame:
+    """Landed pages at ``path`` in [start, end]: a Parquet table or a folder of HTML files."""
+    if format == "parquet":
+        from platewatch.schemas import LANDED_PAGES
+        pages = spark.read.schema(LANDED_PAGES).parquet(path)
+    elif format == "html":
+        pages = read_page_files(spark, path, run_id=run_id)
+    else:
+        raise ValueError("format must be 'parquet' or 'html'")
+    return scan_pages(pages, start, end)

@@ -42,3 +42,15 @@ def test_arbitrary_pages_never_fail(spark, bodies):
     assert len(texts) == len(bodies)
     found = extract_reports(df).collect()
     assert all(r.report_date is not None for r in found)
+
+
+def test_scan_pages_at_both_formats(spark, sf_dir, tmp_path):
+    from platewatch.sources.pages import scan_pages_at
+    some = scan_pages_at(spark, f"{sf_dir}/landed_pages.parquet", start=3, end=7).collect()
+    assert some and all(3 <= r.page_num <= 7 for r in some)
+    folder = tmp_path / "html"
+    folder.mkdir()
+    for n in (1, 2, 5):
+        (folder / f"{n}.html").write_text("<p>x</p>", encoding="utf-8")
+    got = sorted(r.page_num for r in scan_pages_at(spark, str(folder), "html", start=2).collect())
+    assert got == [2, 5]
