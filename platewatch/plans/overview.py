@@ -27,7 +27,7 @@ def dashboard(reports: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     totals = (per_region.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("total"),
                              F.count("region_code").alias("regions"),
                              F.coalesce(F.sum("recent"), F.lit(0)).alias("last24"))
-              .crossJoin(plates))
+              .crossJoin(plates))  # both sides are single rows
     stacked = totals.select(F.expr(
         "stack(4, 'Total Reports', CAST(total AS STRING), 'All time',"
         " 'Unique License Plates', CAST(plates AS STRING), 'All time',"

@@ -41,6 +41,7 @@ def _join(left: DataFrame, right: DataFrame, keys, how: str, null_safe: bool) ->
 def split_hot_keys(keyed: DataFrame, count_col: str, fraction: float = HOT_KEY_FRACTION):
     """(hot, cold) halves of a per-key table by the keys' share of all rows."""
     total = keyed.agg(F.sum(count_col).alias("_total"))
+    # ``total`` is a single row, so this is a scalar lookup, not a pair product.
     flagged = keyed.crossJoin(F.broadcast(total)).withColumn(
         "_hot", F.col(count_col) >= F.col("_total") * F.lit(fraction))
     hot = flagged.where(F.col("_hot")).drop("_total", "_hot")

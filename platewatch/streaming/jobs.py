@@ -137,7 +137,7 @@ def hourly_load_result(spark: SparkSession, out_path: str, reports: DataFrame |
     hour = F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))
     last = emitted.agg(F.max("window_start").alias("last"))
     rest = (reports.where(c.isNotNull()).withColumn("window_start", hour)
-            .crossJoin(F.broadcast(last))
+            .crossJoin(F.broadcast(last))  # one row: the last emitted hour
             .where(F.col("last").isNull() | (F.col("window_start") > F.col("last")))
             .groupBy("window_start")
             .agg(F.count(F.lit(1)).alias("report_count"),
