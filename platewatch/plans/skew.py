@@ -16,9 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from platewatch.session import materialize
 
-# Keys holding at least this share of all rows take the broadcast path
-# (so at most 100,000 keys are ever broadcast).
-HOT_KEY_FRACTION = 1e-5
+# Keys holding at least this share of all rows take the broadcast path, so
+# at most 10,000 keys (with their per-key columns) are ever broadcast.  Keys
+# below it hold under 0.01% of the rows each; AQE's skew-join splitting
+# covers what remains uneven among them.
+HOT_KEY_FRACTION = 1e-4
 
 
 def _key_condition(left: DataFrame, right: DataFrame, keys, null_safe: bool):
