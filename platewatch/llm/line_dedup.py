@@ -6,8 +6,9 @@ left out.  Every line emits its variants as hashed keys, equal variants are
 joined, and the place of the deletion tells whether the lines are one edit
 apart or two.
 
-Two lines one edit apart also agree in their first or second half, so variants
-are made only for lines that share a half with another line.
+Two lines one edit apart also agree in all but one of their equal parts.  Lines
+are first matched by halves and the rest by sixteenths, and variants are made
+only for characters of a part that is left open between matching lines.
 """
 
 from __future__ import annotations
@@ -27,25 +28,35 @@ from platewatch.session import materialize
 LEAST_CHARS = 20
 
 
-def line_halves(line: str) -> list[int]:
-    """Keys of the halves of a line, cut for partners of the same length and one character off."""
+# Parts a line is cut into for the second, closer match.
+FINE_PARTS = 16
+
+
+def part_keys(line: str, parts: int) -> list[int]:
+    """Keys of a line without each of its parts, as it meets partners of its length and of one character less."""
     keys = []
     for length in (len(line), len(line) - 1):
-        half = length // 2
-        keys += [xxhash.xxh64_intdigest(f"{length}<{line[:half]}") - (1 << 63),
-                 xxhash.xxh64_intdigest(f"{length}>{line[len(line) - length + half:]}") - (1 << 63)]
+        cuts = [length * i // parts for i in range(parts + 1)]
+        keys += [xxhash.xxh64_intdigest(f"{length}:{i}:{line[:a]}\n{line[len(line) - length + b:]}") - (1 << 63)
+                 for i, (a, b) in enumerate(zip(cuts, cuts[1:]))]
     return keys
 
 
-def deletion_variants(line: str) -> list[tuple[bytes, int]]:
+def deletion_variants(line: str, open_parts: list[int]) -> list[tuple[bytes, int]]:
     """``key, role`` of a line: role 0 for a changed character, 1 for the whole line, 2 for a left-out character.
 
     Lines under one key are one edit apart if both have role 0, or one has
-    role 1 and the other role 2.
+    role 1 and the other role 2.  Characters are taken from ``open_parts``,
+    places in the result of :func:`part_keys`.
     """
-    raw = [line[:i] + line[i + 1:] for i in range(len(line))]
-    return ([(xxhash.xxh128_digest(f"{i}:{x}"), 0) for i, x in enumerate(raw)]
-            + [(xxhash.xxh128_digest(f"-{x}"), 2) for x in set(raw)] + [(xxhash.xxh128_digest(f"-{line}"), 1)])
+    at = set()
+    for place in open_parts:
+        shorter, part = divmod(place, FINE_PARTS)
+        length = len(line) - shorter
+        at.update(range(length * part // FINE_PARTS, length * (part + 1) // FINE_PARTS + shorter))
+    left = [(i, line[:i] + line[i + 1:]) for i in sorted(at)]
+    return ([(xxhash.xxh128_digest(f"{i}:{x}"), 0) for i, x in left]
+            + [(xxhash.xxh128_digest(f"-{x}"), 2) for x in {x for _, x in left}] + [(xxhash.xxh128_digest(f"-{line}"), 1)])
 
 
 def place(doc_id: Column, line: Column) -> Column:
@@ -58,7 +69,7 @@ def read_lines(docs: DataFrame) -> DataFrame:
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            rows = [(doc_id, number, xxhash.xxh128_digest(line), line_halves(line) if len(line) >= LEAST_CHARS else None)
+            rows = [(doc_id, number, xxhash.xxh128_digest(line), part_keys(line, 2) if len(line) >= LEAST_CHARS else None)
                     for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist())
                     for number, line in enumerate(map(str.strip, (text or "").split("\n"))) if line]
             ids, numbers, hashes, halves = zip(*rows) if rows else ((), (), (), ())
@@ -70,29 +81,48 @@ def read_lines(docs: DataFrame) -> DataFrame:
         split, "doc_id long, line int, hash binary, halves array<long>")
 
 
+def matching(lines: DataFrame, keys: str) -> DataFrame:
+    """``doc_id, line, open_parts``: lines that share one of their ``keys``, and the places of the shared ones."""
+    keyed = lines.select("doc_id", "line", F.posexplode(keys).alias("part", "key"))
+    shared = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    return join_per_key(keyed, shared, ["key"], "n").groupBy("doc_id", "line").agg(F.collect_set("part").alias("open_parts"))
+
+
+def read_texts(docs: DataFrame, lines: DataFrame) -> DataFrame:
+    """``doc_id, line, text, keys`` of the given lines, with the keys of their fine parts."""
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            rows = [(doc_id, line, split[line].strip())
+                    for doc_id, text, lines in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "lines")))
+                    for split in [text.split("\n")] for line in lines]
+            ids, numbers, texts = zip(*rows) if rows else ((), (), ())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids, pa.int64()), pa.array(numbers, pa.int32()), pa.array(texts, pa.string()),
+                 pa.array([part_keys(x, FINE_PARTS) for x in texts], pa.list_(pa.int64()))], ["doc_id", "line", "text", "keys"])
+
+    wanted = lines.groupBy("doc_id").agg(F.collect_list("line").alias("lines"))
+    return (docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id")
+            .mapInArrow(pick, "doc_id long, line int, text string, keys array<long>"))
+
+
 def near_lines(docs: DataFrame, firsts: DataFrame) -> DataFrame:
     """``doc_id, line`` of distinct lines one edit from a line that stands earlier.
 
     ``firsts`` has the first place (``doc_id, line``) and the halves of every distinct line.
     """
-    halves = firsts.where("halves IS NOT NULL").select("doc_id", "line", F.explode("halves").alias("half"))
-    shared = halves.groupBy("half").agg(F.count("*").alias("n")).where("n > 1")
-    wanted = (join_per_key(halves, shared, ["half"], "n").select("doc_id", "line").distinct()
-              .groupBy("doc_id").agg(F.collect_list("line").alias("lines")))
-
     def vary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            for doc_id, text, lines in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "lines"))):
-                split = text.split("\n")
-                for line in lines:
-                    keys, roles = zip(*deletion_variants(split[line].strip()))
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([doc_id] * len(keys), pa.int64()), pa.array([line] * len(keys), pa.int32()),
-                         pa.array(keys, pa.binary()), pa.array(roles, pa.int32())], ["doc_id", "line", "key", "role"])
-
-    variants = (docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id")
-                .mapInArrow(vary, "doc_id long, line int, key binary, role int")
-                .withColumn("place", place(F.col("doc_id"), F.col("line"))))
+        for batch in batches:
+            for doc_id, line, text, parts in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "line", "text", "open_parts"))):
+                keys, roles = zip(*deletion_variants(text, parts))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([doc_id] * len(keys), pa.int64()), pa.array([line] * len(keys), pa.int32()),
+                     pa.array(keys, pa.binary()), pa.array(roles, pa.int32())], ["doc_id", "line", "key", "role"])
+
+    texts = materialize(read_texts(docs, matching(firsts, "halves")))
+    variants = materialize(texts.select("doc_id", "line", "text").join(matching(texts, "keys"), ["doc_id", "line"])
+                           .mapInArrow(vary, "doc_id long, line int, key binary, role int")
+                           .withColumn("place", place(F.col("doc_id"), F.col("line"))))
     first = [F.min(F.when(F.col("role") == role, F.col("place"))).alias(f"first_{role}") for role in range(3)]
     groups = variants.groupBy("key").agg(F.count("*").alias("n"), *first).where("n > 1")
     earlier = (F.when(F.col("role") == 0, F.col("first_0")).when(F.col("role") == 1, F.col("first_2"))
