@@ -45,25 +45,24 @@ def ingest_pages(pages: DataFrame, reports_path: str | None = None,
     Every landed row with html is a fetch; identical rows count once.  Output
     has one row per candidate with a unique ``id`` and one ``created_at`` for
     the run.  When paths are given, accepted rows are written to the report
-    table and rejected rows to the quarantine, both partitioned by run and
-    report month; re-running replaces a run's partitions instead of adding.
+    table and rejected rows to the quarantine, both partitioned by run;
+    re-running replaces all rows of the runs in ``pages``.
     """
     loaded_at = loaded_at or now_ntz()
     rows = candidates(pages).withColumn("created_at", ntz_literal(loaded_at))
     if id_base is None:
         id_base = store.next_id(rows.sparkSession, reports_path) if reports_path else 0
-    with_ids, total = with_dense_ids(rows, base=id_base,
+    with_ids, _ = with_dense_ids(rows, base=id_base,
                                      order_by=["run_id", "page_num", "fetched_at", "ordinal"])
     result = with_ids.select(*INGEST_COLUMNS)
-    if total and (reports_path or quarantine_path):
-        halves = {r[0]: r[1] for r in result.groupBy(F.col("reject_reason").isNull())
-                  .count().collect()}
-        if reports_path and halves.get(True):
+    if reports_path or quarantine_path:
+        # One row per crawl run, so the list is short.
+        run_ids = [row[0] for row in pages.select("run_id").distinct().collect()]
+        if reports_path:
             accepted = result.where(F.col("reject_reason").isNull())
-            store.write_run_partitions(accepted.drop("reject_reason"), reports_path)
-        if quarantine_path and halves.get(False):
-            rejected = result.where(F.col("reject_reason").isNotNull())
-            store.write_run_partitions(rejected, quarantine_path)
+            store.write_runs(accepted.drop("reject_reason"), reports_path, run_ids)
+        if quarantine_path:
+            store.write_runs(result.where(F.col("reject_reason").isNotNull()), quarantine_path, run_ids)
     return result
 
 
@@ -92,15 +91,14 @@ def ingest_page_range(pages: DataFrame, start: int, end: int, run_id: str,
         latest = latest_page_versions(in_range).withColumn("run_id", F.lit(run_id))
         rows = candidates(latest).withColumn("created_at", ntz_literal(loaded_at))
         base = store.next_id(spark, reports_path, also=quarantine_path)
-        with_ids, total = with_dense_ids(rows, base=base, order_by=["page_num", "ordinal"])
-        if total:
-            out = with_ids.select("id", "run_id", "page_num", "ordinal", "strategy", "license_plate",
-                                  "region_code", "report_date", "author_name", "comment_text",
-                                  "reject_reason", "created_at")
-            store.replace_pages(out.where(F.col("reject_reason").isNull()).drop("reject_reason"),
-                                reports_path, run_id, start, end)
-            store.replace_pages(out.where(F.col("reject_reason").isNotNull()),
-                                quarantine_path, run_id, start, end)
+        with_ids, _ = with_dense_ids(rows, base=base, order_by=["page_num", "ordinal"])
+        out = with_ids.select("id", "run_id", "page_num", "ordinal", "strategy", "license_plate",
+                              "region_code", "report_date", "author_name", "comment_text",
+                              "reject_reason", "created_at")
+        store.replace_pages(out.where(F.col("reject_reason").isNull()).drop("reject_reason"),
+                            reports_path, run_id, start, end)
+        store.replace_pages(out.where(F.col("reject_reason").isNotNull()),
+                            quarantine_path, run_id, start, end)
     return store.read_run_rows(spark, reports_path, quarantine_path, run_id)
 
 

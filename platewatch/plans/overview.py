@@ -42,17 +42,6 @@ def dashboard(reports: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     return stacked.unionByName(busiest)
 
 
-DASHBOARD_SQL = """
-SELECT 'Total Reports' AS metric, CAST(count(*) AS VARCHAR) AS value, 'All time' AS period FROM plate_reports
-UNION ALL SELECT 'Unique License Plates', CAST(count(DISTINCT license_plate) AS VARCHAR), 'All time' FROM plate_reports
-UNION ALL SELECT 'Active Regions', CAST(count(DISTINCT region_code) AS VARCHAR), 'All time' FROM plate_reports
-UNION ALL SELECT 'Reports Last 24h', CAST(count(*) AS VARCHAR), 'Last 24 hours' FROM plate_reports
-    WHERE report_date >= TIMESTAMP '2025-07-01 00:00:00' - INTERVAL 24 HOUR
-UNION ALL SELECT * FROM (SELECT 'Most Active Region', region_code, CAST(count(*) AS VARCHAR) || ' reports'
-    FROM plate_reports GROUP BY region_code ORDER BY count(*) DESC, region_code LIMIT 1)
-"""
-
-
 def data_quality(reports: DataFrame, as_of=DEFAULT_AS_OF, oldest=DEFAULT_OLDEST) -> DataFrame:
     """Five data-quality counts from a single scan; a row may count in several checks."""
     counts = reports.agg(
@@ -64,12 +53,3 @@ def data_quality(reports: DataFrame, as_of=DEFAULT_AS_OF, oldest=DEFAULT_OLDEST)
     return counts.select(F.expr(
         "stack(5, 'Null license plates', c1, 'Null region codes', c2, 'Future dates', c3,"
         " 'Very old dates (before 2020)', c4, 'Unknown region codes', c5) AS (check_type, count)"))
-
-
-DATA_QUALITY_SQL = """
-SELECT 'Null license plates' AS check_type, count(*) AS count FROM plate_reports WHERE license_plate IS NULL
-UNION ALL SELECT 'Null region codes', count(*) FROM plate_reports WHERE region_code IS NULL
-UNION ALL SELECT 'Future dates', count(*) FROM plate_reports WHERE report_date > TIMESTAMP '2025-07-01 00:00:00'
-UNION ALL SELECT 'Very old dates (before 2020)', count(*) FROM plate_reports WHERE report_date < TIMESTAMP '2020-01-01 00:00:00'
-UNION ALL SELECT 'Unknown region codes', count(*) FROM plate_reports WHERE region_code = 'UNK'
-"""

@@ -50,11 +50,15 @@ def with_report_month(df: DataFrame) -> DataFrame:
     return df.withColumn("report_month", F.trunc(F.to_date("report_date"), "month"))
 
 
-def write_run_partitions(df: DataFrame, path: str) -> None:
-    """Write rows partitioned by run and report month, replacing only the partitions written."""
-    (with_report_month(df).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_id", "report_month").parquet(path))
+def write_runs(df: DataFrame, path: str, run_ids: list[str]) -> None:
+    """Store ``df`` as all rows of the given runs; a run without rows loses those it had."""
+    written = {row[0] for row in df.select("run_id").distinct().collect()}
+    if written:
+        (with_report_month(df).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("run_id").parquet(path))
+    for run_id in set(run_ids) - written:
+        if path_exists(df.sparkSession, _run_folder(path, run_id)):
+            overwrite_run(df.limit(0), path, run_id)
 
 
 def _run_folder(path: str, run_id: str) -> str:
@@ -64,8 +68,7 @@ def _run_folder(path: str, run_id: str) -> str:
 def overwrite_run(df: DataFrame, path: str, run_id: str) -> None:
     """Replace everything stored for ``run_id`` by ``df`` (a static overwrite of its folder)."""
     body = with_report_month(df.drop("run_id")) if "report_month" not in df.columns else df.drop("run_id")
-    (body.write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy("report_month").parquet(_run_folder(path, run_id)))
+    body.write.mode("overwrite").parquet(_run_folder(path, run_id))
 
 
 def replace_pages(new_rows: DataFrame, path: str, run_id: str, start: int, end: int) -> None:
@@ -84,8 +87,7 @@ def replace_pages(new_rows: DataFrame, path: str, run_id: str, start: int, end:
         merged = materialize(merged)
     elif new_rows.isEmpty():
         return
-    (with_report_month(merged).write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy("report_month").parquet(folder))
+    with_report_month(merged).write.mode("overwrite").parquet(folder)
 
 
 def read_run_rows(spark: SparkSession, reports_path: str, quarantine_path: str,

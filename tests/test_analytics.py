@@ -26,8 +26,6 @@ CASES = [
     (jobs.monthly_region_rank_job, timeline.MONTHLY_REGION_RANK_SQL),
     (jobs.new_plates_by_month_job, timeline.NEW_PLATES_BY_MONTH_SQL),
     (jobs.report_spike_days_job, timeline.REPORT_SPIKE_DAYS_SQL),
-    (jobs.dashboard_job, overview.DASHBOARD_SQL),
-    (jobs.data_quality_job, overview.DATA_QUALITY_SQL),
     (jobs.author_breakdown_job, authors.AUTHOR_BREAKDOWN_SQL),
     (jobs.author_type_by_region_job, authors.AUTHOR_TYPE_BY_REGION_SQL),
     (jobs.author_activity_job, authors.AUTHOR_ACTIVITY_SQL),
@@ -139,3 +137,17 @@ def test_bursts_and_recurrence_on_hot_plate(spark):
         (base, 2, 2), (base + dt.timedelta(hours=49), 2, 1)]
     rec = plates.plate_recurrence(_reports(spark, rows)).collect()
     assert [(r.new_plates, r.recurring) for r in rec] == [(1, 1)]
+
+
+def test_dashboard_and_quality_of_known_reports(spark):
+    def day(text):
+        return dt.datetime.fromisoformat(text)
+
+    rows = [(1, "WA 1", "WA", day("2025-06-30 12:00:00")), (2, "WA 1", "WA", day("2025-06-29 23:59:59")),
+            (3, "KR 2", "KR", day("2019-12-31 00:00:00")), (4, "9X", "UNK", day("2052-01-01 00:00:00"))]
+    reports = spark.createDataFrame(rows, "id long, license_plate string, region_code string, report_date timestamp_ntz")
+    figures = {r.metric: (r.value, r.period) for r in overview.dashboard(reports).collect()}
+    assert figures == {"Total Reports": ("4", "All time"), "Unique License Plates": ("3", "All time"),
+                       "Active Regions": ("3", "All time"), "Reports Last 24h": ("2", "Last 24 hours"),
+                       "Most Active Region": ("WA", "2 reports")}
+    assert sorted(r[1] for r in overview.data_quality(reports).collect()) == [0, 0, 1, 1, 1]

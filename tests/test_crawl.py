@@ -1,45 +1,33 @@
-"""Crawl accounting against a brute-force statement over pandas and the Python rules."""
+"""Crawl accounting on pages with known comments, and against SQL."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
-from platewatch.config import MAX_PLATE_LEN
 from platewatch.operators import crawl
+from platewatch.schemas import CRAWL_RUNS, LANDED_PAGES
 from platewatch.sources.tables import read_pages, read_runs
-from tests import pyref
 from tests.conftest import canonical, duck
 
 
-def _brute_audit(pages_pdf, runs_pdf):
-    pages_pdf = pages_pdf.drop_duplicates()
-    out = []
-    for run in runs_pdf.itertuples():
-        mine = pages_pdf[pages_pdf.run_id == run.run_id]
-        for p in range(run.start_page, run.end_page + 1):
-            rows = mine[mine.page_num == p]
-            ok = rows[rows.html.notna()].sort_values("fetched_at")
-            found = saved = 0
-            strategy = None
-            for r in ok.itertuples():
-                s, cands = pyref.extract(r.html)
-                found += len(cands)
-                saved += sum(1 for c in cands if len(c[0]) <= MAX_PLATE_LEN and "\x00" not in "".join(
-                    x for x in (c[0], c[2], c[3]) if x))
-                strategy = s
-            fetches = len(ok)
-            out.append((run.run_id, p, fetches, len(rows) - fetches, strategy, found, saved,
-                        found - saved, fetches > 0 and saved == 0 and p > 5))
-    return out
-
-
-@pytest.mark.parametrize("which", ["sf0.01", "odd"])
-def test_page_audit_matches_brute_force(spark, data_root, which):
-    tables = f"{data_root}/{which}"
-    pages, runs = read_pages(spark, tables), read_runs(spark, tables)
-    got = crawl.page_audit(runs, pages).collect()
-    expected = _brute_audit(pages.toPandas(), runs.toPandas())
-    assert canonical(got) == canonical(expected)
+def test_page_audit_of_known_pages(spark):
+    line = "WA 1234 · 2024-01-05 10:00:00 jan hi"
+    at = [dt.datetime(2025, 5, 1, 0, 0, i) for i in range(9)]
+    pages = spark.createDataFrame([
+        (1, "u", f"{line}\n{line} there", "a", at[0], 200),
+        (2, "u", None, "a", at[1], 500), (2, "u", f"WA 1234 seen {line[10:]}", "a", at[2], 200),
+        (6, "u", "nothing here", "a", at[3], 200), (6, "u", "nothing here", "a", at[3], 200),
+        (1, "u", line, "b", at[4], 200)], LANDED_PAGES)
+    runs = spark.createDataFrame([("a", 1, 2, at[0], at[5], False), ("a2", 6, 5, at[0], at[5], True), ("b", 1, 1, at[0], None, False)],
+                                 CRAWL_RUNS)
+    # Fetches, failed fetches, extractor, rows found, saved and rejected, empty-page warning.
+    assert canonical(crawl.page_audit(runs, pages).collect()) == canonical([
+        ("a", 1, 1, 0, 1, 2, 2, 0, False), ("a", 2, 1, 1, 2, 1, 1, 0, False), ("b", 1, 1, 0, 1, 1, 1, 0, False)])
+    late = spark.createDataFrame([("a", 6, 7, at[0], at[5], False)], CRAWL_RUNS)
+    assert canonical(crawl.page_audit(late, pages).collect()) == canonical([
+        ("a", 6, 1, 0, None, 0, 0, 0, True), ("a", 7, 0, 0, None, 0, 0, 0, False)])
 
 
 def test_run_summary_laws(spark, sf_dir):

@@ -4,13 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from platewatch.operators import extract as X
 from platewatch.schemas import LANDED_PAGES
-from platewatch.sources.tables import read_pages
-from tests import pyref
+from platewatch.sources.tables import read_reports
 
 T = "2024-01-05 10:00:00"
 TS = dt.datetime(2024, 1, 5, 10, 0, 0)
@@ -73,19 +72,13 @@ def test_identical_rows_count_once_and_broken_pages_do_not_fail(spark):
     assert len(got) == 1 and got[0].report_date == TS
 
 
-@pytest.mark.parametrize("which", ["sf0.01", "odd"])
-def test_matches_python_statement_of_rules(spark, data_root, which):
-    pages = read_pages(spark, f"{data_root}/{which}")
-    pdf: pd.DataFrame = pages.toPandas()
-    expected = set()
-    for r in pdf.itertuples():
-        if r.html is None:
-            continue
-        strategy, rows = pyref.extract(r.html)
-        for i, row in enumerate(rows):
-            expected.add((r.run_id, r.page_num, i) + row + (strategy,))
-    got = set((r.run_id, r.page_num, r.ordinal, r.license_plate, r.report_date, r.author_name,
-               r.comment_text, r.strategy) for r in X.extract_reports(pages).collect())
-    assert got == expected
-    texts = {(r.run_id, r.page_num, r.fetched_at, r.html): r.text for r in X.page_text(pages).collect()}
-    assert all(pyref.page_text(k[3]) == v for k, v in texts.items())
+def test_rendered_reports_are_read_back(spark, sf_dir):
+    """Stored reports written into pages, one comment per line, come back as the same rows."""
+    plain = read_reports(spark, sf_dir).where(
+        F.col("license_plate").rlike("^[A-Z]{2,3} [0-9]{4,5}$") & F.col("comment_text").rlike(r"^\w+( \w+)+$"))
+    known = [(r.license_plate, r.report_date, f"user{r.id}", r.comment_text) for r in plain.orderBy("id").limit(400).collect()]
+    bodies = ["\n".join(f"<p>{plate} &middot; {when} <b>{author}</b> {comment}</p>" for plate, when, author, comment in known[i:i + 20])
+              for i in range(0, len(known), 20)]
+    rows = X.extract_reports(_pages(spark, bodies)).orderBy("page_num", "ordinal").collect()
+    assert len(known) > 50
+    assert [(r.license_plate, r.report_date, r.author_name, r.comment_text) for r in rows] == known

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from platewatch.operators.ingest import debug_run, ingest_page_range, ingest_pages
+from platewatch.schemas import LANDED_PAGES
 from platewatch.sources import store
 from platewatch.sources.tables import read_pages, read_reports
 
@@ -94,3 +97,25 @@ def test_ids_are_the_same_on_a_rerun(spark, odd_dir):
     a = ingest_pages(pages, loaded_at="2025-07-01 00:00:00").select("id", *KEY).collect()
     b = ingest_pages(pages, loaded_at="2025-07-01 00:00:00").select("id", *KEY).collect()
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+
+
+def _landed(spark, bodies):
+    rows = [(i + 1, "u", body, "run", dt.datetime(2025, 5, 1, 0, 0, i), 200) for i, body in enumerate(bodies)]
+    return spark.createDataFrame(rows, LANDED_PAGES)
+
+
+def test_a_rerun_leaves_exactly_the_new_rows(spark, tmp_path):
+    """Months, comments and rejects that the second run lacks are gone after it."""
+    may, june = "WA 1234 · 2024-05-05 10:00:00 jan hi", "WA 1234 · 2024-06-05 10:00:00 jan hi"
+    rejected = "WA" + " " * 30 + "1234 · 2024-05-05 10:00:00 jan hi"
+    for case, again in enumerate(([june], [rejected], ["no comments"])):
+        reports, quarantine = str(tmp_path / f"reports{case}"), str(tmp_path / f"quarantine{case}")
+        ranged = str(tmp_path / f"range{case}"), str(tmp_path / f"rejects{case}")
+        for bodies in ([f"{may}\n{june}\n{rejected}"], again):
+            pages = _landed(spark, bodies)
+            expected = ingest_pages(pages, reports, quarantine)
+            stored = ingest_page_range(pages, 1, 1, "run", *ranged)
+        accepted = expected.where("reject_reason IS NULL").count()
+        assert spark.read.parquet(reports).count() == accepted
+        assert spark.read.parquet(quarantine).count() == expected.count() - accepted
+        assert stored.count() == expected.count() == (0 if again == ["no comments"] else 1)
