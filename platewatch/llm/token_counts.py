@@ -18,15 +18,15 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import sentencepiece
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewatch.llm.tables import slices
 from platewatch.session import materialize
 
 # Frequent pre-tokens whose counts are broadcast: at most this many, each at
-# most FREQUENT_LENGTH characters long (about 10 MB in a Python worker).
-FREQUENT_PRETOKENS = 100_000
+# most FREQUENT_LENGTH characters long (about 30 MB in a Python worker).
+FREQUENT_PRETOKENS = 250_000
 FREQUENT_LENGTH = 40
 
 # Partial frequencies held by a task before it passes them on.
@@ -96,19 +96,36 @@ def count_vocabulary(docs: DataFrame, model: bytes) -> DataFrame:
     return uses.mapInArrow(lambda batches: count_pieces(batches, model), "pretoken string, uses long, n_tokens long")
 
 
-def count_tokens(docs: DataFrame, model: bytes, limit: int) -> DataFrame:
+def most_frequent(vocabulary: DataFrame, most: int) -> dict[str, int]:
+    """Token counts of the most used pre-tokens, at most ``most`` of them.
+
+    Uses are first counted by size class, so that only the chosen rows reach the driver.
+    """
+    short = vocabulary.where(F.length("pretoken") <= FREQUENT_LENGTH)
+    size_class = F.floor(F.log2("uses") * 8)
+    total, least = 0, None
+    for row in short.groupBy(size_class.alias("size")).count().orderBy(F.desc("size")).collect():
+        total += row["count"]
+        if total > most:
+            break
+        least = row["size"]
+    if least is None:
+        return {}
+    return {row["pretoken"]: row["n_tokens"] for row in
+            short.where(size_class >= least).select("pretoken", "n_tokens").collect()}
+
+
+def count_tokens(docs: DataFrame, model: bytes, limit: int, frequent: int = FREQUENT_PRETOKENS) -> DataFrame:
     """``doc_id, n_bytes, n_tokens, over_limit`` for every document.
 
     ``model`` is a serialised sentencepiece BPE model.  Counts exclude begin
     and end tokens; NULL and empty texts have none.  Rows that repeat both
     ``doc_id`` and text are one document; an empty table gives no rows.
+    ``frequent`` bounds the pre-tokens whose counts are broadcast.
     """
     pattern = pretoken_pattern(load_processor(model))
     vocabulary = materialize(count_vocabulary(docs, model))
-    frequent = {row["pretoken"]: row["n_tokens"] for row in
-                vocabulary.where(F.length("pretoken") <= FREQUENT_LENGTH)
-                .orderBy(F.desc("uses"), "pretoken").limit(FREQUENT_PRETOKENS).select("pretoken", "n_tokens").collect()}
-    shared = docs.sparkSession.sparkContext.broadcast(frequent)
+    shared = docs.sparkSession.sparkContext.broadcast(most_frequent(vocabulary, frequent))
 
     def frequencies(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         find, known = re.compile(pattern).findall, shared.value
@@ -135,13 +152,15 @@ def count_tokens(docs: DataFrame, model: bytes, limit: int) -> DataFrame:
 
 def sum_tokens(per_text: DataFrame, vocabulary: DataFrame, limit: int) -> DataFrame:
     """Join rare pre-tokens to their counts and sum per document."""
-    key = ["doc_id", "n_bytes", "text_hash"]
-    # A text without rare pre-tokens keeps one row, under a key that no pre-token has.
-    rows = (per_text.select(*key, "found.known_tokens", F.posexplode_outer("found.rare").alias("at", "rare"))
-            .select(*key, "known_tokens", "at", F.coalesce("rare.uses", F.lit(0)).alias("uses"),
-                    F.coalesce("rare.pretoken", F.concat(F.lit("\n\n"), F.col("doc_id").cast("string"))).alias("pretoken")))
-    copies = F.count_if(F.coalesce("at", F.lit(0)) == 0)
-    rare_tokens = F.sum(F.col("uses") * F.coalesce("n_tokens", F.lit(0)))
+    # Each text adds one entry of its own, under a key that no pre-token has.  It
+    # alone carries the size and the tokens already known, so the others stay small.
+    own = F.struct(F.concat_ws("", F.lit("\n\n"), F.col("doc_id").cast("string")).alias("pretoken"),
+                   F.col("found.known_tokens").alias("uses"), F.col("n_bytes"))
+    rare = F.transform("found.rare", lambda entry: F.struct(
+        entry["pretoken"].alias("pretoken"), entry["uses"].alias("uses"), F.lit(None).cast("long").alias("n_bytes")))
+    rows = per_text.select("doc_id", "text_hash", F.inline(F.concat(F.array(own), rare)))
+    tokens = F.sum(F.col("uses") * F.coalesce("n_tokens", F.lit(1)))
     return (rows.join(vocabulary.select("pretoken", "n_tokens"), "pretoken", "left")
-            .groupBy(*key).agg((F.max("known_tokens") + rare_tokens / copies).cast("long").alias("n_tokens"))
+            .groupBy("doc_id", "text_hash")
+            .agg(F.max("n_bytes").alias("n_bytes"), (tokens / F.count("n_bytes")).cast("long").alias("n_tokens"))
             .select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit")))

@@ -49,13 +49,12 @@ def test_encoding_keeps_rows_and_replaces_clashing_columns(spark):
 
 
 @pytest.mark.parametrize("frequent", [0, 50, 100_000])
-def test_token_counts_match_the_library(spark, texts, frequent, monkeypatch):
-    monkeypatch.setattr(token_counts, "FREQUENT_PRETOKENS", frequent)
+def test_token_counts_match_the_library(spark, texts, frequent):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
         model = file.read()
     library = sentencepiece.SentencePieceProcessor(model_proto=model)
     docs = documents(spark, texts)
-    rows = token_counts.count_tokens(docs.union(docs.where("doc_id < 9")), model, 100).collect()
+    rows = token_counts.count_tokens(docs.union(docs.where("doc_id < 9")), model, 100, frequent).collect()
     assert sorted(r.doc_id for r in rows) == list(range(len(texts)))
     for row in rows:
         text = texts[row.doc_id] or ""
