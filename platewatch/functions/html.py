@@ -13,20 +13,27 @@ The rules follow how an HTML parser reads a page and joins its text nodes:
 
 Unclosed tags and ``</p>`` inside a script string never fail a row; an
 unterminated script, style, template or comment runs to the end of the page.
+
+Pages that these expressions would misread (preformatted text, references
+outside HTML 4, stray quotes in tags) go to the parser in ``functions.markup``.
 """
 
 from __future__ import annotations
 
+from html.entities import name2codepoint
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from platewatch.functions.markup import parsed_text
+
 # Private-use character marking where markup stood, so that whitespace-only
-# text nodes can be recognised after the markup is gone.  Occurrences in the
-# input are removed first.
+# text nodes can be recognised after the markup is gone.  Pages that hold it
+# themselves go to the parser.
 _MARK = "\uE000"
 
 _COMMENT = "(?s)<!--.*?(?:--!?>|\\z)"
-_RAW_TEXT = "(?is)<(script|style|template)\\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</\\1\\s*>|\\z)"
+_RAW_TEXT = "(?is)<(script|style|template)\\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</\\1(?:[\\s/][^>]*)?>|\\z)"
 _DECLARATION = "<[!?][^>]*>"
 _TAG = "</?[A-Za-z](?:[^>\"']|\"[^\"]*\"|'[^']*')*+>"
 # All markup in one left-to-right pass: whichever construct starts first wins,
@@ -36,16 +43,29 @@ _MARKUP = "|".join([_COMMENT, _RAW_TEXT.replace("(?is)", "(?is:") + ")", _DECLAR
 _NODE_WITH_NEWLINE = f"(?<=^|{_MARK})[ \\t\\r\\f]*\\n[ \\t\\n\\r\\f]*(?={_MARK}|\\z)"
 _NODE_OF_SPACES = f"(?<=^|{_MARK})[ \\t\\r\\f]+(?={_MARK}|\\z)"
 
+# References that decode_entities reads: HTML 4 names and plain character numbers.
+_PLAIN_REFERENCE = ("(?:" + "|".join(sorted({*name2codepoint, "apos"})) +
+                    "|#0*(?:3[2-9]|[4-9][0-9]|1[01][0-9]|12[0-6]|1[6-9][0-9]|[2-9][0-9]{2}|[1-9][0-9]{3})"
+                    "|#[xX]0*(?:[2-6][0-9a-fA-F]|7[0-9a-eA-E]|[a-fA-F][0-9a-fA-F]|[1-9a-fA-F][0-9a-fA-F]{2}"
+                    "|[1-9a-cA-C][0-9a-fA-F]{3}));")
+_QUOTED_ATTRIBUTE = "\\s+[^\\s=>\"']+(?:\\s*=\\s*(?:\"[^\"]*\"|'[^']*'))?"
+_NEEDS_PARSER = "|".join([
+    _MARK,
+    "(?i:<(?:pre|textarea)\\b)",
+    f"<[A-Za-z][^\\s>/]*(?:{_QUOTED_ATTRIBUTE})*\\s+[^\\s=>\"']+\\s*=\\s*[^\\s\"'>][^\\s>]*[\"']",
+    f"(?:^|>)[^<>]*&(?!{_PLAIN_REFERENCE})(?:[A-Za-z]|#[0-9xX])",
+])
+
 
 def html_to_text(html) -> Column:
     """Visible text of an HTML string column; NULL stays NULL."""
     col = F.col(html) if isinstance(html, str) else html
-    s = F.regexp_replace(col, _MARK, "")
-    s = F.regexp_replace(s, _MARKUP, _MARK)
+    parsed = parsed_text(F.when(col.rlike(_NEEDS_PARSER), col))
+    s = F.regexp_replace(col, _MARKUP, _MARK)
     s = F.regexp_replace(s, _NODE_WITH_NEWLINE, "\n")
     s = F.regexp_replace(s, _NODE_OF_SPACES, " ")
     s = F.regexp_replace(s, _MARK, "")
-    return F.when(col.isNotNull(), decode_entities(s))
+    return F.coalesce(parsed, F.when(col.isNotNull(), decode_entities(s)))
 
 
 def decode_entities(text) -> Column:

@@ -1,6 +1,6 @@
 """Approximate and sampled reports: distinct counts, heavy hitters, lag quantiles, samples.
 
-These trade exactness for cost where the consumer allows it: HyperLogLog++
+These trade exactness for cost where the consumer allows it: theta
 sketches merge map-side into one small state per group, quantiles come from
 mergeable summaries, and heavy hitters are found with a frequent-items
 summary before only the candidates are counted.
@@ -14,35 +14,18 @@ from pyspark.sql import functions as F
 from platewatch.functions.dates import ntz_epoch_seconds
 from platewatch.session import materialize
 
-# Relative standard deviation of the HyperLogLog++ sketches (1% keeps every
-# estimate well inside a 5% error bound).
-DISTINCT_RSD = 0.01
+# Theta sketches hold up to 2^14 values exactly and err by about 0.8% beyond.
+THETA_LOG_ENTRIES = 14
 # Rank accuracy of the quantile summaries (1 / accuracy relative rank error).
 QUANTILE_ACCURACY = 10000
 
 
-# Groups with at most this many rows get an exact distinct count: a sketch's
-# absolute error of one or two values is too large a share of a small count.
-EXACT_BELOW = 1000
-
-
 def _distinct_estimate(reports: DataFrame, key, key_name: str, rows_name: str) -> DataFrame:
-    """Row count and distinct plates per key: sketch for big groups, exact for small ones.
-
-    The keys are regions or calendar days, whose number is bounded, so the
-    set of small keys is broadcast; only rows of small groups are grouped by
-    (key, plate) for the exact count.
-    """
-    keyed = reports.select(key.alias(key_name), "license_plate")
-    sketched = (keyed.groupBy(key_name)
-                .agg(F.count(F.lit(1)).alias(rows_name),
-                     F.approx_count_distinct("license_plate", DISTINCT_RSD).cast("double").alias("_approx")))
-    small = sketched.where(F.col(rows_name) <= EXACT_BELOW).select(key_name)
-    exact = (keyed.join(F.broadcast(small), key_name)
-             .groupBy(key_name).agg(F.countDistinct("license_plate").cast("double").alias("_exact")))
-    return (sketched.join(exact, key_name, "left")
-            .select(key_name, rows_name,
-                    F.coalesce("_exact", "_approx").alias("unique_plates_estimate")))
+    """Row count and distinct plates per key, from one sketch per key merged map-side."""
+    sketch = F.theta_sketch_agg("license_plate", THETA_LOG_ENTRIES)
+    return (reports.groupBy(key.alias(key_name))
+            .agg(F.count(F.lit(1)).alias(rows_name),
+                 F.theta_sketch_estimate(sketch).cast("double").alias("unique_plates_estimate")))
 
 
 def approx_unique_plates_by_region(reports: DataFrame) -> DataFrame:

@@ -94,5 +94,16 @@ def test_html_to_text_rules(spark):
              "&amp;lt;p&amp;gt; &apos;", "<!DOCTYPE html>\n<title>T</title><pre>  </pre>", None,
              "<div><p>unclosed <span>tags"]
     got = _one_col(spark, pages, html_to_text)
-    assert got == ["WA 1234 · x janhi there", "ok\nx y", "&lt;p&gt; '", "\nT ", None,
+    assert got == ["WA 1234 · x janhi there", "ok\nx y", "&lt;p&gt; '", "\nT  ", None,
                    "unclosed tags"]
+
+
+def test_html_to_text_of_unusual_markup(spark):
+    pages = {"<p>&lstrok;&aogon;&eogon;&cacute;&period; a &middot b &#8222;c&#x201D; &#150;</p>": "łąęć. a · b „c” –",
+             "<pre> \n  <b>x</b>  </pre>  <i>y</i>": " \n  x   y",
+             "<p title=it's>a</p> <p class=\"k\" title=it's>b</p>": "a b",
+             "<script>var a;</script x><p>seen</p>": "seen",
+             "a\ue000b<![x[ y ]]>": "a\ue000b",
+             "<template><p>no &period;</p></template>&period;": ".",
+             "<a href='?a=1&b=2'>q & a</a>": "q & a"}
+    assert _one_col(spark, list(pages), html_to_text) == list(pages.values())

@@ -114,6 +114,29 @@ def test_near_duplicates_group_edited_copies(spark):
     assert len({r.near_duplicate_group for r in got}) == 1
 
 
+def _with_comments(spark, texts):
+    rows = [(i, f"WA {i}", "WA", dt.datetime(2024, 1, 1), t, "a", None) for i, t in enumerate(texts)]
+    return spark.createDataFrame(rows, PLATE_REPORTS)
+
+
+def test_near_duplicates_include_short_comments(spark):
+    # Comments made up for the test.
+    df = _with_comments(spark, ["stoi na chodniku", "stoi na chodniku!", "inny", None])
+    assert {r.id for r in comments.comment_near_duplicates(df).collect()} == {0, 1}
+
+
+def test_topics_separate_two_vocabularies(spark):
+    # Comments made up for the test: two subjects that share no word, and odd comments.
+    subjects = ["stoi na chodniku", "jedzie za szybko"]
+    df = _with_comments(spark, [subjects[i % 2] for i in range(40)] + ["!?", "", None, "x"])
+    rows = {r.id: r for r in comments.comment_topics(df, k=2).collect()}
+    assert set(rows) == set(range(42)) | {43}
+    assert len({rows[i].topic for i in range(0, 40, 2)}) == 1
+    assert {rows[0].topic, rows[1].topic} == {0, 1}
+    assert set(subjects[0].split()) <= set(rows[0].topic_words)
+    assert rows[40].topic is None and rows[41].topic_words is None and rows[43].topic is not None
+
+
 def test_forecast_beats_flat_mean_on_held_out_weeks(spark, sf_dir):
     reports = read_reports(spark, sf_dir)
     as_of = "2025-06-01 00:00:00"
