@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import argparse
+import os
+from urllib.parse import quote
 
-from pyspark.sql import functions as F
-
-from platewatch.operators.ingest import ingest_page_range
+from platewatch.operators.ingest import ingest_page_range, page_yields
 from platewatch.session import build_session
 from platewatch.sources.tables import read_pages
 
@@ -19,22 +19,14 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--run-id", required=True)
     parser.add_argument("--reports", required=True, help="report table folder")
     parser.add_argument("--quarantine", required=True, help="quarantine table folder")
+    parser.add_argument("--yields", required=True, help="folder for the rows found and saved per page, added to on each run")
     args = parser.parse_args(argv)
     spark = build_session()
     pages = read_pages(spark, args.tables)
     rows = ingest_page_range(pages, args.start, args.end, args.run_id, args.reports, args.quarantine)
-    in_range = rows.where(F.col("page_num").between(args.start, args.end))
-    # Per-page yield of this run: rows found, saved and set aside, and the
-    # warning for a page past the first five that saved nothing.
-    yields = (in_range.groupBy("page_num")
-              .agg(F.first("strategy").alias("strategy"),
-                   F.count(F.lit(1)).alias("found"),
-                   F.count_if(F.col("reject_reason").isNull()).alias("saved"),
-                   F.count_if(F.col("reject_reason").isNotNull()).alias("rejected"))
-              .withColumn("empty_warning", (F.col("saved") == 0) & (F.col("page_num") > 5))
-              .orderBy("page_num"))
+    page_yields(pages, rows, args.start, args.end).write.mode("append").parquet(
+        os.path.join(args.yields, f"run_id={quote(args.run_id, safe='')}"))
     print(f"run {args.run_id}: {rows.count()} rows stored")
-    yields.show(1000, truncate=False)
 
 
 if __name__ == "__main__":

@@ -102,4 +102,22 @@ def ingest_page_range(pages: DataFrame, start: int, end: int, run_id: str,
     return store.read_run_rows(spark, reports_path, quarantine_path, run_id)
 
 
-__all__ = ["candidates", "ingest_pages", "ingest_page_range", "debug_run"]
+def page_yields(pages: DataFrame, rows: DataFrame, start: int, end: int) -> DataFrame:
+    """Rows found, saved and rejected per landed page in [start, end], pages without any included.
+
+    ``rows`` are the rows stored by :func:`ingest_page_range`.  A page past the
+    first five that saved nothing has ``empty_warning``.
+    """
+    landed = (pages.where(F.col("page_num").between(start, end) & F.col("html").isNotNull())
+              .select("page_num").distinct())
+    counts = (rows.where(F.col("page_num").between(start, end)).groupBy("page_num")
+              .agg(F.min("strategy").alias("strategy"), F.count(F.lit(1)).alias("found"),
+                   F.count_if(F.col("reject_reason").isNull()).alias("saved")))
+    found, saved = F.coalesce("found", F.lit(0)), F.coalesce("saved", F.lit(0))
+    return (landed.join(counts, "page_num", "left")
+            .select("page_num", "strategy", found.alias("found"), saved.alias("saved"),
+                    (found - saved).alias("rejected"),
+                    ((saved == 0) & (F.col("page_num") > 5)).alias("empty_warning")))
+
+
+__all__ = ["candidates", "ingest_pages", "ingest_page_range", "page_yields", "debug_run"]

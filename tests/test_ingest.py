@@ -6,7 +6,8 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from platewatch.operators.ingest import debug_run, ingest_page_range, ingest_pages
+from platewatch.cli import main
+from platewatch.operators.ingest import debug_run, ingest_page_range, ingest_pages, page_yields
 from platewatch.schemas import LANDED_PAGES
 from platewatch.sources import store
 from platewatch.sources.tables import read_pages, read_reports
@@ -119,3 +120,18 @@ def test_a_rerun_leaves_exactly_the_new_rows(spark, tmp_path):
         assert spark.read.parquet(reports).count() == accepted
         assert spark.read.parquet(quarantine).count() == expected.count() - accepted
         assert stored.count() == expected.count() == (0 if again == ["no comments"] else 1)
+
+
+def test_page_yields_include_pages_without_rows(spark):
+    landed = spark.createDataFrame([(1, "x"), (6, "x"), (6, "x"), (7, "x"), (8, None), (9, "x")], "page_num long, html string")
+    rows = spark.createDataFrame([(1, 1, None), (1, 1, "bad"), (7, 2, "bad"), (9, 1, None)],
+                                 "page_num long, strategy int, reject_reason string")
+    got = {tuple(r) for r in page_yields(landed, rows, 1, 8).collect()}
+    assert got == {(1, 1, 2, 1, 1, False), (6, None, 0, 0, 0, True), (7, 2, 1, 0, 1, True)}
+
+
+def test_command_line_writes_reports_and_yields(spark, sf_dir, tmp_path):
+    out = {name: str(tmp_path / name) for name in ("reports", "quarantine", "yields")}
+    main(["--tables", sf_dir, "--start", "1", "--end", "3", "--run-id", "a:b",
+          *[part for name, path in out.items() for part in (f"--{name}", path)]])
+    assert spark.read.parquet(out["yields"]).where("found = saved + rejected").count() > 0
