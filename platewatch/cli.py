@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 import argparse
-import os
-from urllib.parse import quote
 
-from platewatch.operators.ingest import ingest_page_range, page_yields
+from platewatch.operators.ingest import ingest_page_range
 from platewatch.session import build_session
 from platewatch.sources.tables import read_pages
 
@@ -19,13 +17,12 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--run-id", required=True)
     parser.add_argument("--reports", required=True, help="report table folder")
     parser.add_argument("--quarantine", required=True, help="quarantine table folder")
-    parser.add_argument("--yields", required=True, help="folder for the rows found and saved per page, added to on each run")
+    parser.add_argument("--yields", required=True, help="folder for the rows found and saved per page")
     args = parser.parse_args(argv)
     spark = build_session()
     pages = read_pages(spark, args.tables)
-    rows = ingest_page_range(pages, args.start, args.end, args.run_id, args.reports, args.quarantine)
-    page_yields(pages, rows, args.start, args.end).write.mode("append").parquet(
-        os.path.join(args.yields, f"run_id={quote(args.run_id, safe='')}"))
+    rows = ingest_page_range(pages, args.start, args.end, args.run_id, args.reports, args.quarantine,
+                             yields_path=args.yields)
     print(f"run {args.run_id}: {rows.count()} rows stored")
 
 

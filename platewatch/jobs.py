@@ -180,7 +180,8 @@ def ingest_pages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     from platewatch.operators.ingest import ingest_pages
     return ingest_pages(read_pages(spark, tables_dir),
                         reports_path=scratch_path(spark, "reports"),
-                        quarantine_path=scratch_path(spark, "quarantine"))
+                        quarantine_path=scratch_path(spark, "quarantine"),
+                        yields_path=scratch_path(spark, "yields"))
 
 
 def ingest_page_range_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -188,7 +189,8 @@ def ingest_page_range_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = read_pages(spark, tables_dir)
     return ingest_page_range(pages, start=1, end=2**62, run_id="range-run",
                              reports_path=scratch_path(spark, "reports"),
-                             quarantine_path=scratch_path(spark, "quarantine"))
+                             quarantine_path=scratch_path(spark, "quarantine"),
+                             yields_path=scratch_path(spark, "yields"))
 
 
 # Crawl accounting -----------------------------------------------------------
@@ -249,6 +251,11 @@ def split_author_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return split_author_of_comments(read_reports(spark, tables_dir), mode="space")
 
 
+def split_author_whitespace_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from platewatch.operators.quality import split_author_of_comments
+    return split_author_of_comments(read_reports(spark, tables_dir), mode="whitespace")
+
+
 def append_reports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     from platewatch.sources.store import append_reports
     rows, _ = append_reports(read_reports(spark, tables_dir), scratch_path(spark, "reports"),
@@ -359,10 +366,9 @@ def stream_region_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_hourly_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     from platewatch.streaming import jobs as sj
     from platewatch.streaming.sources import stream_table
-    out = scratch_path(spark, "hourly-load")
-    sj.stream_hourly_load(stream_table(spark, tables_dir, "plate_reports"), out,
-                          scratch_path(spark, "stream-ckpt")).awaitTermination()
-    return sj.hourly_load_result(spark, out, read_reports(spark, tables_dir))
+    out, checkpoint = scratch_path(spark, "hourly-load"), scratch_path(spark, "stream-ckpt")
+    sj.stream_hourly_load(stream_table(spark, tables_dir, "plate_reports"), out, checkpoint).awaitTermination()
+    return sj.hourly_load_result(spark, out, checkpoint)
 
 
 def stream_daily_reports_event_time_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -374,16 +380,16 @@ def stream_daily_reports_event_time_job(spark: SparkSession, tables_dir: str) ->
                                        scratch_path(spark, "stream-ckpt")).awaitTermination()
     emitted = read_batches(spark, out)
     if emitted is None:
-        return spark.createDataFrame([], "report_day date, region_code string, report_count long")
-    return emitted.select("report_day", "region_code", "report_count")
+        return spark.createDataFrame([], "report_day date, region_code string, report_count long, misdated_count long")
+    return emitted.select("report_day", "region_code", "report_count", "misdated_count")
 
 
 def stream_dedupe_reports_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     from platewatch.streaming import jobs as sj
     from platewatch.streaming.batches import read_batches
     from platewatch.streaming.sources import stream_table
-    out, seen = scratch_path(spark, "dedupe-out"), scratch_path(spark, "dedupe-seen")
-    sj.stream_dedupe_reports(stream_table(spark, tables_dir, "plate_reports"), out, seen,
+    out = scratch_path(spark, "dedupe-out")
+    sj.stream_dedupe_reports(stream_table(spark, tables_dir, "plate_reports"), out,
                              scratch_path(spark, "stream-ckpt")).awaitTermination()
     return read_batches(spark, out).select("id", "license_plate", "region_code", "report_date",
                                            "comment_text", "author_name", "created_at")

@@ -1,7 +1,7 @@
 """Crawl accounting: per-page audit, run summaries, missing pages and re-fetch lists.
 
 Page numbers of a run's range are generated with ``sequence`` + ``explode``
-(one row per page number, bounded by the run's length).  Landed rows are
+in blocks.  Landed rows are
 reduced to small per-fetch rows - key, status, content hash, chosen extractor
 and candidate counts - before any join, so no page's HTML is ever shuffled.
 """
@@ -17,12 +17,22 @@ from platewatch.functions.plates import region_code
 from platewatch.operators.extract import FETCH_KEY, extract_per_fetch
 from platewatch.operators.validate import reject_reason
 
+# Page numbers expanded from one row.
+PAGE_BLOCK = 100_000
+
 
 def run_pages(runs: DataFrame) -> DataFrame:
-    """One row per run and page number of its range; an empty range gives none."""
-    pages = F.when(F.col("end_page") >= F.col("start_page"),
-                   F.sequence("start_page", "end_page")).otherwise(F.array().cast("array<bigint>"))
-    return runs.select("run_id", F.explode(pages).alias("page_num"))
+    """One row per run and page number of its range; an empty range gives none.
+
+    Ranges are cut into blocks that are dealt out before they are expanded, so
+    one long run is spread over all tasks.
+    """
+    ranges = runs.where(F.col("end_page") >= F.col("start_page"))
+    blocks = ranges.select("run_id", "end_page", F.explode(F.sequence(
+        F.col("start_page").cast("long"), F.col("end_page").cast("long"), F.lit(PAGE_BLOCK))).alias("first"))
+    last = F.least(F.col("first") + PAGE_BLOCK - 1, "end_page")
+    return (blocks.repartition("run_id", "first")
+            .select("run_id", F.explode(F.sequence(F.col("first"), last.cast("long"))).alias("page_num")))
 
 
 def page_url(page_num, base_url: str = DEFAULT_BASE_URL):

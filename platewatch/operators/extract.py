@@ -165,11 +165,17 @@ def extract_proximity(pages: DataFrame) -> DataFrame:
     return _select_candidates(_explode(per_fetch, "rows", []), [])
 
 
+def may_hold_elements(markup: Column) -> Column:
+    """Whether the element walk could find a row: an element tag, and a timestamp or a reference that may hide one."""
+    return markup.rlike("(?i)<(?:div|p|span)[\\s/>]") & (markup.rlike(DATE) | markup.contains("&"))
+
+
 def extract_elements(pages: DataFrame, markup: str = "text") -> DataFrame:
     """Extractor 3 on every fetch; ``markup='html'`` walks the raw HTML instead of the text."""
     if markup not in ("text", "html"):
         raise ValueError("markup must be 'text' or 'html'")
     source = F.col("text") if markup == "text" else F.col("html")
+    source = F.when(may_hold_elements(source), source)
     per_fetch = fetches(pages).select(*FETCH_KEY, "fetch_hash",
                                       element_rows(element_texts_col(source)).alias("rows"))
     return _select_candidates(_explode(per_fetch, "rows", []), [])
@@ -186,9 +192,7 @@ def extract_per_fetch(pages: DataFrame) -> DataFrame:
     # CASE evaluates its branch lazily: extractor 2 only runs where 1 found nothing.
     base = first.withColumn("r2", F.when(F.size("r1") == 0, proximity_rows(F.col("text")))
                             .otherwise(F.array().cast(first.schema["r1"].dataType)))
-    # Extractor 3 can only find rows in text holding a timestamp and an element tag.
-    needs_elements = (F.size("r1") == 0) & (F.size("r2") == 0) & F.col("text").rlike(DATE) & \
-        F.col("text").rlike("(?i)<(?:div|p|span)[\\s/>]")
+    needs_elements = (F.size("r1") == 0) & (F.size("r2") == 0) & may_hold_elements(F.col("text"))
     with3 = base.withColumn("r3", element_rows(element_texts_col(F.when(needs_elements, F.col("text")))))
     rows = (F.when(F.size("r1") > 0, F.col("r1"))
             .when(F.size("r2") > 0, F.col("r2")).otherwise(F.col("r3")))

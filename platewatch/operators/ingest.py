@@ -10,6 +10,7 @@ read the checkpoint instead of extracting twice.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,14 +40,15 @@ def candidates(pages: DataFrame) -> DataFrame:
 
 def ingest_pages(pages: DataFrame, reports_path: str | None = None,
                  quarantine_path: str | None = None, loaded_at=None,
-                 id_base: int | None = None) -> DataFrame:
+                 id_base: int | None = None, yields_path: str | None = None) -> DataFrame:
     """Turn landed pages into report rows, accepted and rejected, and store them.
 
     Every landed row with html is a fetch; identical rows count once.  Output
     has one row per candidate with a unique ``id`` and one ``created_at`` for
     the run.  When paths are given, accepted rows are written to the report
     table and rejected rows to the quarantine, both partitioned by run;
-    re-running replaces all rows of the runs in ``pages``.
+    re-running replaces all rows of the runs in ``pages``.  ``yields_path``
+    likewise receives what each page gave (see :func:`page_yields`).
     """
     loaded_at = loaded_at or now_ntz()
     rows = candidates(pages).withColumn("created_at", ntz_literal(loaded_at))
@@ -55,6 +57,9 @@ def ingest_pages(pages: DataFrame, reports_path: str | None = None,
     with_ids, _ = with_dense_ids(rows, base=id_base,
                                      order_by=["run_id", "page_num", "fetched_at", "ordinal"])
     result = with_ids.select(*INGEST_COLUMNS)
+    if yields_path:
+        (page_yields(pages, result, ["run_id", "page_num"]).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(yields_path))
     if reports_path or quarantine_path:
         # One row per crawl run, so the list is short.
         run_ids = [row[0] for row in pages.select("run_id").distinct().collect()]
@@ -76,12 +81,15 @@ def debug_run(pages: DataFrame, start: int = 1, end: int = 1) -> DataFrame:
 
 
 def ingest_page_range(pages: DataFrame, start: int, end: int, run_id: str,
-                      reports_path: str, quarantine_path: str, loaded_at=None) -> DataFrame:
+                      reports_path: str, quarantine_path: str, loaded_at=None,
+                      yields_path: str | None = None) -> DataFrame:
     """Ingest the newest copy of each page in [start, end] under one run id.
 
     The run's rows are stored per page (partition ``page_num`` under the run),
     so re-running the range, or resuming it from any page inside it, replaces
     the rows of exactly the pages it covers; other pages and runs are kept.
+    ``yields_path`` receives what each page of the range gave (see
+    :func:`page_yields`), one folder per run and range.
     Returns the rows stored under ``run_id`` after the job.
     """
     loaded_at = loaded_at or now_ntz()
@@ -99,23 +107,25 @@ def ingest_page_range(pages: DataFrame, start: int, end: int, run_id: str,
                             reports_path, run_id, start, end)
         store.replace_pages(out.where(F.col("reject_reason").isNotNull()),
                             quarantine_path, run_id, start, end)
+        if yields_path:
+            (page_yields(in_range, out).write.mode("overwrite")
+             .parquet(f"{store.run_folder(yields_path, run_id)}/range={start}-{end}"))
     return store.read_run_rows(spark, reports_path, quarantine_path, run_id)
 
 
-def page_yields(pages: DataFrame, rows: DataFrame, start: int, end: int) -> DataFrame:
-    """Rows found, saved and rejected per landed page in [start, end], pages without any included.
+def page_yields(pages: DataFrame, rows: DataFrame, keys: Sequence[str] = ("page_num",)) -> DataFrame:
+    """Rows found, saved and rejected per landed page, pages without any included.
 
-    ``rows`` are the rows stored by :func:`ingest_page_range`.  A page past the
-    first five that saved nothing has ``empty_warning``.
+    ``rows`` are the candidates found in ``pages``; ``keys`` may add ``run_id``.
+    A page past the first five that saved nothing has ``empty_warning``.
     """
-    landed = (pages.where(F.col("page_num").between(start, end) & F.col("html").isNotNull())
-              .select("page_num").distinct())
-    counts = (rows.where(F.col("page_num").between(start, end)).groupBy("page_num")
+    landed = pages.where(F.col("html").isNotNull()).select(*keys).distinct()
+    counts = (rows.groupBy(*keys)
               .agg(F.min("strategy").alias("strategy"), F.count(F.lit(1)).alias("found"),
                    F.count_if(F.col("reject_reason").isNull()).alias("saved")))
     found, saved = F.coalesce("found", F.lit(0)), F.coalesce("saved", F.lit(0))
-    return (landed.join(counts, "page_num", "left")
-            .select("page_num", "strategy", found.alias("found"), saved.alias("saved"),
+    return (landed.join(counts, list(keys), "left")
+            .select(*keys, "strategy", found.alias("found"), saved.alias("saved"),
                     (found - saved).alias("rejected"),
                     ((saved == 0) & (F.col("page_num") > 5)).alias("empty_warning")))
 

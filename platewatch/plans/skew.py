@@ -52,8 +52,10 @@ def split_hot_keys(keyed: DataFrame, count_col: str, fraction: float = HOT_KEY_F
 
 
 def join_per_key(rows: DataFrame, keyed: DataFrame, keys, count_col: str,
-                 null_safe: bool = False, fraction: float = HOT_KEY_FRACTION) -> DataFrame:
-    """Inner join of ``rows`` with ``keyed`` (one row per key carrying its row count).
+                 null_safe: bool = False, fraction: float = HOT_KEY_FRACTION, how: str = "inner") -> DataFrame:
+    """Join of ``rows`` with ``keyed`` (one row per key carrying its row count).
+
+    ``how`` is ``inner``, or ``left`` to keep rows without a key in ``keyed``.
 
     Hot keys are joined against a broadcast of at most ``1 / fraction`` rows;
     the rest goes through an ordinary shuffle join after the hot rows are
@@ -66,5 +68,5 @@ def join_per_key(rows: DataFrame, keyed: DataFrame, keys, count_col: str,
     hot_b = F.broadcast(hot)
     hot_part = _join(rows, hot_b, keys, "inner", null_safe)
     cold_rows = _join(rows, F.broadcast(hot.select(*keys)), keys, "left_anti", null_safe)
-    cold_part = _join(cold_rows, cold, keys, "inner", null_safe)
+    cold_part = _join(cold_rows, cold, keys, how, null_safe)
     return hot_part.unionByName(cold_part)

@@ -8,6 +8,8 @@ by Spark's own partition overwrite; the library never deletes files itself.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,18 +59,20 @@ def write_runs(df: DataFrame, path: str, run_ids: list[str]) -> None:
         (with_report_month(df).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("run_id").parquet(path))
     for run_id in set(run_ids) - written:
-        if path_exists(df.sparkSession, _run_folder(path, run_id)):
+        if path_exists(df.sparkSession, run_folder(path, run_id)):
             overwrite_run(df.limit(0), path, run_id)
 
 
-def _run_folder(path: str, run_id: str) -> str:
-    return f"{path.rstrip('/')}/run_id={run_id}"
+def run_folder(path: str, run_id: str) -> str:
+    """The folder of a run, with special characters escaped as ``partitionBy`` writes them."""
+    escaped = re.sub(r"""[\x00-\x1f"#%'*/:=?\\\x7f{\[\]^]""", lambda m: f"%{ord(m[0]):02X}", run_id)
+    return f"{path.rstrip('/')}/run_id={escaped}"
 
 
 def overwrite_run(df: DataFrame, path: str, run_id: str) -> None:
     """Replace everything stored for ``run_id`` by ``df`` (a static overwrite of its folder)."""
     body = with_report_month(df.drop("run_id")) if "report_month" not in df.columns else df.drop("run_id")
-    body.write.mode("overwrite").parquet(_run_folder(path, run_id))
+    body.write.mode("overwrite").parquet(run_folder(path, run_id))
 
 
 def replace_pages(new_rows: DataFrame, path: str, run_id: str, start: int, end: int) -> None:
@@ -78,7 +82,7 @@ def replace_pages(new_rows: DataFrame, path: str, run_id: str, start: int, end:
     before the run's folder is overwritten, since they were read from it.
     """
     spark = new_rows.sparkSession
-    folder = _run_folder(path, run_id)
+    folder = run_folder(path, run_id)
     existing = read_table_if_exists(spark, folder)
     merged = new_rows.drop("run_id")
     if existing is not None:
@@ -96,11 +100,11 @@ def read_run_rows(spark: SparkSession, reports_path: str, quarantine_path: str,
     cols = ["id", "run_id", "page_num", "ordinal", "strategy", "license_plate", "region_code",
             "report_date", "author_name", "comment_text", "reject_reason", "created_at"]
     parts = []
-    acc = read_table_if_exists(spark, _run_folder(reports_path, run_id))
+    acc = read_table_if_exists(spark, run_folder(reports_path, run_id))
     if acc is not None:
         parts.append(acc.withColumn("run_id", F.lit(run_id))
                      .withColumn("reject_reason", F.lit(None).cast("string")).select(*cols))
-    rej = read_table_if_exists(spark, _run_folder(quarantine_path, run_id))
+    rej = read_table_if_exists(spark, run_folder(quarantine_path, run_id))
     if rej is not None:
         parts.append(rej.withColumn("run_id", F.lit(run_id)).select(*cols))
     if not parts:
@@ -139,7 +143,7 @@ def append_reports(batch: DataFrame, path: str, run_id: str, loaded_at) -> tuple
 def read_run(spark: SparkSession, path: str, run_id: str) -> DataFrame:
     cols = ["id", "run_id", "license_plate", "region_code", "report_date", "comment_text",
             "author_name", "created_at", "report_month"]
-    df = read_table_if_exists(spark, _run_folder(path, run_id))
+    df = read_table_if_exists(spark, run_folder(path, run_id))
     if df is None:
         return spark.createDataFrame([], "id long, run_id string, license_plate string, "
                                          "region_code string, report_date timestamp_ntz, "

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,7 +10,6 @@ from platewatch.functions.dates import instant_as_ntz, ntz_as_instant
 from platewatch.operators import crawl
 from platewatch.operators.ingest import candidates, now_ntz
 from platewatch.plans.ids import with_dense_ids
-from platewatch.plans.skew import join_per_key
 from platewatch.schemas import INGEST_COLUMNS, REPORT_KEY
 from platewatch.streaming.batches import BATCH_COL, publish, read_batches, write_batch
 from platewatch.session import materialize
@@ -26,29 +25,22 @@ def _run(stream_writer, checkpoint: str, available_now: bool = True) -> Streamin
     return writer.start()
 
 
-def _fetch_key_hash(df: DataFrame) -> DataFrame:
-    return df.withColumn("fetch_hash", F.xxhash64("url", "html", "http_status"))
-
-
 # Ingestion -----------------------------------------------------------------
 
 def ingest_pages_stream(pages_stream: DataFrame, reports_path: str, quarantine_path: str,
                         checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Ingest landed pages as they arrive.
 
-    Identical landed rows are dropped across batches by Spark's streaming
-    deduplication on (fetch key, content hash), whose state is kept in the
-    checkpoint; no late-data cutoff applies.  Each batch is extracted,
-    validated and written as in :func:`platewatch.operators.ingest.ingest_pages`,
-    accepted rows to ``reports_path`` and rejects to ``quarantine_path``, both
-    under ``batch_id=<n>`` so a replayed batch replaces its own output.
+    Pages are extracted and validated as they stream in, as in
+    :func:`platewatch.operators.ingest.ingest_pages`; candidates of identical
+    landed rows are then dropped across batches by Spark's streaming
+    deduplication, so its shuffle and state hold candidate rows and no HTML.
+    No late-data cutoff applies.  Accepted rows go to ``reports_path`` and
+    rejects to ``quarantine_path``, both under ``batch_id=<n>`` so a replayed
+    batch replaces its own output.
     """
-    distinct = (_fetch_key_hash(pages_stream.where(F.col("html").isNotNull()))
-                .dropDuplicates(["run_id", "page_num", "fetched_at", "fetch_hash"])
-                .drop("fetch_hash"))
-
     def process(batch: DataFrame, batch_id: int) -> None:
-        rows = candidates(batch).withColumn("created_at", F.lit(now_ntz()).cast("timestamp_ntz"))
+        rows = batch.withColumn("created_at", F.lit(now_ntz()).cast("timestamp_ntz"))
         base = (batch_id + 1) << _BATCH_ID_SHIFT
         with_ids, total = with_dense_ids(rows, base=base,
                                          order_by=["run_id", "page_num", "fetched_at", "ordinal"])
@@ -58,7 +50,7 @@ def ingest_pages_stream(pages_stream: DataFrame, reports_path: str, quarantine_p
         write_batch(out.where(F.col("reject_reason").isNull()), reports_path, batch_id)
         write_batch(out.where(F.col("reject_reason").isNotNull()), quarantine_path, batch_id)
 
-    return _run(distinct.writeStream.foreachBatch(process), checkpoint, available_now)
+    return _run(candidates(pages_stream).writeStream.foreachBatch(process), checkpoint, available_now)
 
 
 def read_ingested(spark: SparkSession, reports_path: str, quarantine_path: str) -> DataFrame:
@@ -93,10 +85,6 @@ def stream_region_counts(reports_stream: DataFrame, snapshot_path: str, checkpoi
 
 # Hourly load -----------------------------------------------------------------
 
-def _closed_window_rows(grouped: DataFrame, start_col: str, extra: list[str]) -> DataFrame:
-    return grouped.select(instant_as_ntz(F.col("window.start")).alias(start_col), *extra)
-
-
 def stream_hourly_load(reports_stream: DataFrame, out_path: str, checkpoint: str,
                        lateness: str = "1 hour", available_now: bool = True) -> StreamingQuery:
     """Reports per clock hour of ``created_at``, each hour emitted once when it closes.
@@ -120,29 +108,23 @@ def stream_hourly_load(reports_stream: DataFrame, out_path: str, checkpoint: str
                 available_now)
 
 
-def hourly_load_result(spark: SparkSession, out_path: str, reports: DataFrame | None = None) -> DataFrame:
+def hourly_load_result(spark: SparkSession, out_path: str, checkpoint: str | None = None) -> DataFrame:
     """Emitted hours, plus - when the input is finished - the hours still open at its end.
 
-    A finite input never moves the watermark past its last hours; given the
-    full input, those hours are closed here with exact counts.
+    A finite input never moves the watermark past its last hours.  Given the
+    finished stream's ``checkpoint``, those hours are closed with the counts
+    that its state holds, without reading the input again.
     """
     emitted = read_batches(spark, out_path)
-    cols = ["window_start", "report_count", "regions"]
     if emitted is None:
-        emitted = spark.createDataFrame([], "window_start timestamp_ntz, report_count long, regions long")
-    emitted = emitted.select(*cols)
-    if reports is None:
+        return spark.createDataFrame([], "window_start timestamp_ntz, report_count long, regions long")
+    emitted = emitted.select("window_start", "report_count", "regions")
+    if checkpoint is None:
         return emitted
-    c = F.col("created_at")
-    hour = F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))
-    last = emitted.agg(F.max("window_start").alias("last"))
-    rest = (reports.where(c.isNotNull()).withColumn("window_start", hour)
-            .crossJoin(F.broadcast(last))  # one row: the last emitted hour
-            .where(F.col("last").isNull() | (F.col("window_start") > F.col("last")))
-            .groupBy("window_start")
-            .agg(F.count(F.lit(1)).alias("report_count"),
-                 F.countDistinct("region_code").alias("regions")))
-    return emitted.unionByName(rest)
+    cells = spark.read.format("statestore").load(checkpoint)
+    still_open = (cells.groupBy(instant_as_ntz(F.col("key.window.start")).alias("window_start"))
+                  .agg(F.sum("value.count").alias("report_count"), F.count(F.lit(1)).alias("regions")))
+    return emitted.unionByName(still_open)
 
 
 # Daily counts by report time ------------------------------------------------
@@ -154,14 +136,19 @@ def stream_daily_reports_event_time(reports_stream: DataFrame, out_path: str, ch
 
     The watermark trails the newest report time by ``lateness``; rows for a
     day that has already closed are dropped, as a dashboard fed by this
-    stream cannot revise a published day.
+    stream cannot revise a published day.  A report dated later than it was
+    loaded is a mistyped date: it is counted as ``misdated_count`` on the day
+    it was loaded, and so cannot close days that are still to come.
     """
-    rows = reports_stream.withColumn("_t", ntz_as_instant("report_date")).withWatermark("_t", lateness)
-    cells = rows.groupBy(F.window("_t", "1 day"), "region_code").agg(F.count(F.lit(1)).alias("report_count"))
+    rows = (reports_stream.withColumn("_misdated", F.coalesce(F.col("report_date") > F.col("created_at"), F.lit(False)))
+            .withColumn("_t", ntz_as_instant(F.least("report_date", "created_at")))
+            .withWatermark("_t", lateness))
+    cells = rows.groupBy(F.window("_t", "1 day"), "region_code").agg(
+        F.count_if(~F.col("_misdated")).alias("report_count"), F.count_if("_misdated").alias("misdated_count"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
         out = batch.select(F.to_date(instant_as_ntz(F.col("window.start"))).alias("report_day"),
-                           "region_code", "report_count")
+                           "region_code", "report_count", "misdated_count")
         write_batch(out, out_path, batch_id)
 
     return _run(cells.writeStream.outputMode("append").foreachBatch(process), checkpoint,
@@ -170,63 +157,29 @@ def stream_daily_reports_event_time(reports_stream: DataFrame, out_path: str, ch
 
 # Dedupe ----------------------------------------------------------------------
 
-def stream_dedupe_reports(reports_stream: DataFrame, out_path: str, seen_path: str,
-                          checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def stream_dedupe_reports(reports_stream: DataFrame, out_path: str, checkpoint: str,
+                          available_now: bool = True) -> StreamingQuery:
     """Pass on only the first copy (least id) of each report, however far apart copies arrive.
 
-    Per batch, copies are first collapsed with one aggregate (least id per
-    report), then reports already seen in earlier batches are removed with an
-    anti join against the stored report keys.  Output rows and newly seen keys
-    are written under the batch id, so a replayed batch sees exactly the keys
-    of earlier batches and replaces its own output.
+    The state store keeps one row per distinct report with the times of the
+    first and the latest batch that held it.  Both are the same only in the
+    batch that brings a report for the first time, and only then is it passed
+    on.  Rows are written under the batch id, so a replayed batch replaces
+    its own output.
     """
+    first = reports_stream.withColumn("_batch", F.current_timestamp()).groupBy(*REPORT_KEY).agg(
+        F.min_by("created_at", "id").alias("created_at"), F.min("id").alias("id"),
+        F.min("_batch").alias("first_batch"), F.max("_batch").alias("latest_batch"))
+
     def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        first = (batch.groupBy(*REPORT_KEY)
-                 .agg(F.min(F.struct("id", "created_at")).alias("f"))
-                 .select("f.id", *REPORT_KEY, "f.created_at"))
-        seen = read_batches(spark, seen_path, before=batch_id)
-        if seen is not None:
-            cond = None
-            for k in REPORT_KEY:
-                c = first[k].eqNullSafe(seen[k])
-                cond = c if cond is None else cond & c
-            first = first.join(seen.select(*REPORT_KEY), cond, "left_anti")
-        fresh = materialize(first)
-        write_batch(fresh.select("id", *REPORT_KEY, "created_at"), out_path, batch_id)
-        write_batch(fresh.select(*REPORT_KEY), seen_path, batch_id)
+        fresh = batch.where("first_batch = latest_batch").select("id", *REPORT_KEY, "created_at")
+        write_batch(fresh, out_path, batch_id)
 
-    return _run(reports_stream.writeStream.foreachBatch(process), checkpoint, available_now)
+    return _run(first.writeStream.outputMode("update").foreachBatch(process), checkpoint, available_now)
 
 
 # Repeat-plate alerts ---------------------------------------------------------
 
-def kth_rows(rows: DataFrame, key: str, order_col: str, k: int) -> DataFrame:
-    """The k smallest rows by ``order_col`` per key, with their rank 1..k.
-
-    Each round takes the least row above the previous round's pick with one
-    aggregate; rows meet their key's previous pick through a skew-safe join, so
-    a key holding most of the rows is still handled map-side.
-    """
-    per_key = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    picks = []
-    last = None
-    for rank in range(1, k + 1):
-        pool = rows
-        if last is not None:
-            pool = join_per_key(rows, last.join(per_key, key), [key], "_n") \
-                .where(F.col(order_col) > F.col("_last")).drop("_last", "_n")
-        best = pool.groupBy(key).agg(F.min(F.struct(order_col, *[c for c in rows.columns
-                                                                 if c not in (key, order_col)])).alias("b"))
-        pick = best.select(key, "b.*").withColumn("_rank", F.lit(rank))
-        picks.append(pick)
-        last = pick.select(key, F.col(order_col).alias("_last"))
-    out = picks[0]
-    for p in picks[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def stream_repeat_plate_alerts(reports_stream: DataFrame, out_path: str, counts_path: str,
                                checkpoint: str, threshold: int = 3,
                                available_now: bool = True) -> StreamingQuery:
@@ -247,9 +200,10 @@ def stream_repeat_plate_alerts(reports_stream: DataFrame, out_path: str, counts_
             now = now.withColumn("before", F.lit(None).cast("long"))
         now = now.withColumn("before", F.coalesce("before", F.lit(0)))
         crossing = now.where((F.col("before") < threshold) & (F.col("before") + F.col("n") >= threshold))
-        rows = batch.select("license_plate", "id", "region_code", "report_date")
-        ranked = kth_rows(rows.join(crossing.select("license_plate"), "license_plate", "left_semi"),
-                          "license_plate", "id", threshold)
+        # Spark keeps the first ``threshold`` rows per plate before it shuffles them.
+        rank = F.row_number().over(Window.partitionBy("license_plate").orderBy("id"))
+        ranked = (batch.select("license_plate", "id", "region_code", "report_date", rank.alias("_rank"))
+                  .where(F.col("_rank") <= threshold))
         alerts = (ranked.join(crossing.select("license_plate", "before"), "license_plate")
                   .where(F.col("_rank") == threshold - F.col("before"))
                   .select("license_plate", F.col("id").alias("alert_id"), "region_code", "report_date",
@@ -297,4 +251,4 @@ def stream_run_progress(pages_stream: DataFrame, runs: DataFrame, state_path: st
 
 __all__ = ["ingest_pages_stream", "read_ingested", "stream_region_counts", "stream_hourly_load",
            "hourly_load_result", "stream_daily_reports_event_time", "stream_dedupe_reports",
-           "stream_repeat_plate_alerts", "stream_run_progress", "kth_rows"]
+           "stream_repeat_plate_alerts", "stream_run_progress"]

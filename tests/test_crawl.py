@@ -55,3 +55,13 @@ def test_missing_and_refetch_match_sql(spark, data_root, which):
     got = {r.page_num: (r.url, r.failed_attempts) for r in crawl.refetch_list(runs, pages).collect()}
     exp = {r[0]: (r[1], r[2]) for r in con.execute(crawl.REFETCH_LIST_SQL).fetchall()}
     assert got == exp
+
+
+def test_reject_summary_and_page_ranges_on_known_rows(spark):
+    rows = [("a", 2, 0, "W2", "bad"), ("a", 1, 1, "W1", "bad"), ("a", 1, 0, "W0", "bad"), ("a", 1, 2, "W3", None), ("b", 1, 0, "W4", "worse")]
+    frame = spark.createDataFrame(rows, "run_id string, page_num long, ordinal int, license_plate string, reject_reason string")
+    got = crawl.reject_summary(frame.selectExpr("*", "CAST(NULL AS timestamp) AS fetched_at"))
+    assert {tuple(r) for r in got.collect()} == {("a", "bad", 3, 2, "W0"), ("b", "worse", 1, 1, "W4")}
+    runs = spark.createDataFrame([("a", 5, 4), ("b", 7, 7), ("c", 1, 250_000)], "run_id string, start_page long, end_page long")
+    counts = crawl.run_pages(runs).groupBy("run_id").agg({"page_num": "sum", "*": "count"}).collect()
+    assert {(r[0], r["sum(page_num)"], r["count(1)"]) for r in counts} == {("b", 7, 1), ("c", 250_000 * 250_001 // 2, 250_000)}

@@ -126,8 +126,8 @@ def test_page_yields_include_pages_without_rows(spark):
     landed = spark.createDataFrame([(1, "x"), (6, "x"), (6, "x"), (7, "x"), (8, None), (9, "x")], "page_num long, html string")
     rows = spark.createDataFrame([(1, 1, None), (1, 1, "bad"), (7, 2, "bad"), (9, 1, None)],
                                  "page_num long, strategy int, reject_reason string")
-    got = {tuple(r) for r in page_yields(landed, rows, 1, 8).collect()}
-    assert got == {(1, 1, 2, 1, 1, False), (6, None, 0, 0, 0, True), (7, 2, 1, 0, 1, True)}
+    got = {tuple(r) for r in page_yields(landed, rows).collect()}
+    assert got == {(1, 1, 2, 1, 1, False), (6, None, 0, 0, 0, True), (7, 2, 1, 0, 1, True), (9, 1, 1, 1, 0, False)}
 
 
 def test_command_line_writes_reports_and_yields(spark, sf_dir, tmp_path):

@@ -37,7 +37,7 @@ def test_data_quality_scans_once(spark, sf_dir):
     assert plan.count("FileScan parquet") == 1
 
 
-def test_extraction_has_one_python_step(spark, sf_dir):
+def test_python_only_parses_unusual_markup_and_elements(spark, sf_dir):
     plan = _plan(extract_reports(read_pages(spark, sf_dir)))
-    assert plan.count("ArrowEvalPython") == 1
+    assert plan.count("ArrowEvalPython") == 2
     assert "BatchEvalPython" not in plan

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-import pandas as pd
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from platewatch.operators import quality
+from platewatch.schemas import PLATE_REPORTS
 from platewatch.sources.tables import read_regional_statistics, read_reports
 from tests.conftest import canonical, duck
 
@@ -108,7 +110,6 @@ def test_spelling_and_author_variants(spark, sf_dir):
     names = author_name_variants(reports).collect()
     for r in names:
         assert all(" ".join(s.split()).lower() == r.normalized_author for s in r.spellings)
-    assert isinstance(pd.Series([1]).sum(), (int, object))
 
 
 def test_plate_region_conflicts_brute_force(spark, sf_dir):
@@ -120,3 +121,37 @@ def test_plate_region_conflicts_brute_force(spark, sf_dir):
     expected = {k: v for k, v in codes.items() if len(v) >= 2}
     got = {r.normalized_plate: r.region_codes for r in plate_region_conflicts(reports).collect()}
     assert got == expected
+
+
+def test_each_reject_reason_on_known_rows(spark):
+    from platewatch.operators.validate import validate_reports
+    day = dt.datetime(2025, 1, 1)
+    good = ("WA 1234", "WA", day, "x", "a")
+    cases = [(good, None), ((None, None, None, "x", "a"), "null_plate"), (("WA 1", None, None, "x", "a"), "null_region"),
+             (("WA 1", "WA", None, "x", "a"), "null_date"), (("W" * 21, "W" * 11, day, "x", "a"), "plate_too_long"),
+             (("W" * 20, "W" * 11, day, "x", "a"), "region_too_long"), (("W" * 20, "W" * 10, day, "x", "a" * 256), "author_too_long"),
+             (("WA 1", "WA", day, "x\0", "a" * 255), "nul_character"), (("WA 1", "WA", day, None, None), None)]
+    rows = [(i, *row, None) for i, (row, _) in enumerate(cases)]
+    frame = spark.createDataFrame(rows, "id long, license_plate string, region_code string, report_date timestamp_ntz, "
+                                        "comment_text string, author_name string, created_at timestamp_ntz")
+    assert {r.id: r.reject_reason for r in validate_reports(frame).collect()} == {i: reason for i, (_, reason) in enumerate(cases)}
+
+
+def test_copies_and_repeated_comments_on_known_rows(spark):
+    from platewatch.sources.reports import reports_loaded_since
+    day, late = dt.datetime(2025, 1, 1), dt.datetime(2025, 1, 2)
+    # Comments made up for the test; NULLs count as equal.
+    rows = [(3, "WA 1", "WA", day, "Stoi", None, late), (1, "WA 1", "WA", day, "Stoi", None, day),
+            (2, "WA 1", "WA", day, "stoi", "jan", None), (4, "WA 1", "WA", day, None, "jan", late)]
+    frame = spark.createDataFrame(rows, PLATE_REPORTS)
+    assert {(r.id, r.created_at) for r in quality.dedupe_reports(frame).collect()} == {(1, day), (2, None), (4, late)}
+    assert [tuple(r)[5:] for r in quality.duplicate_reports(frame).collect()] == [(2, 1, late)]
+    flagged = {r.id: r.flags for r in quality.flag_suspect_reports(frame).collect()}
+    assert flagged == {3: ["duplicate"], 4: ["no_comment"]}
+    assert [tuple(r) for r in quality.repeated_comments(frame, 3).collect()] == [("stoi", 3, 1, 1, day, day)]
+    assert {r.id for r in reports_loaded_since(frame, "2025-01-01 00:00:00").collect()} == {3, 4}
+
+
+def test_plan_of_dedupe_has_no_sort(spark, sf_dir):
+    plan = quality.dedupe_reports(read_reports(spark, sf_dir))._jdf.queryExecution().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan

@@ -7,18 +7,19 @@ checkpoint for the second.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from platewatch.operators import crawl
 from platewatch.operators.ingest import ingest_pages
 from platewatch.operators.quality import dedupe_reports
 from platewatch.plans.regions import region_share
+from platewatch.schemas import PLATE_REPORTS
 from platewatch.sources.tables import read_pages, read_reports, read_runs
 from platewatch.streaming import jobs as sj
 from platewatch.streaming.batches import read_batches
@@ -53,6 +54,16 @@ def _two_waves(spark, start_query, table, folder, rest):
     q.awaitTermination()
 
 
+def _report_files(spark, folder, batches):
+    """One file per batch, read in this order."""
+    for i, rows in enumerate(batches):
+        path = os.path.join(folder, f"part-{i}.parquet")
+        os.makedirs(folder, exist_ok=True)
+        table = spark.createDataFrame(rows, PLATE_REPORTS).toArrow()
+        pq.write_table(table, path)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+
+
 @pytest.fixture()
 def landed_reports(sf_dir, tmp_path):
     folder = str(tmp_path / "reports_landing")
@@ -62,8 +73,8 @@ def landed_reports(sf_dir, tmp_path):
 
 def test_dedupe_stream_equals_batch(spark, sf_dir, tmp_path, landed_reports):
     folder, rest = landed_reports
-    out, seen, ck = str(tmp_path / "out"), str(tmp_path / "seen"), str(tmp_path / "ck")
-    _two_waves(spark, lambda s: sj.stream_dedupe_reports(s, out, seen, ck), "plate_reports", folder, rest)
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    _two_waves(spark, lambda s: sj.stream_dedupe_reports(s, out, ck), "plate_reports", folder, rest)
     got = read_batches(spark, out).drop("batch_id").collect()
     expected = dedupe_reports(read_reports(spark, sf_dir)).collect()
     assert canonical(got) == canonical(expected)
@@ -95,14 +106,37 @@ def test_hourly_load_within_allowed_error(spark, sf_dir, tmp_path, landed_report
     folder, rest = landed_reports
     out, ck = str(tmp_path / "hours"), str(tmp_path / "ck")
     _two_waves(spark, lambda s: sj.stream_hourly_load(s, out, ck), "plate_reports", folder, rest)
-    reports = read_reports(spark, sf_dir)
-    got = {r.window_start: r.report_count for r in sj.hourly_load_result(spark, out, reports).collect()}
-    pdf = pd.read_parquet(f"{sf_dir}/plate_reports.parquet")
+    got = {r.window_start: r.report_count for r in sj.hourly_load_result(spark, out, ck).collect()}
+    pdf = pd.read_parquet(f"{sf_dir}/plate_reports.parquet").sort_values("id")
     pdf = pdf[pdf.created_at.notna()]
-    exact = pdf.groupby(pdf.created_at.dt.floor("h")).size()
-    assert set(got) <= set(exact.index.to_pydatetime())
-    for hour, n in got.items():
-        assert 0 < n <= exact[pd.Timestamp(hour)]
+    hour = pdf.created_at.dt.floor("h")
+    in_time = pdf.created_at >= pdf.created_at.cummax() - pd.Timedelta(hours=1)
+    exact, least = hour.value_counts(), hour[in_time].value_counts()
+    assert set(least.index.to_pydatetime()) <= set(got) <= set(exact.index.to_pydatetime())
+    for start, n in got.items():
+        assert least.get(pd.Timestamp(start), 0) <= n <= exact[pd.Timestamp(start)]
+
+
+def test_hours_open_at_the_end_come_from_state(spark, tmp_path):
+    at = dt.datetime(2025, 1, 1, 10)
+    rows = [(1, "WA 1", "WA", at), (2, "WA 2", "WA", at), (3, "KR 1", "KR", at), (4, "KR 2", "KR", at + dt.timedelta(hours=5))]
+    out, ck = str(tmp_path / "hours"), str(tmp_path / "ck")
+    _report_files(spark, str(tmp_path / "in"), [[(*r[:3], at, "x", "a", r[3])] for r in rows])
+    sj.stream_hourly_load(read_stream(spark, str(tmp_path / "in"), "plate_reports", max_files=1), out, ck).awaitTermination()
+    got = {tuple(r) for r in sj.hourly_load_result(spark, out, ck).collect()}
+    assert got == {(at, 3, 2), (at + dt.timedelta(hours=5), 1, 1)}
+
+
+def test_mistyped_year_closes_no_day(spark, tmp_path):
+    day = dt.datetime(2025, 1, 1, 12)
+    loaded = dt.datetime(2025, 1, 20)
+    dates = [day, day.replace(year=2052), day + dt.timedelta(days=1), day + dt.timedelta(days=9)]
+    created = [day, day, loaded, loaded]
+    out, ck = str(tmp_path / "days"), str(tmp_path / "ck")
+    _report_files(spark, str(tmp_path / "in"), [[(i, f"WA {i}", "WA", d, "x", "a", c)] for i, (d, c) in enumerate(zip(dates, created))])
+    sj.stream_daily_reports_event_time(read_stream(spark, str(tmp_path / "in"), "plate_reports", max_files=1), out, ck).awaitTermination()
+    got = {(r.report_day.day, r.report_count, r.misdated_count) for r in read_batches(spark, out).collect()}
+    assert got == {(1, 1, 1), (2, 1, 0)}
 
 
 def test_ingest_stream_equals_batch(spark, sf_dir, tmp_path):
@@ -128,11 +162,3 @@ def test_run_progress_stream_equals_run_summary(spark, sf_dir, tmp_path):
     got = spark.read.parquet(snap).collect()
     expected = crawl.run_summary(runs, read_pages(spark, sf_dir)).collect()
     assert canonical(got) == canonical(expected)
-
-
-def test_kth_rows_matches_sorting(spark):
-    rows = spark.createDataFrame([("a", i, "r", None) for i in [5, 3, 9, 1]] + [("b", 7, "r", None)],
-                                 "license_plate string, id long, region_code string, report_date timestamp_ntz")
-    got = sj.kth_rows(rows, "license_plate", "id", 3).select("license_plate", "id", "_rank").collect()
-    assert sorted(map(tuple, got)) == [("a", 1, 1), ("a", 3, 2), ("a", 5, 3), ("b", 7, 1)]
-    assert rows.where(F.col("id") > 100).count() == 0
