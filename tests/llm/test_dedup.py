@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from platewatch.llm import embedding_dedup, line_dedup, simhash, substring_dedup
-from tests.llm.corpus import documents, random_texts
+from tests.llm.corpus import documents, random_texts, sentence
 
 
 def components(count: int, links: list[tuple[int, int]]) -> list[int]:
@@ -87,6 +87,25 @@ def test_repeated_lines(spark):
     assert line_dedup.drop_repeated_lines(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_changed_words_in_long_lines(spark):
+    rng = random.Random(8)
+    lines = []
+    for words in (6, 9, 14, 20, 30):
+        for base in [sentence(rng, words) for _ in range(3)]:
+            lines.append(base)
+            for _ in range(8):
+                changed = base.split(" ")
+                for _ in range(rng.randint(1, 3)):
+                    at = rng.randrange(len(changed))
+                    changed[at] = rng.choice(["", "kara", changed[at][:-2] + "m", "so" + changed[at]])
+                lines.append(" ".join(changed).strip())
+    rng.shuffle(lines)
+    expected = [any(x == y or edits(x, y) <= min(8, len(x) // 20, len(y) // 20) for y in lines[:i]) for i, x in enumerate(lines)]
+    rows = line_dedup.drop_repeated_lines(documents(spark, lines)).collect()
+    assert [r.n_removed == 1 for r in sorted(rows)] == expected
+    assert 20 < sum(expected) < len(lines) - 20
+
+
 def brute_fingerprint(text: str | None) -> int:
     words = re.findall(r"[^\x20\x09-\x0D]+", "".join(c.lower() if c.isascii() else c for c in text or ""))
     shingles = [" ".join(words[i:i + 3]) for i in range(len(words) - 2)] or ([" ".join(words)] if words else [])
