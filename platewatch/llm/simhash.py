@@ -173,6 +173,18 @@ def simhash_groups(docs: DataFrame, shingle: int = 3, distance: int = 3) -> Data
 
 
 def keep_one_per_group(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
-    """``docs`` without documents that have a near duplicate of smaller ``doc_id`` in their group."""
-    dropped = simhash_groups(docs, shingle, distance).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti")
+    """One row of ``docs`` for each group of near duplicates: that of the smallest ``doc_id``.
+
+    Of several rows with that ``doc_id`` in the group, one with the smallest
+    fingerprint stays, and among those the one whose text sorts first.
+    """
+    own = F.when(F.col("doc_id") == F.col("component_id"), F.col("fingerprint"))
+    judged = materialize(simhash_groups(docs, shingle, distance).groupBy("doc_id")
+                         .agg(F.count("*").alias("n"), F.min(own).alias("kept")).where("n > 1 OR kept IS NULL"))
+    single = docs.join(judged.select("doc_id"), "doc_id", "left_anti")
+    repeated = judged.where("n > 1 AND kept IS NOT NULL").select("doc_id", "kept")
+    if repeated.isEmpty():
+        return single
+    rows = docs.join(repeated, "doc_id").where(simhash(F.col("text"), shingle) == F.col("kept"))
+    chosen = rows.groupBy("doc_id").agg(F.min_by(F.struct(*docs.columns), F.coalesce("text", F.lit(""))).alias("row"))
+    return single.select(*docs.columns).unionByName(chosen.select("row.*"))

@@ -124,6 +124,13 @@ def test_simhash_groups(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(label))
 
 
+def test_one_row_stays_of_a_document_delivered_twice(spark):
+    first, second, third = random_texts(9, 40)[-3:]
+    rows = [(3, first), (3, first), (5, first), (5, second), (5, second), (7, third)]
+    kept = simhash.keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect())) == [(3, first), (5, second), (7, third)]
+
+
 @pytest.mark.parametrize("crowded", [2, 7, 2000])
 def test_close_fingerprints_link_however_crowded_a_key_is(spark, crowded):
     rng = random.Random(6)
