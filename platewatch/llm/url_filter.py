@@ -58,7 +58,7 @@ UNWANTED_RULES = [word_rule(phrase) for phrase in UNWANTED_PHRASES]
 
 def url_host(url: Column) -> Column:
     """Host: after the first ``://`` up to ``/``, ``?``, ``#`` or the end, A-Z lower-cased."""
-    after = F.substring_index(F.regexp_extract(url, r"(?s)^.*?://(.*)$", 1), "\0", 1)
+    after = F.regexp_extract(url, r"(?s)^.*?://(.*)$", 1)
     return F.translate(F.regexp_extract(after, r"^[^/?#]*", 0),
                        "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 

@@ -119,3 +119,11 @@ def test_marginals_match_enumeration():
         total += 2.718281828459045**energy
         weight = [w + on[i] * 2.718281828459045**energy for i, w in enumerate(weight)]
     assert model.marginals(page) == pytest.approx([w / total for w in weight])
+
+
+def test_host_goes_on_after_a_nul_character(spark):
+    # A made-up, damaged address.
+    pages = spark.createDataFrame([(1, "https://Shop\0.Example.org/es/1?q"), (2, "https://\0/x")], "page_id long, url string")
+    rows = {r.page_id: r for r in url_filter.filter_urls(pages, SITE_RULES).collect()}
+    assert (rows[1].host, rows[1].path, rows[1].rule, rows[1].verdict) == ("shop\0.example.org", "/es/1", "example.org/es/", "block")
+    assert rows[2].host == "\0"
