@@ -30,10 +30,12 @@ TRAINING_PAGES = 1_000
 
 # Elements that don't start a block of their own.
 INLINE_TAGS = set("""a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark
-nobr q rp rt ruby s samp small span strike strong sub sup time tt u var wbr""".split())
+nobr q rp rt ruby s samp small span strike strong sub sup time tt u var wbr
+math maction menclose merror mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace
+msqrt mstyle msub msubsup msup mtext munder munderover semantics""".split())
 VOID_TAGS = set("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose inside is never text of the page.
-HIDDEN_TAGS = "script|style|template|noscript|textarea|select|svg|title|iframe|object|canvas|math|button"
+HIDDEN_TAGS = "script|style|template|noscript|textarea|select|svg|title|iframe|canvas|annotation|button"
 # An opening tag closes open elements of these kinds first.
 CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
           "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -48,7 +50,7 @@ promotion related reply replies respond share sharing sidebar signup social spon
 """.split())
 
 TOKENS = re.compile(
-    rf"""<!--.*?(?:-->|\Z)|<({HIDDEN_TAGS})\b[^>]*>.*?(?:</\1\b[^>]*>|\Z)|<[!?][^>]*>"""
+    rf"""<!--.*?(?:-->|\Z)|<svg\b[^>]*/>|<({HIDDEN_TAGS})\b[^>]*>.*?(?:</\1\b[^>]*>|\Z)|<[!?][^>]*>"""
     r"""|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^"'>])*|[^>]*)>""", re.S | re.I)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 SPACE = re.compile(r"\s+")

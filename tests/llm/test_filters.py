@@ -127,3 +127,13 @@ def test_host_goes_on_after_a_nul_character(spark):
     rows = {r.page_id: r for r in url_filter.filter_urls(pages, SITE_RULES).collect()}
     assert (rows[1].host, rows[1].path, rows[1].rule, rows[1].verdict) == ("shop\0.example.org", "/es/1", "example.org/es/", "block")
     assert rows[2].host == "\0"
+
+
+@pytest.mark.parametrize("source, text", [
+    ('<p>One <svg class="i"/> two</p><p>three</p>', ["One two", "three"]),
+    ("<p>One <svg><title>icon</title></svg> two</p>", ["One two"]),
+    ("<p>As <math><mi>a</mi><mo>=</mo><mn>2</mn><annotation>a=2</annotation></math> holds <math/> here</p>", ["As a=2 holds here"]),
+    ("<article><object data='x'><p>In its place</p></object></article>", ["In its place"]),
+])
+def test_text_in_and_after_embedded_elements(source, text):
+    assert [run for _, run in html_extract.read_page(source).runs] == text
