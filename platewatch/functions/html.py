@@ -12,10 +12,11 @@ The rules follow how an HTML parser reads a page and joins its text nodes:
   end, so ``&amp;lt;p&amp;gt;`` gives ``&lt;p&gt;``.
 
 Unclosed tags and ``</p>`` inside a script string never fail a row; an
-unterminated script, style, template or comment runs to the end of the page.
+unterminated tag, script, style, template or comment runs to the end of the page.
 
-Pages that these expressions would misread (preformatted text, references
-outside HTML 4, stray quotes in tags) go to the parser in ``functions.markup``.
+Only pages of plain markup are read this way.  All others (damaged tags,
+preformatted text, references outside HTML 4) go to the reader in
+``functions.markup``, which takes linear time whatever a page holds.
 """
 
 from __future__ import annotations
@@ -48,24 +49,31 @@ _PLAIN_REFERENCE = ("(?:" + "|".join(sorted({*name2codepoint, "apos"})) +
                     "|#0*(?:3[2-9]|[4-9][0-9]|1[01][0-9]|12[0-6]|1[6-9][0-9]|[2-9][0-9]{2}|[1-9][0-9]{3})"
                     "|#[xX]0*(?:[2-6][0-9a-fA-F]|7[0-9a-eA-E]|[a-fA-F][0-9a-fA-F]|[1-9a-fA-F][0-9a-fA-F]{2}"
                     "|[1-9a-cA-C][0-9a-fA-F]{3}));")
-_QUOTED_ATTRIBUTE = "\\s+[^\\s=>\"']+(?:\\s*=\\s*(?:\"[^\"]*\"|'[^']*'))?"
-_NEEDS_PARSER = "|".join([
-    _MARK,
-    "(?i:<(?:pre|textarea)\\b)",
-    f"<[A-Za-z][^\\s>/]*(?:{_QUOTED_ATTRIBUTE})*\\s+[^\\s=>\"']+\\s*=\\s*[^\\s\"'>][^\\s>]*[\"']",
-    f"(?:^|>)[^<>]*&(?!{_PLAIN_REFERENCE})(?:[A-Za-z]|#[0-9xX])",
-])
+_PLAIN_ATTRIBUTE = "\\s++[^\\s\"'<>=/]++(?:=(?:\"[^\"]*+\"|'[^']*+'|[^\\s\"'<>=]++))?+"
+# A whole page that the expressions above read rightly.  Every group is
+# possessive: one pass over the page, without recursion and without going back.
+_PLAIN_PAGE = "\\A(?:" + "|".join([
+    f"[^<&{_MARK}]++",
+    f"&(?:{_PLAIN_REFERENCE}|(?![A-Za-z#]))",
+    "<!--(?:[^-]++|-(?!-))++-->",
+    "<![A-Za-z][^>]*+>",
+    f"<script(?:{_PLAIN_ATTRIBUTE})*+>(?:[^<]++|<(?!/script))*+</script>",
+    f"<style(?:{_PLAIN_ATTRIBUTE})*+>(?:[^<]++|<(?!/style))*+</style>",
+    f"<(?!(?i:pre|textarea|template|script|style)\\b)[A-Za-z][A-Za-z0-9]*+(?:{_PLAIN_ATTRIBUTE})*+\\s*+/?+>",
+    "</[A-Za-z][A-Za-z0-9]*+\\s*+>",
+    "<(?![A-Za-z/!?])",
+]) + ")*+\\z"
 
 
 def html_to_text(html) -> Column:
     """Visible text of an HTML string column; NULL stays NULL."""
     col = F.col(html) if isinstance(html, str) else html
-    parsed = parsed_text(F.when(col.rlike(_NEEDS_PARSER), col))
+    plain = col.rlike(_PLAIN_PAGE)
     s = F.regexp_replace(col, _MARKUP, _MARK)
     s = F.regexp_replace(s, _NODE_WITH_NEWLINE, "\n")
     s = F.regexp_replace(s, _NODE_OF_SPACES, " ")
     s = F.regexp_replace(s, _MARK, "")
-    return F.coalesce(parsed, F.when(col.isNotNull(), decode_entities(s)))
+    return F.coalesce(parsed_text(F.when(~plain, col)), F.when(plain, decode_entities(s)))
 
 
 def decode_entities(text) -> Column:

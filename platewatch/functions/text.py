@@ -14,7 +14,7 @@ def _col(c) -> Column:
 
 def strip_ws(c) -> Column:
     """Remove leading and trailing Unicode whitespace (``str.strip()``)."""
-    return F.regexp_replace(_col(c), f"^{WS_CLASS}+|{WS_CLASS}+\\z", "")
+    return F.regexp_replace(_col(c), f"^{WS_CLASS}++|(?<!{WS_CLASS}){WS_CLASS}++\\z", "")
 
 
 def collapse_ws(c) -> Column:

@@ -1,164 +1,82 @@
 """Element walk for the third extractor: text of single-string div, p and span elements.
 
-This is the one step that needs a real HTML tree, so it runs in Python with
-the standard library's ``html.parser`` inside an Arrow-batched pandas UDF.  It
-only receives pages on which the two regular-expression extractors found
+This is the one step that needs a real HTML tree, so it runs in Python inside an
+Arrow-batched pandas UDF, in linear time whatever a page holds.  It only receives pages on which the two regular-expression extractors found
 nothing; every other page is passed as NULL and costs nothing.
 """
 
 from __future__ import annotations
 
 import re
-from html.parser import HTMLParser
+from collections import Counter
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from platewatch.functions.markup import PREFORMATTED, text_node, tokens
+
 # Elements that never have content, so they are never left open.
 VOID_ELEMENTS = frozenset([
     "area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta",
     "param", "source", "track", "wbr", "basefont", "bgsound", "frame", "keygen",
     "menuitem", "spacer",
 ])
-# Inside these, whitespace-only text is kept as it is.
-PRESERVE_WHITESPACE = frozenset(["pre", "textarea"])
 # Element names the extractor looks at, and the prefix a plate starts with.
 ELEMENT_NAMES = frozenset(["div", "p", "span"])
 PLATE_HINT = re.compile(r"[A-Z]{2,3}\s*[0-9]")
 MAX_ELEMENTS = 50
-_ASCII_SPACE = " \t\n\r\f"
-
-
-class _Text(str):
-    """A text node (``kind`` tells visible text from comments and the like)."""
-
-    kind = "text"
-
-
-class _Other(_Text):
-    kind = "other"
 
 
 class _Element:
-    __slots__ = ("name", "children")
+    """An element with its text nodes (``str``), elements and other nodes (``None``) in order."""
+
+    __slots__ = ("name", "children", "single")
 
     def __init__(self, name: str):
         self.name = name
-        self.children: list = []
-
-    def single_string(self):
-        """The element's one string, reached through a chain of single children."""
-        node = self
-        while True:
-            if len(node.children) != 1:
-                return None
-            child = node.children[0]
-            if isinstance(child, str):
-                return child
-            node = child
-
-    def text(self) -> str:
-        out = []
-        stack = [self]
-        while stack:
-            node = stack.pop()
-            if isinstance(node, str):
-                if node.kind == "text":
-                    out.append(node)
-            else:
-                stack.extend(reversed(node.children))
-        return "".join(out)
-
-
-class _TreeBuilder(HTMLParser):
-    def __init__(self):
-        super().__init__(convert_charrefs=True)
-        self.root = _Element("[document]")
-        self.open = [self.root]
-        self.pending: list[str] = []
-        self.pending_kind = "text"
-
-    def _flush(self):
-        if not self.pending:
-            return
-        data = "".join(self.pending)
-        self.pending = []
-        if self.pending_kind == "text" and data.strip(_ASCII_SPACE) == "" and \
-                not any(e.name in PRESERVE_WHITESPACE for e in self.open):
-            data = "\n" if "\n" in data else " "
-        node = _Text(data) if self.pending_kind == "text" else _Other(data)
-        self.open[-1].children.append(node)
-
-    def handle_starttag(self, tag, attrs):
-        self._flush()
-        el = _Element(tag)
-        self.open[-1].children.append(el)
-        if tag not in VOID_ELEMENTS:
-            self.open.append(el)
-
-    def handle_startendtag(self, tag, attrs):
-        self._flush()
-        self.open[-1].children.append(_Element(tag))
-
-    def handle_endtag(self, tag):
-        self._flush()
-        for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i].name == tag:
-                del self.open[i:]
-                break
-
-    def handle_data(self, data):
-        if self.pending and self.pending_kind != "text":
-            self._flush()
-        self.pending_kind = "text"
-        self.pending.append(data)
-
-    def _other(self, data):
-        self._flush()
-        self.open[-1].children.append(_Other(data))
-
-    def handle_comment(self, data):
-        self._other(data)
-
-    def handle_decl(self, decl):
-        self._other(decl)
-
-    def handle_pi(self, data):
-        self._other(data)
-
-    def unknown_decl(self, data):
-        self._other(data)
-
-    def close(self):
-        super().close()
-        self._flush()
+        self.children: list[str | _Element | None] = []
+        # The element's one string, reached through a chain of single children.
+        self.single: str | None = None
+
+
+def _elements(markup: str) -> list[_Element]:
+    """All elements in page order, each with ``single`` worked out."""
+    root = _Element("")
+    elements, opened, names = [], [root], Counter()
+    for kind, value in tokens(markup):
+        if kind in ("start", "empty"):
+            element = _Element(value)
+            elements.append(element)
+            opened[-1].children.append(element)
+            if kind == "start" and value not in VOID_ELEMENTS:
+                opened.append(element)
+                names[value] += 1
+        elif kind == "end":
+            # A tag that closes nothing is skipped; others close what stands open inside.
+            while names[value]:
+                closed = opened.pop().name
+                names[closed] -= 1
+                if closed == value:
+                    break
+        else:
+            preformatted = any(names[name] for name in PREFORMATTED)
+            opened[-1].children.append(None if kind == "other" else text_node(value, preformatted))
+    # Children come after their parents, so going backwards finds their strings first.
+    for element in reversed(elements):
+        if len(element.children) == 1:
+            child = element.children[0]
+            element.single = child.single if isinstance(child, _Element) else child
+    return elements
 
 
 def element_texts(markup: str | None, limit: int = MAX_ELEMENTS) -> list[str]:
     """Texts of the first ``limit`` div/p/span elements whose single string holds a plate prefix."""
-    if markup is None:
-        return []
-    builder = _TreeBuilder()
-    try:
-        builder.feed(markup)
-        builder.close()
-    except Exception:
-        # Broken markup never fails the page; whatever was parsed is used.
-        builder._flush()
-    found: list[str] = []
-    stack = list(reversed(builder.root.children))
-    while stack and len(found) < limit:
-        node = stack.pop()
-        if isinstance(node, str):
-            continue
-        if node.name in ELEMENT_NAMES:
-            s = node.single_string()
-            if s is not None and PLATE_HINT.search(s):
-                found.append(node.text())
-        stack.extend(reversed(node.children))
-    return found
+    found = (e.single for e in _elements(markup or "")
+             if e.name in ELEMENT_NAMES and e.single is not None and PLATE_HINT.search(e.single))
+    return list(islice(found, limit))
 
 
 @F.pandas_udf(T.ArrayType(T.StringType()))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from platewatch.functions.dates import parse_report_date
 from platewatch.functions.html import html_to_text
 from platewatch.functions.numeric import percent_round, ratio_round
 from platewatch.functions.plates import normalized_plate, region_code
+from platewatch.operators.elements import element_texts
 
 
 def _one_col(spark, values, fn, typ="string"):
@@ -107,3 +109,30 @@ def test_html_to_text_of_unusual_markup(spark):
              "<template><p>no &period;</p></template>&period;": ".",
              "<a href='?a=1&b=2'>q & a</a>": "q & a"}
     assert _one_col(spark, list(pages), html_to_text) == list(pages.values())
+
+
+# Made-up damaged pages of about a megabyte, with the visible text a browser would show.
+DAMAGED = {
+    "tags that never end": ("<p>x</p>" + "<b " * 350_000, "x"),
+    "attributes": ("<p " + " ".join(f'a{i}="1"' for i in range(20_000)) + ">x</p>", "x"),
+    "nested elements": ("<div>" * 100_000 + "x" + "</div>" * 100_000, "x"),
+    "quotes left open": ("x" + "<a b=\"y' " * 100_000, "x"),
+    "end tags that close nothing": ("<div>" * 50_000 + "x" + "</b>" * 200_000, "x"),
+    "comment left open": ("x" + "<!-- " * 200_000, "x"),
+    "scripts left open": ("x" + "<script>" * 100_000, "x"),
+    "white space": ("<p>x" + " " * 1_000_000 + "y</p>", "x" + " " * 1_000_000 + "y"),
+}
+
+
+def test_damaged_pages_take_linear_time(spark):
+    start = time.monotonic()
+    assert _one_col(spark, [page for page, _ in DAMAGED.values()], html_to_text) == [text for _, text in DAMAGED.values()]
+    for page, _ in DAMAGED.values():
+        assert element_texts(page) == []
+    assert time.monotonic() - start < 60
+
+
+def test_elements_of_damaged_markup():
+    assert element_texts("<div><p>WA 123<b></div><span>KR 5") == ["KR 5"]
+    assert element_texts("</p><div><div>WA 123</b></div></div>") == ["WA 123"] * 2
+    assert element_texts("<div>" * 60_000 + "WA 123") == ["WA 123"] * 50
