@@ -1,23 +1,22 @@
-"""Line deduplication: drop lines that repeat an earlier line up to a few edits.
-
-Exact copies meet by the hash of the line.  Other lines may differ by a number
-of edits (a changed, added or missing character) that grows with their length,
-so that a changed word in a long line is still a repeat.
-
-A line is cut into one part more than edits are allowed.  Some part then stands
-unchanged in the other line with no more edits before it than parts, and no more
-after it than parts follow, so it is hardly shifted from the nearer end of the
-line.  From each part a short piece is picked by its content, and a line emits
-the pieces picked at every possible shift.  Lines of similar length that share a
-piece are compared, and only those within the allowed edits count.
+"""Line deduplication: drop lines that repeat an earlier line up to one changed, added or missing unit.
+
+The units of a line are its words, or its characters if it has only a few
+words.  Exact copies meet by the hash of the line.  Lines one unit apart share a
+deletion variant: the line with one unit left out.  Lines emit their variants as
+hashed keys, equal variants are joined, the earliest line under a key is the one
+the others repeat, and the edit distance of each such pair is verified.
+
+Two lines one unit apart also begin or end with the same units, half of the
+shorter line or more.  Only lines that share such a half are read again, and they
+leave out units of the other half only.
 """
 
 from __future__ import annotations
 
-from bisect import bisect
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -27,137 +26,66 @@ from platewatch.llm.tables import slices
 from platewatch.plans.skew import join_per_key
 from platewatch.session import materialize
 
-# One edit is allowed per so many characters; shorter lines must be equal,
-# because one edit turns many of them into other words.
+# Lines of fewer words are compared by characters; the shortest must be equal,
+# because one character turns many of them into other words.
+LEAST_WORDS = 10
 LEAST_CHARS = 20
-# Edits allowed in long lines: about one changed word.
-MOST_EDITS = 8
-
-# Characters that decide which piece of a part is picked, and least length of a piece.
-ANCHOR = 6
-PIECE = 10
-# Runs of lines under one key from this size on are compared through sketches first.
-CROWDED = 16
-SKETCH_BITS = 512
-# Keys are short, as equal keys only lead to a comparison; a key and a length fill a long.
-KEY_BYTES = 5
-LENGTHS = 1 << 24
-
-
-def allowed_edits(length: int, most: int = MOST_EDITS) -> int:
-    """Edits up to which a line repeats another; ``length`` is that of the shorter one."""
-    return min(most, length // LEAST_CHARS)
-
-
-def length_classes() -> list[int]:
-    """Least lengths of classes; lines of one class are cut at the same places."""
-    edges = [LEAST_CHARS]
-    while edges[-1] < 1 << 31:
-        edges.append(max(edges[-1] + LEAST_CHARS, edges[-1] * 5 // 4 if edges[-1] >= 8 * LEAST_CHARS else 0))
-    return edges
-
-
-CLASSES = length_classes()
-
-
-def anchor_ranks(text: str) -> np.ndarray:
-    """A pseudo-random number for every place of ``text``, made from the characters that follow."""
-    codes = np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.uint64)
-    ranks = np.zeros(max(0, len(codes) - ANCHOR + 1), np.uint64)
-    for i in range(ANCHOR):
-        ranks = ranks * np.uint64(0x9E3779B97F4A7C15) + codes[i:i + len(ranks)]
-    ranks ^= ranks >> np.uint64(29)
-    return ranks * np.uint64(0xBF58476D1CE4E5B9)
-
-
-def lowest(ranks: np.ndarray, low: int, high: int, width: int) -> list[int]:
-    """Places in [low, high) that are the lowest of some ``width`` neighbouring ones."""
-    found, open_ = [], [(low, high)]
-    while open_:
-        low, high = open_.pop()
-        if high - low >= width:
-            at = low + int(ranks[low:high].argmin())
-            found.append(at)
-            open_ += [(low, at), (at + 1, high)]
-    return found
-
-
-def piece_keys(line: str, ranks: np.ndarray, most: int = MOST_EDITS) -> set[bytes]:
-    """Keys of a line; two lines within the allowed edits share at least one."""
-    keys, length = set(), len(line)
-    for kind in {bisect(CLASSES, length), bisect(CLASSES, length + allowed_edits(length, most))}:
-        # The shorter line of a pair may lie just below the class of the longer one.
-        least = CLASSES[kind - 1]
-        least = max(LEAST_CHARS, least - allowed_edits(least - 1, most))
-        edits = allowed_edits(CLASSES[kind] - 1, most)
-        part = least // (edits + 1)
-        pieces = [f"{kind}:0:{line[:part]}", f"{kind}:{edits}:{line[length - part:]}"] if edits else []
-        size = max(PIECE, part // 2)
-        for i in range(1, edits):
-            shift = min(i, edits - i)
-            start = i * part if i <= edits - i else length - (edits + 1 - i) * part
-            pieces += [f"{kind}:{i}:{line[at:at + size]}" for at in lowest(
-                ranks, max(0, start - shift), min(start + part + shift, length) - size + 1, part - size + 1)]
-        keys.update(xxhash.xxh64_digest(x)[:KEY_BYTES] for x in pieces)
+# Multipliers that spread the hashes of units over their places in a line.
+SPREAD = np.uint64(0x9E3779B97F4A7C15)
+MIX = np.uint64(0xBF58476D1CE4E5B9)
+
+
+def units(line: str) -> list[str] | str | None:
+    """Words or characters of a line; None if only an equal line repeats it."""
+    words = line.split()
+    if len(words) >= LEAST_WORDS:
+        return words
+    return line if len(line) >= LEAST_CHARS else None
+
+
+def half_keys(line: str) -> list[int]:
+    """Keys of the first and last half of a line, as it meets lines of its length and its neighbours."""
+    parts, keys = units(line), []
+    if parts is None:
+        return keys
+    gap = "" if parts is line else " "
+    for half in {len(parts) // 2, (len(parts) - 1) // 2}:
+        keys += [xxhash.xxh64_intdigest(f"{half}{side}{gap}{gap.join(text)}") - (1 << 63)
+                 for side, text in (("<", parts[:half]), (">", parts[-half:]))]
     return keys
 
 
-def common_run(a: str, i: int, b: str, j: int) -> int:
-    """Number of equal characters from ``a[i]`` and ``b[j]`` on."""
-    start, step, growing = i, 8, True
-    while step:
-        piece = a[i:i + step]
-        if len(piece) == step and piece == b[j:j + step]:
-            i, j = i + step, j + step
-        else:
-            growing = False
-        step = step * 2 if growing else step // 2
-    return i - start
+def placed(hashes: np.ndarray, first: int) -> np.ndarray:
+    """Hashes of units that stand at the places from ``first`` on."""
+    mixed = (hashes ^ (np.arange(first, first + len(hashes)).astype(np.uint64) * SPREAD)) * MIX
+    return (mixed ^ mixed >> np.uint64(31)) * SPREAD
+
 
+def deletion_variants(line: str) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of a line without each of its units, and last that of the whole line; and the place of each unit.
 
-def within_edits(a: str, b: str, edits: int) -> bool:
-    """Whether the edit distance is at most ``edits``: furthest places reached on each diagonal, edit by edit."""
-    goal = len(b) - len(a)
-    if abs(goal) > edits:
+    A key is the sum over the units that are left, each hashed with its place, so
+    that all variants of a line take linear time.
+    """
+    parts = units(line)
+    if parts is line:
+        hashes = np.frombuffer(line.encode("utf-32-le"), np.uint32).astype(np.uint64) + np.uint64(1 << 40)
+    else:
+        hashes = np.array([xxhash.xxh64_intdigest(x) for x in parts], np.uint64)
+    here, earlier = placed(hashes, 0), placed(hashes, -1)
+    before = np.concatenate([[np.uint64(0)], np.cumsum(here)])
+    after = np.concatenate([np.cumsum(earlier[::-1])[::-1], [np.uint64(0)]])
+    return np.append(before[:-1] + after[1:], before[-1]), np.arange(len(hashes) + 1)
+
+
+def one_unit_apart(a: str, b: str) -> bool:
+    """Whether two lines are of one kind and one changed, added or missing unit turns one into the other."""
+    x, y = units(a), units(b)
+    if x is None or y is None or isinstance(x, str) != isinstance(y, str) or abs(len(x) - len(y)) > 1:
         return False
-    reached = {0: common_run(a, 0, b, 0)}
-    for used in range(1, edits + 2):
-        if reached.get(goal, -1) >= len(a):
-            return True
-        if used > edits:
-            return False
-        further = {}
-        for shift in range(-used, used + 1):
-            at = max(reached.get(shift, -2) + 1, reached.get(shift - 1, -2), reached.get(shift + 1, -2) + 1)
-            at = min(at, len(a), len(b) - shift)
-            if at >= 0 and at + shift >= 0:
-                further[shift] = at + common_run(a, at, b, at + shift)
-        reached = further
-    return False
-
-
-def sketch(line: str) -> np.ndarray:
-    """Bits set by pairs of neighbouring characters; one edit changes four of them at most."""
-    codes = np.frombuffer(line.encode("utf-32-le"), np.uint32)
-    bits = np.zeros(SKETCH_BITS, bool)
-    bits[(codes[:-1] * np.uint32(0x9E3779B1) ^ codes[1:] * np.uint32(0x85EBCA77)) % np.uint32(SKETCH_BITS - 3)] = True
-    return np.packbits(bits).view(np.uint64)
-
-
-def repeats(lines: list[str], most: int = MOST_EDITS) -> list[int]:
-    """Places of lines that are within the allowed edits of an earlier one."""
-    found, crowded = [], len(lines) >= CROWDED
-    if crowded:
-        sketches, lengths = np.array([sketch(x) for x in lines]), np.array([len(x) for x in lines])
-    for i in range(1, len(lines)):
-        earlier = range(i)
-        if crowded:
-            edits = allowed_edits(len(lines[i]), most)
-            earlier = np.flatnonzero(np.abs(lengths[:i] - lengths[i]) <= edits)
-            earlier = earlier[np.bitwise_count(sketches[earlier] ^ sketches[i]).sum(axis=1) <= 4 * edits]
-        if any(within_edits(lines[j], lines[i], allowed_edits(min(len(lines[i]), len(lines[j])), most)) for j in earlier):
-            found.append(i)
-    return found
+    shorter, longer = sorted((x, y), key=len)
+    same = next((i for i, (u, v) in enumerate(zip(shorter, longer)) if u != v), len(shorter))
+    return shorter[same + (len(x) == len(y)):] == longer[same + 1:]
 
 
 def place(doc_id: Column, line: Column) -> Column:
@@ -165,147 +93,115 @@ def place(doc_id: Column, line: Column) -> Column:
     return doc_id.cast("decimal(20,0)") * F.lit(1 << 31).cast("decimal(10,0)") + line
 
 
-def read_lines(docs: DataFrame, most: int = MOST_EDITS) -> DataFrame:
-    """``doc_id, line, hash, length, keys`` for every line that isn't blank; outer white space is ignored.
-
-    ``keys`` are NULL for lines that only equal lines repeat.
-    """
+def read_lines(docs: DataFrame) -> DataFrame:
+    """``doc_id, line, hash, halves`` for every line that isn't blank; outer white space is ignored."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            rows = []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                ranks, start = anchor_ranks(text or "") if most else np.array([]), 0
-                for number, whole in enumerate((text or "").split("\n")):
-                    line = whole.strip()
-                    if line:
-                        first = start + len(whole) - len(whole.lstrip())
-                        rows.append((doc_id, number, xxhash.xxh128_digest(line), len(line), b"".join(piece_keys(line, ranks[first:], most))
-                                     if allowed_edits(len(line), most) else None))
-                    start += len(whole) + 1
-            ids, numbers, hashes, lengths, keys = zip(*rows) if rows else ((), (), (), (), ())
+            rows = [(doc_id, number, xxhash.xxh128_digest(line), half_keys(line))
+                    for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist())
+                    for number, line in enumerate(map(str.strip, (text or "").split("\n"))) if line]
+            ids, numbers, hashes, halves = zip(*rows) if rows else ((), (), (), ())
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids, pa.int64()), pa.array(numbers, pa.int32()), pa.array(hashes, pa.binary()),
-                 pa.array(lengths, pa.int32()), pa.array(keys, pa.binary())], ["doc_id", "line", "hash", "length", "keys"])
+                 pa.array(halves, pa.list_(pa.int64()))], ["doc_id", "line", "hash", "halves"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        split, "doc_id long, line int, hash binary, length int, keys binary")
-
+        split, "doc_id long, line int, hash binary, halves array<long>")
 
-def matching(lines: DataFrame, most: int = MOST_EDITS) -> DataFrame:
-    """``doc_id, line, shared``: lines that share ``keys`` with a line of similar length, and those keys."""
 
-    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = batch.column("keys").to_pylist()
-            counts = np.array([len(x or b"") // KEY_BYTES for x in keys], np.int64)
-            codes = np.zeros((counts.sum(), 8), np.uint8)
-            codes[:, :KEY_BYTES] = np.frombuffer(b"".join(x or b"" for x in keys), np.uint8).reshape(-1, KEY_BYTES)
-            lengths = np.minimum(batch.column("length").to_numpy(), LENGTHS - 1).repeat(counts)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(batch.column("doc_id").to_numpy().repeat(counts)), pa.array(batch.column("line").to_numpy().repeat(counts)),
-                 pa.array(codes.view(">i8").ravel().astype(np.int64) + lengths)], ["doc_id", "line", "code"])
-
-    def sieve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Rows come sorted by key and length, so the most similar length stands next to a row.
-        # The last row of a batch waits for the next batch.
-        waiting, met = None, False
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            rows = pa.Table.from_batches([waiting, batch] if waiting else [batch]).combine_chunks()
-            key, length = np.divmod(rows["code"].to_numpy(), LENGTHS)
-            near = (key[1:] == key[:-1]) & (np.diff(length) <= np.minimum(most, length[:-1] // LEAST_CHARS))
-            kept = np.append(near, False)
-            kept[1:] |= near
-            kept[0] |= met
-            waiting, met = rows.slice(len(rows) - 1).to_batches()[0], bool(kept[-1])
-            yield from rows.slice(0, len(rows) - 1).filter(pa.array(kept[:-1])).to_batches()
-        if met:
-            yield waiting
-
-    schema, key = "doc_id long, line int, code long", F.shiftright("code", LENGTHS.bit_length() - 1)
-    return (lines.select("doc_id", "line", "length", "keys").mapInArrow(spread, schema)
-            .repartition(key).sortWithinPartitions("code").mapInArrow(sieve, schema)
-            .groupBy("doc_id", "line").agg(F.collect_list(key).alias("shared")))
+def sharing_a_half(lines: DataFrame) -> DataFrame:
+    """``doc_id, line`` of the lines that share one of their halves with another line."""
+    keyed = lines.select("doc_id", "line", F.explode(F.array_distinct("halves")).alias("key"))
+    shared = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    return join_per_key(keyed, shared, ["key"], "n").select("doc_id", "line").distinct()
 
 
 def read_texts(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """``key, doc_id, line, text``: the given lines under each of their shared keys."""
+    """``place, text`` of the given lines."""
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            batch = batch.filter(batch.column("lines").is_valid())
-            for doc_id, text, lines in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "lines"))):
-                split = text.split("\n")
-                rows = [(key, doc_id, x["line"], split[x["line"]].strip()) for x in lines for key in x["shared"]]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
-                    zip(*rows), (pa.int64(), pa.int64(), pa.int32(), pa.string()))], ["key", "doc_id", "line", "text"])
+            rows = [(doc_id, line, split[line].strip())
+                    for doc_id, text, lines in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "lines")))
+                    for split in [(text or "").split("\n")] for line in lines if line < len(split)]
+            ids, numbers, texts = zip(*rows) if rows else ((), (), ())
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(numbers, pa.int32()), pa.array(texts, pa.string())],
+                                             ["doc_id", "line", "text"])
 
-    wanted = lines.groupBy("doc_id").agg(F.collect_list(F.struct("line", "shared")).alias("lines"))
-    # A left join, like the one that removes the lines, so that Spark can shuffle the documents once for both.
-    return (docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id", "left")
-            .mapInArrow(pick, "key long, doc_id long, line int, text string"))
+    wanted = lines.groupBy("doc_id").agg(F.collect_list("line").alias("lines"))
+    return (docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id")
+            .mapInArrow(pick, "doc_id long, line int, text string")
+            .select(place(F.col("doc_id"), F.col("line")).alias("place"), "text"))
 
 
-def near_lines(docs: DataFrame, firsts: DataFrame, most: int = MOST_EDITS) -> DataFrame:
-    """``doc_id, line`` of distinct lines within the allowed edits of a line that stands earlier.
+def near_lines(docs: DataFrame, firsts: DataFrame) -> DataFrame:
+    """``place`` of distinct lines one unit from a line that stands earlier.
 
-    ``firsts`` has the first place (``doc_id, line``), length and keys of every distinct line.
+    ``firsts`` has the first place (``doc_id, line``) and the halves of every distinct line.
     """
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, places, texts = None, [], []
-
-        def pack(rows: list[tuple[int, int]]) -> pa.RecordBatch:
-            ids, numbers = zip(*rows) if rows else ((), ())
-            return pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(numbers, pa.int32())], ["doc_id", "line"])
-
-        for batch in batches:
-            found = []
-            for next_key, doc_id, line, text in zip(*(batch.column(c).to_pylist() for c in ("key", "doc_id", "line", "text"))):
-                if next_key != key:
-                    found += [places[i] for i in repeats(texts, most)]
-                    key, places, texts = next_key, [], []
-                places.append((doc_id, line))
-                texts.append(text)
-            yield pack(found)
-        yield pack([places[i] for i in repeats(texts, most)])
-
-    return (read_texts(docs, matching(firsts, most)).repartition("key").sortWithinPartitions("key", "doc_id", "line")
-            .mapInArrow(compare, "doc_id long, line int").distinct())
-
-
-def repeated_lines(docs: DataFrame, most: int = MOST_EDITS) -> DataFrame:
+    def vary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            for at, text in zip(batch.column("place"), batch.column("text").to_pylist()):
+                keys, places = deletion_variants(text)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([at.as_py()] * len(keys), batch.schema.field("place").type), pa.array(keys.view(np.int64)),
+                     pa.array(places, pa.int32()), pa.array(places == len(keys) - 1)], ["place", "key", "unit", "whole"])
+
+    @F.pandas_udf("boolean")
+    def verified(texts: pd.Series, others: pd.Series) -> pd.Series:
+        return pd.Series([one_unit_apart(a, b) for a, b in zip(texts, others)], dtype=bool)
+
+    texts = materialize(read_texts(docs, sharing_a_half(firsts)))
+    variants = texts.mapInArrow(vary, f"place {texts.schema['place'].dataType.simpleString()}, key long, unit int, whole boolean")
+    # A changed unit stands at the same place in both lines; an added one is left out of one line only.
+    changed = variants.where("NOT whole").select("place", F.xxhash64("key", "unit").alias("key"), F.lit(0).alias("role"))
+    added = variants.select("place", "key", F.when(F.col("whole"), 1).otherwise(2).alias("role"))
+    keyed = changed.unionByName(added)
+    first = [F.min(F.when(F.col("role") == role, F.col("place"))).alias(f"first_{role}") for role in range(3)]
+    groups = keyed.groupBy("key").agg(F.count("*").alias("n"), *first).where("n > 1")
+    earlier = (F.when(F.col("role") == 0, F.col("first_0")).when(F.col("role") == 1, F.col("first_2"))
+               .otherwise(F.col("first_1")))
+    pairs = materialize(join_per_key(keyed, groups, ["key"], "n").select("place", earlier.alias("earlier"))
+                        .where("earlier < place").groupBy("place").agg(F.min("earlier").alias("earlier")))
+    repeated = (pairs.groupBy("earlier").agg(F.count("*").alias("n"))
+                .join(texts.select(F.col("place").alias("earlier"), F.col("text").alias("other")), "earlier"))
+    return join_per_key(pairs.join(texts, "place"), repeated, ["earlier"], "n").where(verified("text", "other")).select("place")
+
+
+def repeated_lines(docs: DataFrame) -> DataFrame:
     """``doc_id, lines``: numbers (from 0) of each document's lines that repeat an earlier line of the corpus.
 
     Earlier means a smaller ``doc_id``, or the same document and a smaller
     line number.  Lines are judged on the input, not on what is left.
     """
-    lines = read_lines(docs, most).withColumn("place", place(F.col("doc_id"), F.col("line")))
-    distinct = materialize(lines.groupBy("hash").agg(
-        F.min("place").alias("first"), F.count("*").alias("copies"), F.first("length").alias("length"),
-        F.first("keys").alias("keys")))
-    hashes = materialize(read_lines(docs, 0).select("doc_id", "line", "hash"))
-    copies = (join_per_key(hashes, distinct.where("copies > 1").select("hash", "first", "copies"), ["hash"], "copies")
-              .where(place(F.col("doc_id"), F.col("line")) > F.col("first")).select("doc_id", "line"))
     unit = F.lit(1 << 31).cast("decimal(10,0)")
-    firsts = distinct.select(F.floor(F.col("first") / unit).cast("long").alias("doc_id"),
-                             F.pmod("first", unit).cast("int").alias("line"), "length", "keys")
-    return (copies.unionByName(near_lines(docs, firsts, most)).distinct()
+
+    def split_place(at: str) -> list[Column]:
+        return [F.floor(F.col(at) / unit).cast("long").alias("doc_id"), F.pmod(at, unit).cast("int").alias("line")]
+
+    lines = materialize(read_lines(docs).withColumn("place", place(F.col("doc_id"), F.col("line"))).drop("doc_id", "line"))
+    distinct = materialize(lines.groupBy("hash").agg(
+        F.min("place").alias("first"), F.count("*").alias("copies"), F.first("halves").alias("halves")))
+    copies = (join_per_key(lines.select("hash", "place"), distinct.where("copies > 1").select("hash", "first", "copies"),
+                           ["hash"], "copies").where("place > first").select("place"))
+    near = near_lines(docs, distinct.select(*split_place("first"), "halves"))
+    return (copies.unionByName(near).distinct().select(*split_place("place"))
             .groupBy("doc_id").agg(F.collect_list("line").alias("lines")))
 
 
-def drop_repeated_lines(docs: DataFrame, most_edits: int = MOST_EDITS) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated lines taken out of ``text``, and ``n_lines`` and ``n_removed``.
 
-    A line repeats an earlier one if it can be had from it by one edit per 20
-    characters, and no more than ``most_edits``.
+    A line of at least ``LEAST_WORDS`` words repeats an earlier one that differs in
+    one word, a shorter one of at least ``LEAST_CHARS`` characters one that differs
+    in one character; all others must be equal.
     Blank lines stay and count as lines; NULL texts stay NULL with no lines.
     Every document stays, with an empty text if all its lines were repeats.
     Rows that share a ``doc_id`` get the same line numbers removed.  Existing
     columns named ``n_lines`` or ``n_removed`` are replaced.
     """
-    removed = repeated_lines(docs, most_edits).select(F.col("doc_id").alias("_id"), F.array_sort("lines").alias("_lines"))
+    removed = repeated_lines(docs).select(F.col("doc_id").alias("_id"), F.array_sort("lines").alias("_lines"))
 
     def keep(texts: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for text, lines in texts:

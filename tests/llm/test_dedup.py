@@ -25,7 +25,7 @@ def components(count: int, links: list[tuple[int, int]]) -> list[int]:
     return label
 
 
-def edits(a: str, b: str) -> int:
+def edits(a: str | list[str], b: str | list[str]) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
         diagonal, row[0] = row[0], i
@@ -100,7 +100,16 @@ def test_changed_words_in_long_lines(spark):
                     changed[at] = rng.choice(["", "kara", changed[at][:-2] + "m", "so" + changed[at]])
                 lines.append(" ".join(changed).strip())
     rng.shuffle(lines)
-    expected = [any(x == y or edits(x, y) <= min(8, len(x) // 20, len(y) // 20) for y in lines[:i]) for i, x in enumerate(lines)]
+    lines += [f"{'the same words stand in this long line but for ' * 2}number {i}" for i in range(60)]
+    lines += ["", "one " * 50_000 + "end", "one " * 49_999 + "two end"]
+
+    def near(x: str, y: str) -> bool:
+        a, b = x.split(), y.split()
+        if len(a) >= 10 and len(b) >= 10:
+            return abs(len(a) - len(b)) <= 1 and (a[1:] == b[1:] or len(a) < 1000 and edits(a, b) <= 1 or a[:-2] == b[:-2])
+        return max(len(a), len(b)) < 10 and min(len(x), len(y)) >= 20 and edits(x, y) <= 1
+
+    expected = [bool(x) and any(x == y or near(x, y) for y in lines[:i]) for i, x in enumerate(lines)]
     rows = line_dedup.drop_repeated_lines(documents(spark, lines)).collect()
     assert [r.n_removed == 1 for r in sorted(rows)] == expected
     assert 20 < sum(expected) < len(lines) - 20
