@@ -74,9 +74,9 @@ def score_toxicity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def find_contamination_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words of every document that stand in a benchmark text, and which texts those are."""
     found = decontaminate.contamination(*(read_corpus_table(spark, tables_dir, name) for name in ("documents", "benchmark")))
-    items = F.array_join(F.array_sort(F.transform("items", lambda i: i.cast("string"))), ",")
-    return found.select("doc_id", "n_words", "n_hit", F.array_size("items").cast("long").alias("n_items"),
-                        sha256_hex(items).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+    items = F.array_sort(F.array_distinct(F.transform("matches", lambda m: m["item_id"].cast("string"))))
+    return found.select("doc_id", "n_words", "n_hit", F.array_size(items).cast("long").alias("n_items"),
+                        sha256_hex(F.array_join(items, ",")).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
 
 
 def group_embeddings_job(spark: SparkSession, tables_dir: str) -> DataFrame:

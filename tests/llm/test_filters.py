@@ -21,14 +21,14 @@ def words_of(text: str | None) -> list[str]:
 @pytest.mark.parametrize("block_words, shard_words", [(10**6, 10**6), (30, 50)])
 def test_contamination(spark, block_words, shard_words, monkeypatch):
     monkeypatch.setattr(decontaminate, "SHARD_WORDS", shard_words)
-    monkeypatch.setattr(decontaminate.benchmark_blocks, "__defaults__", (block_words,))
     rng = random.Random(8)
     items = [sentence(rng, n) for n in (40, 25, 10, 9, 4)] + [None, "", "?!"]
     texts = random_texts(9, 60) + [sentence(rng, 5) + " " + i[:150].replace("k", "K") + "-" + sentence(rng, 5) for i in items if i]
-    texts += [items[3] + items[3], items[4]]
+    texts += [items[3] + items[3], items[4], "kara " * 300, None]
+    items.append("kara " * 40)
     expected = {}
     for doc_id, text in enumerate(texts):
-        words, hit, found = words_of(text), set(), set()
+        words, hit, found = words_of(text), set(), {}
         for item, item_text in enumerate(items):
             known = words_of(item_text)
             size = min(10, len(known))
@@ -36,11 +36,23 @@ def test_contamination(spark, block_words, shard_words, monkeypatch):
             for start in range(len(words) - size + 1):
                 if tuple(words[start:start + size]) in windows:
                     hit.update(range(start, start + size))
-                    found.add(item)
-        expected[doc_id] = (len(words), len(hit), sorted(found))
+                    for place in range(len(known) - size + 1):
+                        same = 0
+                        while known[place + same:place + same + 1] == words[start + same:start + same + 1] != []:
+                            same += 1
+                        found[item] = max(found.get(item, 0), same)
+        expected[doc_id] = (len(words), len(hit), found)
     benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
-    rows = decontaminate.contamination(documents(spark, texts), benchmark).collect()
-    assert {r.doc_id: (r.n_words, r.n_hit, sorted(r["items"])) for r in rows} == expected
+    # A document delivered twice stays two rows, however many blocks there are.
+    docs = documents(spark, texts)
+    rows = decontaminate.contamination(docs.union(docs.where("doc_id % 2 = 0")), benchmark, block_words=block_words).collect()
+    assert len(rows) == len(texts) + (len(texts) + 1) // 2
+    assert {r.doc_id: (r.n_words, r.n_hit, {m.item_id: m.words for m in r.matches}) for r in rows} == expected
+    for row in rows:
+        for match in row.matches:
+            known, words = words_of(items[match.item_id]), words_of(texts[row.doc_id])
+            assert (known[match.item_place:match.item_place + match.words]
+                    == words[match.doc_place:match.doc_place + match.words])
     assert sum(bool(e[1]) for e in expected.values()) >= 5
     kept = decontaminate.remove_contaminated(documents(spark, texts), benchmark)
     assert sorted(r.doc_id for r in kept.collect()) == [d for d, e in expected.items() if not e[1]]
