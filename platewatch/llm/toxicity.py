@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from platewatch.llm.tables import slices, utf8
 
-NGRAM = 4
-HASH_BITS = 18
+# Characters of an n-gram: long enough to tell a word from others with its stem.
+NGRAM = 6
+HASH_BITS = 20
 # Labelled texts used for fitting; more are sampled evenly by a hash of their text.
 TRAINING_ROWS = 10_000
 # Log-count ratios under this many standard errors are taken as chance.
@@ -39,49 +40,56 @@ class ToxicityModel:
 
 
 def ngram_ids(text: bytes, scratch: np.ndarray) -> np.ndarray:
-    """Hashed ids of the distinct character n-grams of a lower-cased, space-padded UTF-8 text.
+    """Hashed ids of the distinct n-grams of characters of a lower-cased, space-padded UTF-8 text.
 
     ``scratch`` is an int32 array with one entry per possible id.
     """
-    letters = np.frombuffer(b" " + b" ".join(text.lower().split()) + b" ", np.uint8).astype(np.uint32)
+    padded = f" {' '.join(text.decode(errors='replace').lower().split())} "
+    letters = np.frombuffer(padded.encode("utf-32-le"), np.uint32).astype(np.uint64)
     if len(letters) < NGRAM:
         return np.empty(0, np.int32)
-    grams = np.zeros(len(letters) - NGRAM + 1, np.uint32)
+    grams = np.zeros(len(letters) - NGRAM + 1, np.uint64)
     for i in range(NGRAM):
-        grams = (grams << np.uint32(8)) | letters[i:len(letters) - NGRAM + 1 + i]
-    grams *= np.uint32(0x9E3779B1)
-    grams ^= grams >> np.uint32(15)
-    grams *= np.uint32(0x85EBCA6B)
-    ids = (grams >> np.uint32(32 - HASH_BITS)).astype(np.int32)
+        grams = (grams ^ letters[i:len(letters) - NGRAM + 1 + i]) * np.uint64(0x9E3779B97F4A7C15)
+        grams ^= grams >> np.uint64(29)
+    ids = (grams >> np.uint64(64 - HASH_BITS)).astype(np.int32)
     at = np.arange(len(ids), dtype=np.int32)
     scratch[ids] = at
     return ids[scratch[ids] == at]
 
 
-def fit(features: list[np.ndarray], toxic: np.ndarray, steps: int = 150, rate: float = 0.03,
-        penalty: float = 1e-5) -> ToxicityModel:
-    """Log-count ratios, then logistic regression on them by gradient steps with Adam."""
+def log_count_ratios(features: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
+    """Per n-gram id, the log of how much more often toxic texts hold it than others; zero where chance may explain it."""
     size = 1 << HASH_BITS
-    if not features or toxic.min() == toxic.max():
-        rate_of_toxic = np.clip(toxic.mean() if len(toxic) else 0.0, 1e-3, 1 - 1e-3)
-        return ToxicityModel(np.zeros(size), float(np.log(rate_of_toxic / (1 - rate_of_toxic))))
     ids, rows = np.concatenate(features), np.repeat(np.arange(len(features)), [len(f) for f in features])
     held = 1 + np.bincount(ids[toxic[rows] == 1], minlength=size)
     others = 1 + np.bincount(ids[toxic[rows] == 0], minlength=size)
     ratio = np.log(held / (toxic.sum() + 2)) - np.log(others / ((1 - toxic).sum() + 2))
     ratio[np.abs(ratio) < LEAST_ERRORS * np.sqrt(1 / held + 1 / others)] = 0
+    return ratio
+
 
-    telling = ratio[ids] != 0
-    ids, rows = ids[telling], rows[telling]
-    values = ratio[ids]
-    theta, first, second = np.zeros(size + 1), np.zeros(size + 1), np.zeros(size + 1)
+def fit(features: list[np.ndarray], toxic: np.ndarray, steps: int = 150, rate: float = 0.03,
+        penalty: float = 1e-5) -> ToxicityModel:
+    """Log-count ratios, then logistic regression on them by gradient steps with Adam."""
+    if not features or toxic.min() == toxic.max():
+        rate_of_toxic = np.clip(toxic.mean() if len(toxic) else 0.0, 1e-3, 1 - 1e-3)
+        return ToxicityModel(np.zeros(1 << HASH_BITS), float(np.log(rate_of_toxic / (1 - rate_of_toxic))))
+    ratio = log_count_ratios(features, toxic)
+    telling = np.flatnonzero(ratio)
+    kept = [f[ratio[f] != 0] for f in features]
+    ids = np.searchsorted(telling, np.concatenate(kept))
+    rows, values = np.repeat(np.arange(len(kept)), [len(f) for f in kept]), ratio[telling][ids]
+    theta, first, second = (np.zeros(len(telling) + 1) for _ in range(3))
     for step in range(1, steps + 1):
         margin = np.bincount(rows, values * theta[ids], minlength=len(features)) + theta[-1]
         error = (1 / (1 + np.exp(-np.clip(margin, -500, 500))) - toxic) / len(toxic)
-        slope = np.append(np.bincount(ids, error[rows] * values, minlength=size) + penalty * theta[:-1], error.sum())
+        slope = np.append(np.bincount(ids, error[rows] * values, minlength=len(telling)) + penalty * theta[:-1], error.sum())
         first, second = 0.9 * first + 0.1 * slope, 0.99 * second + 0.01 * slope**2
         theta -= rate * first / (1 - 0.9**step) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
-    return ToxicityModel(theta[:-1] * ratio, float(theta[-1]))
+    weights = np.zeros(1 << HASH_BITS)
+    weights[telling] = theta[:-1] * ratio[telling]
+    return ToxicityModel(weights, float(theta[-1]))
 
 
 def train(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS) -> ToxicityModel:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -79,6 +80,22 @@ def test_toxicity_on_held_out_texts(spark):
     assert [r.predicted for r in nothing] == [0]
 
 
+def test_log_count_ratios_equal_plain_counts():
+    rng = random.Random(12)
+    toxic = np.array([i % 4 == 0 for i in range(400)], float)
+    # Words of four letters between spaces are one n-gram each; "żółć" stands for an insult.
+    texts = [" ".join(rng.choices(["kara", "lovi", "żółć", "mira"], [5, 3, 0.2 + 2 * t, 0.1], k=4)) for t in toxic]
+    scratch = np.zeros(1 << toxicity.HASH_BITS, np.int32)
+    ratios = toxicity.log_count_ratios([toxicity.ngram_ids(t.encode(), scratch) for t in texts], toxic)
+    for word in ("kara", "żółć", "mira"):
+        inside, outside = (1 + sum(word in t for t, label in zip(texts, toxic) if label == side) for side in (1, 0))
+        expected = np.log(inside / 102) - np.log(outside / 302)
+        by_chance = abs(expected) < toxicity.LEAST_ERRORS * np.sqrt(1 / inside + 1 / outside)
+        (gram,) = toxicity.ngram_ids(word.encode(), scratch)
+        assert ratios[gram] == pytest.approx(0 if by_chance else expected)
+        assert by_chance == (word != "żółć")
+
+
 def test_addresses(spark):
     expected = {
         None: ("", "", None, "allow"), "no scheme": ("", "", None, "allow"),
