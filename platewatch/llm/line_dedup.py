@@ -7,19 +7,20 @@ hashed keys, equal variants are joined, the earliest line under a key is the one
 the others repeat, and the edit distance of each such pair is verified.
 
 Two lines one unit apart also begin or end with the same units, half of the
-shorter line or more.  Only lines that share such a half are read again, and they
-leave out units of the other half only.
+shorter line or more.  Only lines that share a start or an end of nearly half
+their length are read again, and they leave out units of the rest only.
 """
 
 from __future__ import annotations
 
+from bisect import bisect
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewatch.llm.tables import slices
@@ -43,16 +44,30 @@ def units(line: str) -> list[str] | str | None:
     return line if len(line) >= LEAST_CHARS else None
 
 
-def half_keys(line: str) -> list[int]:
-    """Keys of the first and last half of a line, as it meets lines of its length and its neighbours."""
-    parts, keys = units(line), []
+def end_sizes() -> list[int]:
+    """Sizes of shared ends, a quarter apart, so that lines of nearly equal length mostly have the same."""
+    sizes = [1]
+    while sizes[-1] < 1 << 31:
+        sizes.append(max(sizes[-1] + 1, sizes[-1] * 5 // 4))
+    return sizes
+
+
+END_SIZES = end_sizes()
+
+
+def shared_sizes(count: int) -> list[int]:
+    """Sizes at which a line of ``count`` units meets lines of its length and of one unit more or less."""
+    return sorted({END_SIZES[bisect(END_SIZES, half) - 1] for half in ((count - 1) // 2, count // 2)})
+
+
+def end_keys(line: str) -> list[int]:
+    """Keys of the start and the end of a line; those of ends are odd, the others even."""
+    parts = units(line)
     if parts is None:
-        return keys
+        return []
     gap = "" if parts is line else " "
-    for half in {len(parts) // 2, (len(parts) - 1) // 2}:
-        keys += [xxhash.xxh64_intdigest(f"{half}{side}{gap}{gap.join(text)}") - (1 << 63)
-                 for side, text in (("<", parts[:half]), (">", parts[-half:]))]
-    return keys
+    return [xxhash.xxh64_intdigest(f"{size}{gap}{gap.join(text)}") >> 2 << 1 | side
+            for size in shared_sizes(len(parts)) for side, text in enumerate((parts[:size], parts[-size:]))]
 
 
 def placed(hashes: np.ndarray, first: int) -> np.ndarray:
@@ -61,21 +76,23 @@ def placed(hashes: np.ndarray, first: int) -> np.ndarray:
     return (mixed ^ mixed >> np.uint64(31)) * SPREAD
 
 
-def deletion_variants(line: str) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of a line without each of its units, and last that of the whole line; and the place of each unit.
+def deletion_variants(line: str, start: bool, end: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of a line with one unit left out, and the place of that unit; -1 stands for the whole line.
 
-    A key is the sum over the units that are left, each hashed with its place, so
-    that all variants of a line take linear time.
+    ``start`` and ``end`` tell which ends another line shares: the unit lies
+    outside of one of them.  A key is the sum over the units that are left, each
+    hashed with its place, so that all variants of a line take linear time.
     """
     parts = units(line)
     if parts is line:
         hashes = np.frombuffer(line.encode("utf-32-le"), np.uint32).astype(np.uint64) + np.uint64(1 << 40)
     else:
         hashes = np.array([xxhash.xxh64_intdigest(x) for x in parts], np.uint64)
-    here, earlier = placed(hashes, 0), placed(hashes, -1)
-    before = np.concatenate([[np.uint64(0)], np.cumsum(here)])
-    after = np.concatenate([np.cumsum(earlier[::-1])[::-1], [np.uint64(0)]])
-    return np.append(before[:-1] + after[1:], before[-1]), np.arange(len(hashes) + 1)
+    before = np.concatenate([[np.uint64(0)], np.cumsum(placed(hashes, 0))])
+    after = np.concatenate([np.cumsum(placed(hashes, -1)[::-1])[::-1], [np.uint64(0)]])
+    size = shared_sizes(len(hashes))[0]
+    left_out = np.arange(0 if end else size, len(hashes) if start else len(hashes) - size)
+    return np.append((before[:-1] + after[1:])[left_out], before[-1]).view(np.int64), np.append(left_out, -1)
 
 
 def one_unit_apart(a: str, b: str) -> bool:
@@ -94,69 +111,83 @@ def place(doc_id: Column, line: Column) -> Column:
 
 
 def read_lines(docs: DataFrame) -> DataFrame:
-    """``doc_id, line, hash, halves`` for every line that isn't blank; outer white space is ignored."""
+    """``doc_id, line, hash, ends, copies`` for every line that isn't blank; outer white space is ignored.
+
+    ``copies`` holds later places of the same line among the next few documents,
+    so that a very common line makes few rows.
+    """
+    at = pa.struct([("doc_id", pa.int64()), ("line", pa.int32())])
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            rows = [(doc_id, number, xxhash.xxh128_digest(line), half_keys(line))
-                    for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist())
-                    for number, line in enumerate(map(str.strip, (text or "").split("\n"))) if line]
-            ids, numbers, hashes, halves = zip(*rows) if rows else ((), (), (), ())
+            places: dict[str, list[tuple[int, int]]] = {}
+            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
+                for number, line in enumerate((text or "").split("\n")):
+                    if line := line.strip():
+                        places.setdefault(line, []).append((doc_id, number))
+            firsts = [min(found) for found in places.values()]
+            copies = [[{"doc_id": d, "line": n} for d, n in found if (d, n) != first] if len(found) > 1 else None
+                      for first, found in zip(firsts, places.values())]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(numbers, pa.int32()), pa.array(hashes, pa.binary()),
-                 pa.array(halves, pa.list_(pa.int64()))], ["doc_id", "line", "hash", "halves"])
+                [pa.array([d for d, _ in firsts], pa.int64()), pa.array([n for _, n in firsts], pa.int32()),
+                 pa.array(map(xxhash.xxh128_digest, places), pa.binary()), pa.array(map(end_keys, places), pa.list_(pa.int64())),
+                 pa.array(copies, pa.list_(at))], ["doc_id", "line", "hash", "ends", "copies"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        split, "doc_id long, line int, hash binary, halves array<long>")
+    return docs.where("text IS NOT NULL").select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("doc_id"), "text").mapInArrow(
+        split, "doc_id long, line int, hash binary, ends array<long>, copies array<struct<doc_id: long, line: int>>")
 
 
-def sharing_a_half(lines: DataFrame) -> DataFrame:
-    """``doc_id, line`` of the lines that share one of their halves with another line."""
-    keyed = lines.select("doc_id", "line", F.explode(F.array_distinct("halves")).alias("key"))
+def sharing_an_end(lines: DataFrame) -> DataFrame:
+    """``doc_id, line, start, end``: lines that share their start or their end with another line."""
+    keyed = lines.select("doc_id", "line", F.explode("ends").alias("key"))
     shared = keyed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    return join_per_key(keyed, shared, ["key"], "n").select("doc_id", "line").distinct()
+    return (join_per_key(keyed, shared, ["key"], "n").groupBy("doc_id", "line")
+            .agg(F.bool_or(F.col("key") % 2 == 0).alias("start"), F.bool_or(F.col("key") % 2 == 1).alias("end")))
 
 
 def read_texts(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """``place, text`` of the given lines."""
+    """``place, text, start, end`` of the given lines."""
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            rows = [(doc_id, line, split[line].strip())
+            rows = [(doc_id, x["line"], split[x["line"]].strip(), x["start"], x["end"])
                     for doc_id, text, lines in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "lines")))
-                    for split in [(text or "").split("\n")] for line in lines if line < len(split)]
-            ids, numbers, texts = zip(*rows) if rows else ((), (), ())
-            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(numbers, pa.int32()), pa.array(texts, pa.string())],
-                                             ["doc_id", "line", "text"])
+                    for split in [text.split("\n")] for x in lines if x["line"] < len(split)]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
+                zip(*rows) if rows else [()] * 5, (pa.int64(), pa.int32(), pa.string(), pa.bool_(), pa.bool_()))],
+                ["doc_id", "line", "text", "start", "end"])
 
-    wanted = lines.groupBy("doc_id").agg(F.collect_list("line").alias("lines"))
-    return (docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id")
-            .mapInArrow(pick, "doc_id long, line int, text string")
-            .select(place(F.col("doc_id"), F.col("line")).alias("place"), "text"))
+    wanted = lines.groupBy("doc_id").agg(F.collect_list(F.struct("line", "start", "end")).alias("lines"))
+    return (docs.where("text IS NOT NULL").select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id")
+            .mapInArrow(pick, "doc_id long, line int, text string, start boolean, end boolean")
+            .where("text != ''").select(place(F.col("doc_id"), F.col("line")).alias("place"), "text", "start", "end"))
 
 
 def near_lines(docs: DataFrame, firsts: DataFrame) -> DataFrame:
     """``place`` of distinct lines one unit from a line that stands earlier.
 
-    ``firsts`` has the first place (``doc_id, line``) and the halves of every distinct line.
+    ``firsts`` has the first place (``doc_id, line``) and the keys of the ends of every distinct line.
     """
     def vary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            for at, text in zip(batch.column("place"), batch.column("text").to_pylist()):
-                keys, places = deletion_variants(text)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([at.as_py()] * len(keys), batch.schema.field("place").type), pa.array(keys.view(np.int64)),
-                     pa.array(places, pa.int32()), pa.array(places == len(keys) - 1)], ["place", "key", "unit", "whole"])
+            lines = [deletion_variants(*line) for line in zip(*(batch.column(c).to_pylist() for c in ("text", "start", "end")))]
+            if lines:
+                keys, left_out = zip(*lines)
+                rows = np.repeat(np.arange(len(lines)), [len(k) for k in keys])
+                yield pa.RecordBatch.from_arrays([batch.column("place").take(pa.array(rows)), pa.array(np.concatenate(keys)),
+                                                  pa.array(np.concatenate(left_out), pa.int32())], ["place", "key", "unit"])
 
     @F.pandas_udf("boolean")
     def verified(texts: pd.Series, others: pd.Series) -> pd.Series:
         return pd.Series([one_unit_apart(a, b) for a, b in zip(texts, others)], dtype=bool)
 
-    texts = materialize(read_texts(docs, sharing_a_half(firsts)))
-    variants = texts.mapInArrow(vary, f"place {texts.schema['place'].dataType.simpleString()}, key long, unit int, whole boolean")
+    texts = materialize(read_texts(docs, sharing_an_end(firsts)))
+    variants = texts.mapInArrow(vary, f"place {texts.schema['place'].dataType.simpleString()}, key long, unit int")
+    shared = variants.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    variants = materialize(join_per_key(variants, shared, ["key"], "n"))
     # A changed unit stands at the same place in both lines; an added one is left out of one line only.
-    changed = variants.where("NOT whole").select("place", F.xxhash64("key", "unit").alias("key"), F.lit(0).alias("role"))
-    added = variants.select("place", "key", F.when(F.col("whole"), 1).otherwise(2).alias("role"))
+    changed = variants.where("unit >= 0").select("place", F.xxhash64("key", "unit").alias("key"), F.lit(0).alias("role"))
+    added = variants.select("place", "key", F.when(F.col("unit") < 0, 1).otherwise(2).alias("role"))
     keyed = changed.unionByName(added)
     first = [F.min(F.when(F.col("role") == role, F.col("place"))).alias(f"first_{role}") for role in range(3)]
     groups = keyed.groupBy("key").agg(F.count("*").alias("n"), *first).where("n > 1")
@@ -175,19 +206,15 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     Earlier means a smaller ``doc_id``, or the same document and a smaller
     line number.  Lines are judged on the input, not on what is left.
     """
+    order = Window.partitionBy("hash").orderBy("doc_id", "line")
+    lines = materialize(read_lines(docs).withColumn("first", F.rank().over(order) == 1)
+                        .select("doc_id", "line", "first", "copies", F.when(F.col("first"), F.col("ends")).alias("ends")))
+    copies = (lines.where("NOT first").select("doc_id", "line")
+              .unionByName(lines.where("copies IS NOT NULL").select(F.inline("copies"))))
     unit = F.lit(1 << 31).cast("decimal(10,0)")
-
-    def split_place(at: str) -> list[Column]:
-        return [F.floor(F.col(at) / unit).cast("long").alias("doc_id"), F.pmod(at, unit).cast("int").alias("line")]
-
-    lines = materialize(read_lines(docs).withColumn("place", place(F.col("doc_id"), F.col("line"))).drop("doc_id", "line"))
-    distinct = materialize(lines.groupBy("hash").agg(
-        F.min("place").alias("first"), F.count("*").alias("copies"), F.first("halves").alias("halves")))
-    copies = (join_per_key(lines.select("hash", "place"), distinct.where("copies > 1").select("hash", "first", "copies"),
-                           ["hash"], "copies").where("place > first").select("place"))
-    near = near_lines(docs, distinct.select(*split_place("first"), "halves"))
-    return (copies.unionByName(near).distinct().select(*split_place("place"))
-            .groupBy("doc_id").agg(F.collect_list("line").alias("lines")))
+    near = near_lines(docs, lines.where("first")).select(F.floor(F.col("place") / unit).cast("long").alias("doc_id"),
+                                                         F.pmod("place", unit).cast("int").alias("line"))
+    return copies.unionByName(near).groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -198,7 +225,8 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     in one character; all others must be equal.
     Blank lines stay and count as lines; NULL texts stay NULL with no lines.
     Every document stays, with an empty text if all its lines were repeats.
-    Rows that share a ``doc_id`` get the same line numbers removed.  Existing
+    Rows that share a ``doc_id`` get the same line numbers removed; those without
+    one come before all others and keep their lines.  Existing
     columns named ``n_lines`` or ``n_removed`` are replaced.
     """
     removed = repeated_lines(docs).select(F.col("doc_id").alias("_id"), F.array_sort("lines").alias("_lines"))

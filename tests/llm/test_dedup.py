@@ -87,6 +87,15 @@ def test_repeated_lines(spark):
     assert line_dedup.drop_repeated_lines(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_lines_of_documents_delivered_twice_or_without_id(spark):
+    line = "the quick brown fox jumps over it"
+    docs = spark.createDataFrame([(1, line), (1, line), (2, line + "\n" + line), (None, "other line of the page"),
+                                  (3, "other line of the page\nend"), (4, None)], "doc_id long, text string").repartition(4)
+    rows = line_dedup.drop_repeated_lines(docs.withColumn("lines", F.lit("x")).withColumn("place", F.lit("y"))).collect()
+    assert sorted(((r.doc_id or 0, r.text, r.n_removed) for r in rows), key=str) == [
+        (0, "other line of the page", 0), (1, line, 0), (1, line, 0), (2, "", 2), (3, "end", 1), (4, None, 0)]
+
+
 def test_changed_words_in_long_lines(spark):
     rng = random.Random(8)
     lines = []
