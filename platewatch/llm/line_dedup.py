@@ -207,12 +207,13 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     line number.  Lines are judged on the input, not on what is left.
     """
     order = Window.partitionBy("hash").orderBy("doc_id", "line")
-    lines = materialize(read_lines(docs).withColumn("first", F.rank().over(order) == 1)
-                        .select("doc_id", "line", "first", "copies", F.when(F.col("first"), F.col("ends")).alias("ends")))
-    copies = (lines.where("NOT first").select("doc_id", "line")
+    # Only first places keep the keys of their ends; a first place that nothing can repeat is not written.
+    lines = materialize(read_lines(docs).withColumn("ends", F.when(F.rank().over(order) == 1, F.col("ends")))
+                        .where("ends IS NULL OR copies IS NOT NULL OR size(ends) > 0").select("doc_id", "line", "copies", "ends"))
+    copies = (lines.where("ends IS NULL").select("doc_id", "line")
               .unionByName(lines.where("copies IS NOT NULL").select(F.inline("copies"))))
     unit = F.lit(1 << 31).cast("decimal(10,0)")
-    near = near_lines(docs, lines.where("first")).select(F.floor(F.col("place") / unit).cast("long").alias("doc_id"),
+    near = near_lines(docs, lines.where("ends IS NOT NULL")).select(F.floor(F.col("place") / unit).cast("long").alias("doc_id"),
                                                          F.pmod("place", unit).cast("int").alias("line"))
     return copies.unionByName(near).groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
 
