@@ -7,13 +7,16 @@ the DataFrame functions of the library with their default parameters.
 
 from __future__ import annotations
 
+import os
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
 from platewatch.plans import authors, overview, plates, regions, timeline
 from platewatch.session import scratch_path
 from platewatch.sources.pages import latest_page_versions, scan_pages
 from platewatch.sources.reports import reports_loaded_since, scan_reports
-from platewatch.sources.tables import read_pages, read_regional_statistics, read_reports, read_runs
+from platewatch.sources.tables import read_feed, read_pages, read_regional_statistics, read_reports, read_runs
 
 
 # Regional reports -----------------------------------------------------------
@@ -479,3 +482,41 @@ def plate_region_conflicts_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 def recent_repeat_offenders_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plates.recent_repeat_offenders(read_reports(spark, tables_dir))
+
+
+# Vehicles, authors and places seen more closely --------------------------------
+
+def plate_first_seen_region_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return plates.plate_first_seen_region(read_reports(spark, tables_dir))
+
+
+def author_burst_campaigns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return authors.author_burst_campaigns(read_reports(spark, tables_dir).unionByName(read_feed(spark, tables_dir)))
+
+
+def street_hotspots_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from platewatch.operators.streets import street_hotspots
+    return street_hotspots(read_reports(spark, tables_dir))
+
+
+def plate_repeat_risk_job(spark: SparkSession, tables_dir: str, as_of: str = "2025-06-01 00:00:00") -> DataFrame:
+    from platewatch.operators.risk import plate_repeat_risk
+    return plate_repeat_risk(read_reports(spark, tables_dir), as_of)
+
+
+def comment_tone_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from platewatch.operators.tone import comment_tone
+    return comment_tone(read_reports(spark, tables_dir))
+
+
+def share_reports_job(spark: SparkSession, tables_dir: str, secret: str | None = None) -> DataFrame:
+    """Write a shareable copy of the report table.
+
+    Without ``secret`` the one in the environment variable SHARING_SECRET is used,
+    else a new one that nobody keeps: that copy can't be matched with any other.
+    """
+    from platewatch.operators.sharing import share_reports
+    secret = secret or os.environ.get("SHARING_SECRET") or secrets.token_hex(32)
+    path = scratch_path(spark, "shared-reports")
+    share_reports(read_reports(spark, tables_dir), secret).write.parquet(path)
+    return spark.read.parquet(path)

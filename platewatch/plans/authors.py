@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewatch.functions.authors import ANONYMOUS_NAMES, author_type, author_type_sql
 from platewatch.functions.numeric import percent_round, percent_round_sql, ratio_round, ratio_round_sql
 from platewatch.functions.text import collapse_ws
+from platewatch.schemas import REPORT_KEY
+
 
 def _all() -> Window:
     """A window over all (already grouped) rows."""
@@ -111,3 +115,36 @@ def author_name_variants(reports: DataFrame) -> DataFrame:
                  F.sum("n").alias("report_count"))
             .where(F.size("spellings") >= 2)
             .orderBy(F.desc("report_count"), "normalized_author"))
+
+
+def author_burst_campaigns(reports: DataFrame, gap: dt.timedelta = dt.timedelta(hours=1)) -> DataFrame:
+    """Bursts of at least two reports by one named author on one plate.
+
+    Equal reports count once, whatever table they come from.  A burst ends where
+    the next report follows after ``gap`` or more.  ``total_reports`` counts all
+    reports by the author on the plate.
+    """
+    named = reports.where(F.col("author_name").isNotNull() & ~F.col("author_name").isin(*ANONYMOUS_NAMES))
+    # A session window goes on when the next report follows after exactly its gap.
+    less_than_gap = f"{gap // dt.timedelta(microseconds=1) - 1} microseconds"
+    together = Window.partitionBy("author_name", "license_plate")
+    return (named.select(*REPORT_KEY).distinct()
+            .groupBy("author_name", "license_plate", F.session_window("report_date", less_than_gap))
+            .agg(F.min("report_date").alias("burst_start"), F.max("report_date").alias("burst_end"), F.count("*").alias("reports"))
+            .withColumn("total_reports", F.sum("reports").over(together)).where(F.col("reports") >= 2)
+            .select("author_name", "license_plate", "burst_start", "burst_end", "reports", "total_reports"))
+
+
+AUTHOR_BURST_CAMPAIGNS_SQL = """
+WITH r AS (SELECT license_plate, region_code, report_date, comment_text, author_name FROM plate_reports
+           UNION SELECT license_plate, region_code, report_date, comment_text, author_name FROM report_feed),
+n AS (SELECT *, lag(report_date) OVER w AS before FROM r
+      WHERE author_name IS NOT NULL AND author_name NOT IN ('Anonymous', 'Anonim')
+      WINDOW w AS (PARTITION BY author_name, license_plate ORDER BY report_date)),
+b AS (SELECT *, count(*) FILTER (before IS NULL OR report_date - before >= INTERVAL 1 HOUR)
+                OVER (PARTITION BY author_name, license_plate ORDER BY report_date) AS burst FROM n),
+g AS (SELECT author_name, license_plate, burst, min(report_date) AS burst_start, max(report_date) AS burst_end, count(*) AS reports
+      FROM b GROUP BY 1, 2, 3),
+t AS (SELECT *, sum(reports) OVER (PARTITION BY author_name, license_plate) AS total_reports FROM g)
+SELECT author_name, license_plate, burst_start, burst_end, reports, total_reports FROM t WHERE reports >= 2
+"""

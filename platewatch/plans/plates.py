@@ -236,3 +236,32 @@ WHERE report_date >= CAST(CAST(TIMESTAMP '2025-07-01 00:00:00' AS DATE) - INTERV
   AND report_date <= TIMESTAMP '2025-07-01 00:00:00'
 GROUP BY 1 HAVING count(*) >= 3
 """
+
+
+def plate_first_seen_region(reports: DataFrame) -> DataFrame:
+    """Per stored plate: region and time of its first report, and the other regions of its later ones.
+
+    The first report is the one with the least ``report_date``, then ``id``.  Every
+    report of another region is a later one, so counts per plate and region are
+    all that is needed.
+    """
+    first = F.struct("report_date", "id")
+    per_region = reports.groupBy("license_plate", "region_code").agg(F.count("*").alias("n"), F.min(first).alias("first"))
+    # A plate has few regions, so the list is short.
+    regions = F.array_sort(F.collect_list(F.struct("first", "region_code", "n")))
+    later = F.filter("regions", lambda r: r["region_code"] != F.col("regions")[0]["region_code"])
+    return (per_region.groupBy("license_plate").agg(regions.alias("regions"))
+            .select("license_plate", F.col("regions")[0]["region_code"].alias("first_region"),
+                    F.col("regions")[0]["first"]["report_date"].alias("first_report"),
+                    F.array_sort(F.transform(later, lambda r: r["region_code"])).alias("later_regions"),
+                    F.aggregate(later, F.lit(0).cast("long"), lambda total, r: total + r["n"]).alias("moved_reports")))
+
+
+PLATE_FIRST_SEEN_REGION_SQL = """
+WITH f AS (SELECT license_plate, arg_min(region_code, (report_date, id)) AS first_region, min(report_date) AS first_report
+           FROM plate_reports GROUP BY 1)
+SELECT license_plate, first_region, first_report,
+       coalesce(list_sort(list(DISTINCT region_code) FILTER (region_code <> first_region)), []) AS later_regions,
+       count(*) FILTER (region_code <> first_region) AS moved_reports
+FROM plate_reports JOIN f USING (license_plate) GROUP BY 1, 2, 3
+"""

@@ -40,6 +40,7 @@ TABLES = {
     "landed_pages": LANDED_PAGES,
     "crawl_runs": CRAWL_RUNS,
     "plate_reports": PLATE_REPORTS,
+    "report_feed": PLATE_REPORTS,
     "regional_statistics": REGIONAL_STATISTICS,
 }
 

@@ -32,6 +32,10 @@ def read_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "plate_reports")
 
 
+def read_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "report_feed")
+
+
 def read_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "landed_pages")
 

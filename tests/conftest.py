@@ -18,7 +18,7 @@ sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
 from platewatch.session import build_session  # noqa: E402
 
-TABLES = ["plate_reports", "landed_pages", "crawl_runs", "regional_statistics"]
+TABLES = ["plate_reports", "landed_pages", "crawl_runs", "regional_statistics", "report_feed"]
 
 
 @pytest.fixture(scope="session")

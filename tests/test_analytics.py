@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from platewatch import jobs
+from platewatch.operators import streets
 from platewatch.plans import authors, overview, plates, regions, timeline
 from platewatch.schemas import PLATE_REPORTS
 from tests.conftest import canonical, duck
@@ -37,6 +38,9 @@ CASES = [
     (jobs.plate_report_bursts_job, plates.PLATE_REPORT_BURSTS_SQL),
     (jobs.region_monthly_share_job, timeline.REGION_MONTHLY_SHARE_SQL),
     (jobs.recent_repeat_offenders_job, plates.RECENT_REPEAT_OFFENDERS_SQL),
+    (jobs.plate_first_seen_region_job, plates.PLATE_FIRST_SEEN_REGION_SQL),
+    (jobs.author_burst_campaigns_job, authors.AUTHOR_BURST_CAMPAIGNS_SQL),
+    (jobs.street_hotspots_job, streets.STREET_HOTSPOTS_SQL),
 ]
 
 
