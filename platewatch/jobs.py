@@ -11,12 +11,13 @@ import os
 import secrets
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from platewatch.plans import authors, overview, plates, regions, timeline
 from platewatch.session import scratch_path
 from platewatch.sources.pages import latest_page_versions, scan_pages
 from platewatch.sources.reports import reports_loaded_since, scan_reports
-from platewatch.sources.tables import read_feed, read_pages, read_regional_statistics, read_reports, read_runs
+from platewatch.sources.tables import read_feed, read_pages, read_regional_statistics, read_reports, read_runs, table_path
 
 
 # Regional reports -----------------------------------------------------------
@@ -520,3 +521,22 @@ def share_reports_job(spark: SparkSession, tables_dir: str, secret: str | None =
     path = scratch_path(spark, "shared-reports")
     share_reports(read_reports(spark, tables_dir), secret).write.parquet(path)
     return spark.read.parquet(path)
+
+
+def load_new_reports_job(spark: SparkSession, tables_dir: str, as_of: str = "2025-07-01 00:00:00") -> DataFrame:
+    """Load all landed pages into a set of tables that starts with the stored ones."""
+    from platewatch.operators.load import load_new_reports
+    from platewatch.sources.commits import TableSet
+    stored = {name: table_path(tables_dir, name) for name in ("plate_reports", "regional_statistics")}
+    return load_new_reports(read_pages(spark, tables_dir), TableSet(spark, scratch_path(spark, "tables")).commit({}, stored), as_of)
+
+
+def update_report_figures_job(spark: SparkSession, tables_dir: str, cutoff: str = "2025-06-15 00:00:00") -> DataFrame:
+    """Store figures of the reports loaded before ``cutoff``, then add all others as a new batch."""
+    from platewatch.functions.dates import ntz_literal
+    from platewatch.operators.figures import add_batch, report_figures
+    reports, path = read_reports(spark, tables_dir), scratch_path(spark, "figures")
+    early = F.coalesce(F.col("created_at") < ntz_literal(cutoff), F.lit(False))
+    add_batch(reports.where(early), path, "first")
+    add_batch(reports.where(~early), path, "second")
+    return report_figures(spark, path)

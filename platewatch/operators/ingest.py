@@ -53,7 +53,7 @@ def ingest_pages(pages: DataFrame, reports_path: str | None = None,
     loaded_at = loaded_at or now_ntz()
     rows = candidates(pages).withColumn("created_at", ntz_literal(loaded_at))
     if id_base is None:
-        id_base = store.next_id(rows.sparkSession, reports_path) if reports_path else 0
+        id_base = store.reserved_ids(rows.sparkSession, reports_path) if reports_path else 0
     with_ids, _ = with_dense_ids(rows, base=id_base,
                                      order_by=["run_id", "page_num", "fetched_at", "ordinal"])
     result = with_ids.select(*INGEST_COLUMNS)
@@ -98,8 +98,7 @@ def ingest_page_range(pages: DataFrame, start: int, end: int, run_id: str,
         in_range = pages.where((F.col("page_num") >= start) & (F.col("page_num") <= end))
         latest = latest_page_versions(in_range).withColumn("run_id", F.lit(run_id))
         rows = candidates(latest).withColumn("created_at", ntz_literal(loaded_at))
-        base = store.next_id(spark, reports_path, also=quarantine_path)
-        with_ids, _ = with_dense_ids(rows, base=base, order_by=["page_num", "ordinal"])
+        with_ids, _ = with_dense_ids(rows, base=store.reserved_ids(spark, reports_path, quarantine_path), order_by=["page_num", "ordinal"])
         out = with_ids.select("id", "run_id", "page_num", "ordinal", "strategy", "license_plate",
                               "region_code", "report_date", "author_name", "comment_text",
                               "reject_reason", "created_at")

@@ -9,16 +9,21 @@ same ids, because the checkpointed partitions never change.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewatch.session import materialize
 
 
-def with_dense_ids(df: DataFrame, base: int = 0, id_col: str = "id",
+def with_dense_ids(df: DataFrame, base: int | Callable[[int], int] = 0, id_col: str = "id",
                    order_by: list[str] | None = None) -> tuple[DataFrame, int]:
     """(df with ``id_col`` = base, base+1, ..., row count) after a reliable checkpoint.
 
+    ``base`` may be a function that reserves as many ids as it is told and returns
+    the first.
+
     With ``order_by`` each partition is sorted on those columns first.  Which
     partition a row lands in is already fixed by the scan splits or the hash
     shuffle before it, so the same input always gets the same ids (a replayed
@@ -32,12 +37,13 @@ def with_dense_ids(df: DataFrame, base: int = 0, id_col: str = "id",
     tagged = fixed.select("*", F.spark_partition_id().alias("_pid"),
                           F.monotonically_increasing_id().alias("_mono"))
     sizes = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("n")).collect()
-    offsets, running = [], base
+    total = sum(row["n"] for row in sizes)
+    first = base(total) if callable(base) else base
+    offsets, running = [], first
     for row in sorted(sizes, key=lambda r: r["_pid"]):
         offsets.append((row["_pid"], running))
         running += row["n"]
-    total = running - base
-    offs = spark.createDataFrame(offsets or [(0, base)], "_pid int, _offset long")
+    offs = spark.createDataFrame(offsets or [(0, first)], "_pid int, _offset long")
     local = F.col("_mono") - F.shiftleft(F.col("_pid").cast("long"), 33)
     with_ids = (tagged.join(F.broadcast(offs), "_pid")
                 .withColumn(id_col, F.col("_offset") + local)

@@ -9,6 +9,7 @@ by Spark's own partition overwrite; the library never deletes files itself.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from platewatch.operators.validate import with_reject_reason
 from platewatch.plans.ids import with_dense_ids
 from platewatch.schemas import REPORT_KEY
 from platewatch.session import materialize
+from platewatch.sources.commits import published, reserve_ids
 
 
 def path_exists(spark: SparkSession, path: str | None) -> bool:
@@ -31,11 +33,17 @@ def path_exists(spark: SparkSession, path: str | None) -> bool:
 
 
 def read_table_if_exists(spark: SparkSession, path: str | None) -> DataFrame | None:
-    if not path_exists(spark, path):
+    """The table at ``path``; None if there is none, or only bookkeeping files of a run that wrote nothing."""
+    if not path_exists(spark, path) or not published(spark, path):
         return None
     return spark.read.parquet(path)
 
 
+def reserved_ids(spark: SparkSession, path: str, also: str | None = None) -> Callable[[int], int]:
+    """Reserves ids for new rows of the table at ``path``, above all stored ones; parallel runs get different ids."""
+    return lambda count: reserve_ids(spark, path, count, next_id(spark, path, also))
+
+
 def next_id(spark: SparkSession, path: str | None, also: str | None = None) -> int:
     """One more than the largest id stored under ``path`` (and ``also``), else 0."""
     best = -1
@@ -130,8 +138,7 @@ def append_reports(batch: DataFrame, path: str, run_id: str, loaded_at) -> tuple
     spark = batch.sparkSession
     valid = with_reject_reason(batch).where(F.col("reject_reason").isNull())
     rows = valid.select(*REPORT_KEY)
-    base = next_id(spark, path)
-    with_ids, total = with_dense_ids(rows, base=base)
+    with_ids, total = with_dense_ids(rows, base=reserved_ids(spark, path))
     if total:
         out = (with_ids.select("id", F.lit(run_id).alias("run_id"), "license_plate", "region_code",
                                "report_date", "comment_text", "author_name",

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from platewatch import jobs
-from platewatch.operators import streets
+from platewatch.operators import figures, streets
 from platewatch.plans import authors, overview, plates, regions, timeline
 from platewatch.schemas import PLATE_REPORTS
 from tests.conftest import canonical, duck
@@ -41,6 +41,7 @@ CASES = [
     (jobs.plate_first_seen_region_job, plates.PLATE_FIRST_SEEN_REGION_SQL),
     (jobs.author_burst_campaigns_job, authors.AUTHOR_BURST_CAMPAIGNS_SQL),
     (jobs.street_hotspots_job, streets.STREET_HOTSPOTS_SQL),
+    (jobs.update_report_figures_job, figures.REPORT_FIGURES_SQL),
 ]
 
 

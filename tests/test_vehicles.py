@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from platewatch import jobs
+from platewatch.operators.figures import add_batch, report_figures
 from platewatch.operators.risk import plate_repeat_risk
 from platewatch.operators.sharing import share_reports
 from platewatch.operators.streets import street_hotspots
@@ -117,3 +118,20 @@ def test_streets_are_read_from_comments(spark):
             ("WA 2", "WA", 61, "Rondo ONZ ul. polna bul. Polna al. Łąkowa-Górna x", None), ("WA 2", "WA", 1, None, None)]
     got = {(r.street, r.report_count, r.vehicles, r.peak_hour) for r in street_hotspots(reports(spark, rows)).collect()}
     assert got == {("ul. 3 maja", 2, 2, 12), ("ul. jana pawła ii", 1, 1, 12), ("rondo onz", 1, 1, 13), ("al. łąkowa-górna", 1, 1, 13)}
+
+
+def test_figures_stay_exact_over_batches(spark, tmp_path):
+    path = str(tmp_path / "figures")
+    rows = [(f"WA {i * i % 37}", ("WA", "KR")[i % 3 == 0], i * 9000, None, None) for i in range(200)]
+    batches = {"a": rows[:90], "b": rows[90:91], "c": rows[80:], "a again": []}
+    for name, batch in batches.items():
+        add_batch(reports(spark, batch), path, name)
+    add_batch(reports(spark, rows[80:]), path, "c")
+    expected = {}
+    for plate, region, minutes, *_ in rows[:90] + rows[90:91] + rows[80:]:
+        moment = T0 + dt.timedelta(minutes=minutes)
+        for key in ((r, p) for r in (region, None) for p in (f"{moment:%Y-%m}", f"{moment:%Y}", "all")):
+            expected.setdefault(key, []).append((plate, moment))
+    got = {(r.region_code, r.period): r[2:] for r in report_figures(spark, path).collect()}
+    assert got == {key: (len(found), len({p for p, _ in found}), min(m for _, m in found), max(m for _, m in found))
+                   for key, found in expected.items()}
