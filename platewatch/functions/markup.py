@@ -40,8 +40,8 @@ def _tag_end(html: str, at: int) -> int:
     return -1
 
 
-def tokens(html: str) -> Iterator[tuple[str, str]]:
-    """``(kind, value)`` in page order.
+def tokens(html: str) -> Iterator[tuple[str, str, str]]:
+    """``(kind, value, attributes)`` in page order; attributes are the unread rest of a tag, else empty.
 
     Kinds are ``text`` (references decoded), ``raw`` (inside script and style),
     ``start`` and ``end`` (name of the tag in lower case), ``empty`` (a start tag
@@ -52,7 +52,7 @@ def tokens(html: str) -> Iterator[tuple[str, str]]:
         found = _MARKUP_START.search(html, at)
         start = found.start() if found else len(html)
         if start > at:
-            yield "text", unescape(html[at:start])
+            yield "text", unescape(html[at:start]), ""
         if not found:
             return
         closing = html.startswith("/", start + 1)
@@ -60,12 +60,12 @@ def tokens(html: str) -> Iterator[tuple[str, str]]:
         if html.startswith("<!--", start):
             # A comment may end right after it starts: <!--> and <!--->.
             end = _COMMENT_END.search(html, start + 2)
-            yield "other", html[start + 4:end.start()]
+            yield "other", html[start + 4:end.start()], ""
             at = end.end()
         elif not html[name_start:name_start + 1].isalpha() or not html[name_start:name_start + 1].isascii():
             end = html.find(">", start)
             at = len(html) if end < 0 else end + 1
-            yield "other", html[start + 2:at - 1]
+            yield "other", html[start + 2:at - 1], ""
         else:
             name = _TAG_NAME.match(html, name_start)
             at = _tag_end(html, name.end())
@@ -73,11 +73,11 @@ def tokens(html: str) -> Iterator[tuple[str, str]]:
                 return
             tag = name[0].lower()
             kind = "end" if closing else "empty" if html[at - 2] == "/" else "start"
-            yield kind, tag
+            yield kind, tag, html[name.end():at - 1]
             if not closing and tag in _RAW_END:
                 end = _RAW_END[tag].search(html, at).start()
                 if end > at:
-                    yield "raw", html[at:end]
+                    yield "raw", html[at:end], ""
                 at = end
 
 
@@ -92,7 +92,7 @@ def visible_text(html: str) -> str:
     """Text nodes outside script, style and template elements, joined without separator."""
     texts: list[str] = []
     opened: Counter[str] = Counter()
-    for kind, value in tokens(html):
+    for kind, value, _ in tokens(html):
         if kind == "text" and not opened["template"]:
             texts.append(text_node(value, any(opened[name] for name in PREFORMATTED)))
         elif kind in ("start", "empty"):

@@ -46,7 +46,7 @@ def _elements(markup: str) -> list[_Element]:
     """All elements in page order, each with ``single`` worked out."""
     root = _Element("")
     elements, opened, names = [], [root], Counter()
-    for kind, value in tokens(markup):
+    for kind, value, _ in tokens(markup):
         if kind in ("start", "empty"):
             element = _Element(value)
             elements.append(element)
