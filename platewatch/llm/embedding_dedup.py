@@ -132,12 +132,15 @@ def embedding_groups(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
 
     Vectors of equal label link at a cosine of ``threshold`` or more.  Vectors
     without a label, and those that are NULL, zero or hold NULL or non-finite
-    components, link with nothing.  ``n_links`` counts other vectors linked
+    components or have another length than most, link with nothing.  ``n_links`` counts other vectors linked
     directly, ``component_id`` is the smallest id reachable, and the vector of
     that id is the one ``kept``.  Repeated rows count as copies.
     """
     rows = vectors.select("vec_id", "label", "embedding")
-    usable = rows.where(comparable())
+    lengths = rows.where(comparable()).groupBy(F.size("embedding").alias("length")).count()
+    usual = lengths.orderBy(F.desc("count"), "length").first()
+    compared = comparable() & (F.size("embedding") == (usual["length"] if usual else 0))
+    usable = rows.where(compared)
     distinct = materialize(usable.groupBy("label", "embedding").agg(
         F.min("vec_id").alias("first_id"), F.count("*").alias("copies")))
     links = materialize(link_vectors(distinct, threshold))
@@ -149,7 +152,7 @@ def embedding_groups(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
                 .select("label", "embedding", "copies",
                         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
                         F.coalesce("component_id", "first_id").alias("component_id")))
-    alone = rows.where(~comparable()).select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
+    alone = rows.where(~compared).select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
     return (join_per_key(usable, labelled, ["label", "embedding"], "copies")
             .select("vec_id", "n_links", "component_id").unionByName(alone)
             .withColumn("kept", F.col("vec_id") == F.col("component_id")))

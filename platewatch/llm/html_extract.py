@@ -13,9 +13,9 @@ the meaning their authors gave to elements (``article``, ``nav``, ``aside`` ...)
 
 from __future__ import annotations
 
-import html
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from platewatch.functions.markup import tokens
 
 # Pages used for training; more are sampled evenly by a hash of their id.
 TRAINING_PAGES = 1_000
@@ -35,7 +36,9 @@ math maction menclose merror mfrac mi mmultiscripts mn mo mover mpadded mphantom
 msqrt mstyle msub msubsup msup mtext munder munderover semantics""".split())
 VOID_TAGS = set("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose inside is never text of the page.
-HIDDEN_TAGS = "script|style|template|noscript|textarea|select|svg|title|iframe|canvas|annotation|button"
+HIDDEN_TAGS = set("script style template noscript textarea select svg title iframe canvas annotation button".split())
+# Those that may close themselves; in all others HTML ignores the slash.
+SELF_CLOSING = {"svg", "annotation"}
 # An opening tag closes open elements of these kinds first.
 CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
           "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -49,9 +52,6 @@ disclaimer footer form header login menu modal nav navbar navigation newsletter
 promotion related reply replies respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget
 """.split())
 
-TOKENS = re.compile(
-    rf"""<!--.*?(?:-->|\Z)|<svg\b[^>]*/>|<({HIDDEN_TAGS})\b[^>]*>.*?(?:</\1\b[^>]*>|\Z)|<[!?][^>]*>"""
-    r"""|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^"'>])*|[^>]*)>""", re.S | re.I)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 SPACE = re.compile(r"\s+")
 
@@ -76,46 +76,51 @@ class Page:
 
 def read_page(source: str) -> Page:
     """Block elements and their text.  Broken markup is read leniently; unclosed elements end with their parent."""
-    page, stack, links, run, at = Page(), [0], 0, [], 0
+    page, stack, links, run, hidden = Page(), [0], 0, [], None
+    opened: Counter[str] = Counter()
 
     def close_run() -> None:
-        text = SPACE.sub(" ", html.unescape("".join(run))).strip()
+        text = SPACE.sub(" ", "".join(run)).strip()
         if text:
             page.runs.append((stack[-1], text))
             page.nodes[stack[-1]].length += len(text)
         run.clear()
 
-    def add(text: str) -> None:
-        run.append(text)
-        if links:
-            page.nodes[stack[-1]].linked += len(text)
-
-    for token in TOKENS.finditer(source):
-        add(source[at:token.start()])
-        at = token.end()
-        tag = (token[3] or "").lower()
-        if not tag:
+    def close_last() -> str:
+        tag = page.nodes[stack.pop()].tag
+        opened[tag] -= 1
+        return tag
+
+    for kind, tag, attributes in tokens(source):
+        if hidden:
+            hidden = None if kind == "end" and tag == hidden else hidden
+        elif kind == "text":
+            run.append(tag)
+            if links:
+                page.nodes[stack[-1]].linked += len(tag)
+        elif kind in ("raw", "other"):
             continue
-        if tag in INLINE_TAGS:
-            links = max(0, links + (-1 if token[2] else 1)) if tag == "a" else links
+        elif tag in HIDDEN_TAGS:
+            hidden = tag if kind == "start" or kind == "empty" and tag not in SELF_CLOSING else None
+        elif tag in INLINE_TAGS:
+            links = max(0, links + (-1 if kind == "end" else 1)) if tag == "a" else links
             if tag == "br":
                 run.append(" ")
-            continue
-        close_run()
-        if token[2]:
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if page.nodes[stack[i]].tag == tag), None)
-            if depth:
-                del stack[depth:]
+        elif kind == "end":
+            close_run()
+            if opened[tag]:
                 links = 0
-            continue
-        while page.nodes[stack[-1]].tag in CLOSES.get(tag, ()):
-            stack.pop()
-        if tag in VOID_TAGS:
-            continue
-        names = re.findall(r"[a-z]+", " ".join("".join(m) for m in NAMES.findall(token[4] or "")).lower())
-        page.nodes.append(Node(tag, tuple(names), stack[-1]))
-        stack.append(len(page.nodes) - 1)
-    add(source[at:])
+                while close_last() != tag:
+                    pass
+        else:
+            close_run()
+            while page.nodes[stack[-1]].tag in CLOSES.get(tag, ()):
+                close_last()
+            if tag not in VOID_TAGS:
+                names = re.findall(r"[a-z]+", " ".join("".join(m) for m in NAMES.findall(attributes)).lower())
+                page.nodes.append(Node(tag, tuple(names), stack[-1]))
+                stack.append(len(page.nodes) - 1)
+                opened[tag] += 1
     close_run()
     for node in reversed(page.nodes):
         node.below += node.length

@@ -182,9 +182,9 @@ def keep_one_per_group(docs: DataFrame, shingle: int = 3, distance: int = 3) ->
     judged = materialize(simhash_groups(docs, shingle, distance).groupBy("doc_id")
                          .agg(F.count("*").alias("n"), F.min(own).alias("kept")).where("n > 1 OR kept IS NULL"))
     single = docs.join(judged.select("doc_id"), "doc_id", "left_anti")
-    repeated = judged.where("n > 1 AND kept IS NOT NULL").select("doc_id", "kept")
+    repeated = judged.where("n > 1 AND kept IS NOT NULL").select("doc_id", F.col("kept").alias("_kept_fingerprint"))
     if repeated.isEmpty():
         return single
-    rows = docs.join(repeated, "doc_id").where(simhash(F.col("text"), shingle) == F.col("kept"))
+    rows = docs.join(repeated, "doc_id").where(simhash(F.col("text"), shingle) == F.col("_kept_fingerprint"))
     chosen = rows.groupBy("doc_id").agg(F.min_by(F.struct(*docs.columns), F.coalesce("text", F.lit(""))).alias("row"))
     return single.select(*docs.columns).unionByName(chosen.select("row.*"))

@@ -145,8 +145,9 @@ def test_simhash_groups(spark):
 def test_one_row_stays_of_a_document_delivered_twice(spark):
     first, second, third = random_texts(9, 40)[-3:]
     rows = [(3, first), (3, first), (5, first), (5, second), (5, second), (7, third)]
-    kept = simhash.keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string"))
-    assert sorted(map(tuple, kept.collect())) == [(3, first), (5, second), (7, third)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("kept", F.lit("x"))
+    kept = simhash.keep_one_per_group(docs)
+    assert sorted(map(tuple, kept.collect())) == [(3, first, "x"), (5, second, "x"), (7, third, "x")]
 
 
 @pytest.mark.parametrize("crowded", [2, 7, 2000])
@@ -168,7 +169,8 @@ def test_close_vectors(spark, rows_per_cell, block, monkeypatch):
     centres = rng.normal(size=(60, 32))
     vectors = [(c + rng.normal(size=32) * rng.choice([0.0, 0.2, 0.3])).astype(np.float32) for c in centres for _ in range(4)]
     rows = [(i, [float(x) for x in v], i % 2) for i, v in enumerate(vectors)]
-    odd = [(900, None, 1), (901, [0.0] * 32, 1), (902, [float("nan")] * 32, 1), (903, [None] + [1.0] * 31, 1), (904, rows[0][1], None)]
+    odd = [(900, None, 1), (901, [0.0] * 32, 1), (902, [float("nan")] * 32, 1), (903, [None] + [1.0] * 31, 1), (904, rows[0][1], None),
+           (905, [1.0, 2.0], 1), (906, [], 1)]
     unit = np.array([r[1] for r in rows]) / np.linalg.norm([r[1] for r in rows], axis=1)[:, None]
     close = unit @ unit.T >= 0.93
     close &= np.equal.outer([r[2] for r in rows], [r[2] for r in rows])
@@ -176,7 +178,7 @@ def test_close_vectors(spark, rows_per_cell, block, monkeypatch):
     label = components(len(rows), [(int(i), int(j)) for i, j in zip(*np.nonzero(close)) if i < j])
     table = spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>, label int").withColumn("links", F.lit("x"))
     found = {r.vec_id: r for r in embedding_dedup.embedding_groups(table).collect()}
-    assert [(found[i].n_links, found[i].component_id, found[i].kept) for i in range(900, 905)] == [(0, i, True) for i in range(900, 905)]
+    assert [(found[i].n_links, found[i].component_id, found[i].kept) for i in range(900, 907)] == [(0, i, True) for i in range(900, 907)]
     counted = np.array([found[i].n_links for i in range(len(rows))])
     assert (counted <= close.sum(1)).all() and counted.sum() >= (0.9 if rows_per_cell < 2000 else 1.0) * close.sum() > 0
     if rows_per_cell == 2000:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -166,3 +167,11 @@ def test_host_goes_on_after_a_nul_character(spark):
 ])
 def test_text_in_and_after_embedded_elements(source, text):
     assert [run for _, run in html_extract.read_page(source).runs] == text
+
+
+def test_damaged_pages_are_read_in_linear_time():
+    start = time.monotonic()
+    for page in ("<b " * 350_000, "<div>" * 50_000 + "</i></x>" * 100_000, "<p class=\"a' " * 80_000, "<svg>" * 200_000):
+        assert html_extract.read_page("<p>seen</p>" + page).runs == [(1, "seen")]
+    assert time.monotonic() - start < 30
+    assert [text for _, text in html_extract.read_page("<button-group>a</button-group><button>b</button><svg/>c").runs] == ["a", "c"]
