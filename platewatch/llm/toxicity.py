@@ -61,9 +61,10 @@ def ngram_ids(text: bytes, scratch: np.ndarray) -> np.ndarray:
 def log_count_ratios(features: list[np.ndarray], toxic: np.ndarray) -> np.ndarray:
     """Per n-gram id, the log of how much more often toxic texts hold it than others; zero where chance may explain it."""
     size = 1 << HASH_BITS
-    ids, rows = np.concatenate(features), np.repeat(np.arange(len(features)), [len(f) for f in features])
-    held = 1 + np.bincount(ids[toxic[rows] == 1], minlength=size)
-    others = 1 + np.bincount(ids[toxic[rows] == 0], minlength=size)
+    held, others = np.ones(size), np.ones(size)
+    for ids, label in zip(features, toxic):
+        # The ids of one text are distinct.
+        (held if label else others)[ids] += 1
     ratio = np.log(held / (toxic.sum() + 2)) - np.log(others / ((1 - toxic).sum() + 2))
     ratio[np.abs(ratio) < LEAST_ERRORS * np.sqrt(1 / held + 1 / others)] = 0
     return ratio
@@ -109,7 +110,7 @@ def train(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS
     picked = marked.orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_rows)
     rows = (docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("text", "toxic")
             .mapInArrow(extract, "ids binary, toxic int").toArrow())
-    features = [np.frombuffer(ids, np.int32) for ids in rows.column("ids").to_pylist()]
+    features = [np.frombuffer(ids.as_buffer(), np.int32) for ids in rows.column("ids")]
     return fit(features, np.array(rows.column("toxic").to_pylist(), np.float64))
 
 
