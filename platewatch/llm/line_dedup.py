@@ -17,7 +17,6 @@ from bisect import bisect
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
@@ -177,10 +176,11 @@ def near_lines(docs: DataFrame, firsts: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([batch.column("place").take(pa.array(rows)), pa.array(np.concatenate(keys)),
                                                   pa.array(np.concatenate(left_out), pa.int32())], ["place", "key", "unit"])
 
-    @F.pandas_udf("boolean")
-    def verified(texts: pd.Series, others: pd.Series) -> pd.Series:
-        return pd.Series([one_unit_apart(a, b) for a, b in zip(texts, others)], dtype=bool)
+    def verify(texts: pa.Array, others: pa.Array) -> pa.Array:
+        return pa.array([one_unit_apart(a, b) for a, b in zip(texts.to_pylist(), others.to_pylist())], pa.bool_())
 
+    verify.__annotations__ = {"texts": pa.Array, "others": pa.Array, "return": pa.Array}
+    verified = F.arrow_udf(verify, "boolean")
     texts = materialize(read_texts(docs, sharing_an_end(firsts)))
     variants = texts.mapInArrow(vary, f"place {texts.schema['place'].dataType.simpleString()}, key long, unit int")
     shared = variants.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")

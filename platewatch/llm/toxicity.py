@@ -35,7 +35,7 @@ class ToxicityModel:
 
     def score(self, text: bytes, scratch: np.ndarray) -> float:
         """Probability (0 to 1) that a text is toxic."""
-        margin = self.weights[ngram_ids(text, scratch)].sum() + self.bias
+        margin = self.weights[ngram_ids(text, scratch)].sum(dtype=np.float64) + self.bias
         return float(1 / (1 + np.exp(-np.clip(margin, -500, 500))))
 
 
@@ -88,7 +88,7 @@ def fit(features: list[np.ndarray], toxic: np.ndarray, steps: int = 150, rate: f
         slope = np.append(np.bincount(ids, error[rows] * values, minlength=len(telling)) + penalty * theta[:-1], error.sum())
         first, second = 0.9 * first + 0.1 * slope, 0.99 * second + 0.01 * slope**2
         theta -= rate * first / (1 - 0.9**step) / (np.sqrt(second / (1 - 0.99**step)) + 1e-8)
-    weights = np.zeros(1 << HASH_BITS)
+    weights = np.zeros(1 << HASH_BITS, np.float32)
     weights[telling] = theta[:-1] * ratio[telling]
     return ToxicityModel(weights, float(theta[-1]))
 
