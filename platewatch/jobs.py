@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import secrets
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -403,8 +404,8 @@ def stream_repeat_plate_alerts_job(spark: SparkSession, tables_dir: str) -> Data
     from platewatch.streaming import jobs as sj
     from platewatch.streaming.batches import read_batches
     from platewatch.streaming.sources import stream_table
-    out, counts = scratch_path(spark, "alerts"), scratch_path(spark, "alert-counts")
-    sj.stream_repeat_plate_alerts(stream_table(spark, tables_dir, "plate_reports"), out, counts,
+    out = scratch_path(spark, "alerts")
+    sj.stream_repeat_plate_alerts(stream_table(spark, tables_dir, "plate_reports"), out,
                                   scratch_path(spark, "stream-ckpt")).awaitTermination()
     return read_batches(spark, out).select("license_plate", "alert_id", "region_code", "report_date",
                                            "reports_before")
@@ -523,6 +524,19 @@ def share_reports_job(spark: SparkSession, tables_dir: str, secret: str | None =
     return spark.read.parquet(path)
 
 
+def linked_authors_job(spark: SparkSession, tables_dir: str, min_shared: int = 3) -> DataFrame:
+    return authors.linked_authors(read_reports(spark, tables_dir).unionByName(read_feed(spark, tables_dir)), min_shared)
+
+
+def erase_vehicles_job(spark: SparkSession, tables_dir: str, plates: Sequence[str] = ("WE 70707",)) -> DataFrame:
+    """Erase vehicles from a set of tables that starts with the stored ones, which stay as they are."""
+    from platewatch.operators.erase import erase_vehicles
+    from platewatch.sources.commits import TableSet
+    stored = {name: table_path(tables_dir, name)
+              for name in ("plate_reports", "report_feed", "landed_pages", "regional_statistics")}
+    return erase_vehicles(TableSet(spark, scratch_path(spark, "tables")).commit({}, stored), plates)
+
+
 def load_new_reports_job(spark: SparkSession, tables_dir: str, as_of: str = "2025-07-01 00:00:00") -> DataFrame:
     """Load all landed pages into a set of tables that starts with the stored ones."""
     from platewatch.operators.load import load_new_reports

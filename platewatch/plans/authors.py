@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 from platewatch.functions.authors import ANONYMOUS_NAMES, author_type, author_type_sql
 from platewatch.functions.numeric import percent_round, percent_round_sql, ratio_round, ratio_round_sql
-from platewatch.functions.text import collapse_ws
+from platewatch.functions.plates import normalized_plate
+from platewatch.functions.text import collapse_ws, strip_ws
+from platewatch.plans.skew import join_per_key
 from platewatch.schemas import REPORT_KEY
+from platewatch.session import materialize
 
 
 def _all() -> Window:
@@ -148,3 +151,53 @@ g AS (SELECT author_name, license_plate, burst, min(report_date) AS burst_start,
 t AS (SELECT *, sum(reports) OVER (PARTITION BY author_name, license_plate) AS total_reports FROM g)
 SELECT author_name, license_plate, burst_start, burst_end, reports, total_reports FROM t WHERE reports >= 2
 """
+
+
+def linked_authors(reports: DataFrame, min_shared: int = 3) -> DataFrame:
+    """Pairs of author names that both reported at least ``min_shared`` of the same vehicles.
+
+    Two such authors also share a vehicle that is not among the ``min_shared - 1``
+    most widely reported ones of either.  Only those vehicles bring authors
+    together, so a vehicle that everybody reports makes no pairs of its own; the
+    vehicles of each pair found are then counted in full.  Repeated reports change
+    nothing.  Anonymous names, in any case, are left out; all others count as stored.
+    """
+    if min_shared < 1:
+        raise ValueError("min_shared must be at least 1")
+    anonymous = [name.lower() for name in ANONYMOUS_NAMES]
+    seen = materialize(
+        reports.where(F.col("author_name").isNotNull() & ~F.lower(strip_ws("author_name")).isin(anonymous))
+        .select(F.col("author_name").alias("author"), normalized_plate("license_plate").alias("vehicle"))
+        .where(F.col("vehicle").isNotNull()).distinct())
+    active = seen.groupBy("author").agg(F.count("*").alias("vehicles")).where(F.col("vehicles") >= min_shared)
+    fame = seen.groupBy("vehicle").agg(F.count("*").alias("authors"))
+    known = materialize(join_per_key(seen.join(active, "author"), fame, ["vehicle"], "authors"))
+    # Spark keeps the leading rows of each author before it shuffles them.
+    rank = F.row_number().over(Window.partitionBy("author").orderBy(F.desc("authors"), "vehicle"))
+    famous = known.withColumn("rank", rank).where(F.col("rank") < min_shared).select("author", "vehicle")
+    telling = known.where("authors > 1").join(famous, ["author", "vehicle"], "left_anti")
+    one, two = (telling.select("vehicle", F.struct("vehicles", "author").alias(side)) for side in ("one", "two"))
+    pairs = one.join(two, "vehicle").where("one < two").select("one", "two").distinct()
+    # The author with fewer vehicles is looked up in the other's.
+    shared = (pairs.select("one", "two", F.col("one.author").alias("author")).join(seen, "author")
+              .select("one", "two", F.col("two.author").alias("author"), "vehicle").join(seen, ["author", "vehicle"])
+              .groupBy("one", "two").agg(F.count("*").alias("shared_vehicles")).where(F.col("shared_vehicles") >= min_shared))
+    in_order = F.col("one.author") < F.col("two.author")
+    a, b = F.when(in_order, F.col("one")).otherwise(F.col("two")), F.when(in_order, F.col("two")).otherwise(F.col("one"))
+    return (shared.select(a.alias("a"), b.alias("b"), "shared_vehicles")
+            .select(F.col("a.author").alias("author_a"), F.col("b.author").alias("author_b"), "shared_vehicles",
+                    F.col("a.vehicles").alias("vehicles_a"), F.col("b.vehicles").alias("vehicles_b"),
+                    (F.col("shared_vehicles") / (F.col("a.vehicles") + F.col("b.vehicles") - F.col("shared_vehicles"))).alias("overlap")))
+
+
+LINKED_AUTHORS_SQL = """
+WITH r AS (SELECT author_name, license_plate FROM plate_reports UNION ALL SELECT author_name, license_plate FROM report_feed),
+s AS (SELECT DISTINCT author_name AS author, regexp_replace(upper(license_plate), '[\\s\\p{Z}-]+', '', 'g') AS vehicle FROM r
+      WHERE license_plate IS NOT NULL AND lower(regexp_replace(author_name, '^[\\s\\p{Z}]+|[\\s\\p{Z}]+$', '', 'g')) NOT IN ('anonymous', 'anonim')),
+n AS (SELECT author, count(*) AS vehicles FROM s GROUP BY 1),
+p AS (SELECT a.author AS author_a, b.author AS author_b, count(*) AS shared_vehicles
+      FROM s a JOIN s b ON a.vehicle = b.vehicle AND a.author < b.author GROUP BY 1, 2 HAVING count(*) >= 3)
+SELECT author_a, author_b, shared_vehicles, x.vehicles AS vehicles_a, y.vehicles AS vehicles_b,
+       shared_vehicles / (x.vehicles + y.vehicles - shared_vehicles) AS overlap
+FROM p JOIN n x ON x.author = author_a JOIN n y ON y.author = author_b
+"""

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from platewatch.functions.dates import instant_as_ntz, ntz_as_instant
 from platewatch.operators import crawl
@@ -180,39 +184,33 @@ def stream_dedupe_reports(reports_stream: DataFrame, out_path: str, checkpoint:
 
 # Repeat-plate alerts ---------------------------------------------------------
 
-def stream_repeat_plate_alerts(reports_stream: DataFrame, out_path: str, counts_path: str,
-                               checkpoint: str, threshold: int = 3,
+def stream_repeat_plate_alerts(reports_stream: DataFrame, out_path: str, checkpoint: str, threshold: int = 3,
                                available_now: bool = True) -> StreamingQuery:
     """One alert per plate when its ``threshold``-th report arrives (in id order).
 
-    Per batch, each plate's count before the batch comes from the stored
-    per-batch counts of earlier batches; a plate that reaches the threshold in
-    this batch alerts on its (threshold - before)-th row of the batch.
+    The state store keeps one number per plate: how many of its reports have
+    arrived, counted up to the threshold.  A batch therefore costs as much as its
+    own rows, however long the stream has run.
     """
-    def process(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        now = batch.groupBy("license_plate").agg(F.count(F.lit(1)).alias("n"))
-        earlier = read_batches(spark, counts_path, before=batch_id)
-        if earlier is not None:
-            before = earlier.groupBy("license_plate").agg(F.sum("n").alias("before"))
-            now = now.join(before, "license_plate", "left")
-        else:
-            now = now.withColumn("before", F.lit(None).cast("long"))
-        now = now.withColumn("before", F.coalesce("before", F.lit(0)))
-        crossing = now.where((F.col("before") < threshold) & (F.col("before") + F.col("n") >= threshold))
-        # Spark keeps the first ``threshold`` rows per plate before it shuffles them.
-        rank = F.row_number().over(Window.partitionBy("license_plate").orderBy("id"))
-        ranked = (batch.select("license_plate", "id", "region_code", "report_date", rank.alias("_rank"))
-                  .where(F.col("_rank") <= threshold))
-        alerts = (ranked.join(crossing.select("license_plate", "before"), "license_plate")
-                  .where(F.col("_rank") == threshold - F.col("before"))
-                  .select("license_plate", F.col("id").alias("alert_id"), "region_code", "report_date",
-                          F.lit(threshold - 1).cast("long").alias("reports_before")))
-        counts = materialize(now.select("license_plate", "n"))
-        write_batch(alerts, out_path, batch_id)
-        write_batch(counts, counts_path, batch_id)
-
-    return _run(reports_stream.writeStream.foreachBatch(process), checkpoint, available_now)
+    def alerts(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        before = state.get[0] if state.exists else 0
+        missing = threshold - before
+        if missing <= 0:
+            return
+        arrived, first = 0, None
+        for part in parts:
+            arrived += len(part)
+            first = pd.concat([first, part]).nsmallest(missing, "id")
+        state.update((min(before + arrived, threshold),))
+        if arrived >= missing:
+            yield first.tail(1).rename(columns={"id": "alert_id"}).assign(reports_before=threshold - 1)
+
+    found = (reports_stream.select("license_plate", "id", "region_code", "report_date").groupBy("license_plate")
+             .applyInPandasWithState(alerts, "license_plate string, alert_id long, region_code string, "
+                                     "report_date timestamp_ntz, reports_before long",
+                                     "arrived long", "append", GroupStateTimeout.NoTimeout))
+    return _run(found.writeStream.outputMode("append").foreachBatch(
+        lambda batch, batch_id: write_batch(batch, out_path, batch_id)), checkpoint, available_now)
 
 
 # Run progress -----------------------------------------------------------------

@@ -91,9 +91,8 @@ def test_region_counts_stream_equals_batch(spark, sf_dir, tmp_path, landed_repor
 
 def test_repeat_plate_alerts_equal_brute_force(spark, sf_dir, tmp_path, landed_reports):
     folder, rest = landed_reports
-    out, counts, ck = str(tmp_path / "alerts"), str(tmp_path / "counts"), str(tmp_path / "ck")
-    _two_waves(spark, lambda s: sj.stream_repeat_plate_alerts(s, out, counts, ck), "plate_reports",
-                folder, rest)
+    out, ck = str(tmp_path / "alerts"), str(tmp_path / "ck")
+    _two_waves(spark, lambda s: sj.stream_repeat_plate_alerts(s, out, ck), "plate_reports", folder, rest)
     got = read_batches(spark, out).drop("batch_id").collect()
     pdf = pd.read_parquet(f"{sf_dir}/plate_reports.parquet").sort_values("id")
     third = pdf.groupby("license_plate").nth(2)

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import hmac
+import itertools
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ from platewatch.operators.risk import plate_repeat_risk
 from platewatch.operators.sharing import share_reports
 from platewatch.operators.streets import street_hotspots
 from platewatch.operators.tone import comment_tone
-from platewatch.plans.authors import author_burst_campaigns
+from platewatch.plans.authors import author_burst_campaigns, linked_authors
 from platewatch.schemas import PLATE_REPORTS
 from platewatch.sources.tables import read_reports
 
@@ -135,3 +137,19 @@ def test_figures_stay_exact_over_batches(spark, tmp_path):
     got = {(r.region_code, r.period): r[2:] for r in report_figures(spark, path).collect()}
     assert got == {key: (len(found), len({p for p, _ in found}), min(m for _, m in found), max(m for _, m in found))
                    for key, found in expected.items()}
+
+
+@pytest.mark.parametrize("min_shared", [1, 2, 3])
+def test_linked_authors_equal_all_pairs(spark, min_shared):
+    # Made-up reports: low numbers are common, so some vehicles are reported by nearly everybody.
+    draw = random.Random(5)
+    rows = [(f"{draw.choice(['WA', 'wa-'])} {int(draw.paretovariate(0.6)) % 40}", "WA", i, None,
+             draw.choice(["Anonim", " ANONYMOUS ", None, "Jan", "jan", *"abcdefghijklmnop"])) for i in range(400)]
+    vehicles: dict[str, set] = {}
+    for plate, _, _, _, author in rows:
+        if author and author.strip().lower() not in ("anonim", "anonymous"):
+            vehicles.setdefault(author, set()).add(plate.upper().replace("-", "").replace(" ", ""))
+    expected = {(a, b, len(x & y), len(x), len(y), len(x & y) / len(x | y))
+                for (a, x), (b, y) in itertools.combinations(sorted(vehicles.items()), 2) if len(x & y) >= min_shared}
+    assert {tuple(r) for r in linked_authors(reports(spark, rows), min_shared).collect()} == expected
+    assert expected
