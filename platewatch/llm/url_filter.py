@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import pandas as pd
@@ -48,6 +48,41 @@ def word_rule(phrase: str, verdict: str = "block") -> UrlRule:
     return UrlRule(rf".*(?<![^\W_]){re.escape(phrase)}(?![^\W_])", tuple(WORDS.findall(phrase.lower())), verdict)
 
 
+# A word of a list rule that has something on both sides, so that no longer word fits.
+_CLOSED_WORD = re.compile(r"(?<=[^*])(?<![^\W_])[^\W_]+(?![^\W_])(?=[^*])")
+_SEPARATOR = r"(?:[^\w.%-]|\Z)"
+
+
+def list_rule(line: str) -> UrlRule:
+    """One rule of a filter list, such as ``||ads.example^``, ``/banner/*/img^`` or ``@@||example.org/news|``."""
+    verdict = "allow" if line.startswith("@@") else "block"
+    body = re.sub(r"\A\|(?:https?:)?//", "|", line.removeprefix("@@"))
+    if len(body) > 2 and body[0] == body[-1] == "/":
+        return UrlRule(f"(?i:.*?(?:{body[1:-1]}))", (), verdict)
+    start = r"(?:[^/]*?\.)??" if body.startswith("||") else "" if body.startswith("|") else ".*?"
+    literal = body.strip("|")
+    parts = [_SEPARATOR.join(map(re.escape, part.split("^"))) for part in literal.split("*")]
+    parts[-1] += r"\Z" * body.endswith("|")
+    # The first place that fits a part is as good as any later one, so none is tried twice.
+    pattern = f"(?>{start}" + ")(?>.*?".join(parts) + ")"
+    closed = "|" * body.startswith("|") + literal + "|" * body.endswith("|")
+    return UrlRule(f"(?i:{pattern})", tuple(_CLOSED_WORD.findall(closed.lower())), verdict)
+
+
+def read_rule_list(lines: Iterable[str]) -> list[UrlRule]:
+    """The address rules of a list in the common format of ad blockers, for ``other_rules``.
+
+    ``||`` stands for a host and its subdomains, ``|`` for the start or end of the
+    address, ``^`` for a separator, ``*`` for anything and ``/…/`` for a regular
+    expression.  Exceptions (``@@``) come first, as they outdo all other rules.
+    Comments, rules on page elements and rules with options (``$``) are left out:
+    they say nothing about an address alone.  Rules see host and path, no query.
+    """
+    texts = [line.strip() for line in lines]
+    rules = [list_rule(text) for text in texts if text and text[0] not in "![" and "$" not in text and not re.search("#[@?]?#", text)]
+    return sorted(rules, key=lambda rule: rule.verdict != "allow")
+
+
 # Words that mark gambling, adult, advertising, spam and counterfeit-medicine addresses.
 UNWANTED_PHRASES = [
     "adult", "ads", "bets", "betting", "casino", "escort", "gambling", "lottery", "malware", "payday",

@@ -175,3 +175,26 @@ def test_damaged_pages_are_read_in_linear_time():
         assert html_extract.read_page("<p>seen</p>" + page).runs == [(1, "seen")]
     assert time.monotonic() - start < 30
     assert [text for _, text in html_extract.read_page("<button-group>a</button-group><button>b</button><svg/>c").runs] == ["a", "c"]
+
+
+def test_a_rule_list_judges_as_if_every_rule_ran(spark):
+    # Rules and addresses made up for the test.
+    rules = url_filter.read_rule_list([
+        "! a comment", "[Adblock Plus 2.0]", "", "##.banner", "example.org#@#.ad", "||all.example^$third-party", "||ads.example^",
+        "/banner/*/img^", "@@||ads.example/news|", "|https://start.example/a", "track*er", "-ad-", r"/pix[0-9]+\.gif/"])
+    assert len(rules) == 7 and rules[0].verdict == "allow"
+    expected = {"http://ads.example/x": "block", "http://www.ads.example": "block", "http://ads.example.org/": "allow", "http://badads.example/": "allow",
+                "http://ads.example/news": "allow", "http://ads.example/news/1": "block", "http://a.b/banner/x/img": "block",
+                "http://a.b/banner/x/img2": "allow", "http://start.example/abc": "block", "http://x.start.example/abc": "allow",
+                "http://a.b/my-AD-1": "block", "http://a.b/TRACK-my-users/er": "block", "http://a.b/pix12.gif": "block", "http://a.b/pix.gif": "allow",
+                "http://a.b/" + "track" * 20_000: "allow"}
+    draw = random.Random(3)
+    parts = ["ads", "example", "news", "banner", "img", "track", "er", "ad", "pix1", "gif", ".", "/", "-", "_", "."]
+    urls = [*expected, *("http://" + "".join(draw.choices(parts, k=9)) for _ in range(600))] * 2
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    verdicts = {"allow": 0, "block": 0}
+    for row in url_filter.filter_urls(pages, [], rules).collect():
+        first = next((rule.verdict for rule in rules if re.match(rule.pattern, row.host + row.path, re.S)), "allow")
+        assert row.verdict == first == expected.get(row.url, first), row.url[:80]
+        verdicts[first] += 1
+    assert sum(verdicts.values()) == len(urls) and min(verdicts.values()) > 100

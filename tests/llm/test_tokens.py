@@ -21,9 +21,13 @@ ODD_TEXTS = [
 ]
 
 
+# Letters and numbers that Unicode got lately, beside older ones.
+NEW_CHARACTERS = ["a\u088fb", " \u088f\u088f!?", "12\U00011de0 3", "x \ua7ce\u0558y 1\U00016ff4", "\U00012550\U000323b0 漢字 word"]
+
+
 @pytest.fixture(scope="module")
 def texts():
-    return ODD_TEXTS + random_texts(1, 60)
+    return ODD_TEXTS + NEW_CHARACTERS + random_texts(1, 60)
 
 
 def test_byte_level_ids_match_the_library(spark, texts):
