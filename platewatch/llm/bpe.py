@@ -28,25 +28,33 @@ SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]
                  .replace(r"[^\s", r"[^\p{White_Space}").replace(r"\s", r"\p{White_Space}")
                  .replace(r"\S", r"\P{White_Space}"))
 
-def newer_characters(kind: str) -> str:
-    """Letters (``L``) or numbers (``N``) that the tokenizer library doesn't take for such yet, as an inner class.
+def newer_characters(kind: str) -> set[str]:
+    """Letters (``L``) or numbers (``N``) that the tokenizer library doesn't take for such yet.
 
     It follows an older Unicode version than the split expressions here.
     """
     known = tiktoken.Encoding(kind, pat_str=rf"\p{{{kind}}}", mergeable_ranks={bytes([b]): b for b in range(256)}, special_tokens={})
     here = "".join(regex.findall(rf"\p{{{kind}}}", "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))))
-    return "".join(f"\\U{ord(c):08X}" for c in sorted(set(here) - set(known.decode(known.encode_ordinary(here)))))
+    return set(here) - set(known.decode(known.encode_ordinary(here)))
 
 
-def split_expressions() -> tuple[str, str]:
-    """An expression for newer characters, and the split pattern that takes them for symbols."""
-    letters, numbers = newer_characters("L"), newer_characters("N")
-    if not letters + numbers:
-        return r"(?!)", SPLIT_PATTERN
-    newer = f"[{letters}{numbers}]"
+def character_class(characters: frozenset[str]) -> str:
+    """A regular expression for any of ``characters``; neighbours form ranges, which are quick to match."""
+    codes = sorted(map(ord, characters))
+    firsts = [c for c in codes if chr(c - 1) not in characters]
+    lasts = [c for c in codes if chr(c + 1) not in characters]
+    return "[" + "".join(f"\\U{a:08X}-\\U{b:08X}" for a, b in zip(firsts, lasts)) + "]"
+
+
+def split_rules() -> tuple[frozenset[str], str]:
+    """The newer characters, and the split pattern that takes them for symbols."""
+    characters = frozenset(newer_characters("L") | newer_characters("N"))
+    if not characters:
+        return characters, SPLIT_PATTERN
+    newer = character_class(characters)
     exact = (SPLIT_PATTERN.replace(r"[^\p{White_Space}\p{L}\p{N}]", rf"(?:[^\p{{White_Space}}\p{{L}}\p{{N}}]|{newer})")
              .replace(r" ?\p{L}+", rf" ?(?:(?!{newer})\p{{L}})+").replace(r" ?\p{N}+", rf" ?(?:(?!{newer})\p{{N}})+"))
-    return newer, exact
+    return characters, exact
 
 
 # Bytes 0-255 are written as the characters U+0100-U+01FF, none of which is a space.
@@ -90,11 +98,11 @@ def sentencepiece_model(tokens: list[bytes]) -> bytes:
 class Encoder:
     """Text to little-endian 32-bit ids, remembering frequent pre-tokens."""
 
-    def __init__(self, tokens: list[bytes], model: bytes, newer: str, exact: str):
+    def __init__(self, tokens: list[bytes], model: bytes, newer: frozenset[str], exact: str):
         self.processor = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.ranks = {token: rank for rank, token in enumerate(tokens)}
         self.split = regex.compile(SPLIT_PATTERN).findall
-        self.newer, self.split_exactly = regex.compile(newer).search, regex.compile(exact).findall
+        self.newer, self.split_exactly = newer, regex.compile(exact).findall
         self.known: dict[str, bytes] = {}
 
     def learn(self, pretokens: set[str]) -> dict[str, bytes]:
@@ -113,7 +121,7 @@ class Encoder:
     def encode(self, text: str) -> bytes:
         pretokens = self.split(text)
         new = set(pretokens).difference(self.known)
-        if new and self.newer("".join(new)):
+        if not self.newer.isdisjoint("".join(new)):
             # Such pre-tokens are never remembered, so a text that holds one always gets here.
             pretokens = self.split_exactly(text)
             found = self.learn(set(pretokens))
@@ -145,7 +153,7 @@ def encode_text(text: Column, tokens: list[bytes]) -> Column:
     NULL and empty texts give no ids.  Special strings are ordinary text.
     """
     model = sentencepiece_model(tokens)
-    newer, exact = split_expressions()
+    newer, exact = split_rules()
 
     def encode(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(tokens, model, newer, exact)

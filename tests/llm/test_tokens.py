@@ -7,6 +7,7 @@ import os
 
 import numpy as np
 import pytest
+import regex
 import sentencepiece
 import tiktoken
 from pyspark.sql import functions as F
@@ -45,6 +46,12 @@ def test_byte_level_ids_match_the_library(spark, texts):
         assert bytes(row.decoded) == (texts[row.doc_id] or "").encode()
 
 
+def test_split_rules_name_newer_characters_by_ranges():
+    newer, exact = bpe.split_rules()
+    assert len(exact) < len(newer)
+    assert set(regex.findall(bpe.character_class(newer), "".join(map(chr, range(0x110000))))) == newer
+
+
 def test_encoding_keeps_rows_and_replaces_clashing_columns(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     docs = documents(spark, ["the", "the"]).withColumn("doc_id", F.lit(5)).withColumn("n_tokens", F.lit("old"))
