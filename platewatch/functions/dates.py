@@ -6,17 +6,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from platewatch.config import WS_CLASS
-from platewatch.functions.text import let, strip_ws
+from platewatch.functions.text import strip_ws
 
 # Accepted layouts, each alone (midnight) or followed by whitespace and H:M:S:
 #   yyyy-mm-dd, dd.mm.yyyy, dd-mm-yyyy, dd/mm/yyyy.
-# The year has exactly four digits; the other fields one or two.
+# The year has exactly four digits and isn't 0000; the other fields have one or two.
+# Any other text matches as a whole, with all groups empty.
+_YEAR, _FIELD = "((?!0000)[0-9]{4})", "([0-9]{1,2})"
 _DATE_RE = (
-    "^(?:[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
-    "|[0-9]{1,2}\\.[0-9]{1,2}\\.[0-9]{4}"
-    "|[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}"
-    "|[0-9]{1,2}/[0-9]{1,2}/[0-9]{4})"
-    f"(?:{WS_CLASS}+[0-9]{{1,2}}:[0-9]{{1,2}}:[0-9]{{1,2}})?\\z"
+    f"(?s)^(?:(?:{_YEAR}-{_FIELD}-{_FIELD}|{_FIELD}([-./]){_FIELD}\\5{_YEAR})"
+    f"(?:{WS_CLASS}+([0-9]{{1,2}}:[0-9]{{1,2}}:[0-9]{{1,2}}))?|.*)\\z"
 )
 
 
@@ -25,30 +24,10 @@ def parse_report_date(c) -> Column:
 
     Outer whitespace is ignored.  The fields must form a real date-time: no 30
     February, no hour 24, no minute or second 60, no year 0000.  The result never
-    depends on the session time zone.  One regex checks the layout; the digit
-    groups are then read in order (year first when the first group has four
-    digits, else day, month, year).
+    depends on the session time zone.  One regex checks the layout and puts the
+    fields in the order that a cast reads; what fits no layout is left without any.
     """
-    col = F.col(c) if isinstance(c, str) else c
-
-    def from_parts(parts: Column) -> Column:
-        first = F.get(parts, 0)
-        year_first = F.length(first) == 4
-        year = F.when(year_first, first).otherwise(F.get(parts, 2)).cast("int")
-        month = F.get(parts, 1).cast("int")
-        day = F.when(year_first, F.get(parts, 2)).otherwise(first).cast("int")
-        hour = F.coalesce(F.get(parts, 3).cast("int"), F.lit(0))
-        minute = F.coalesce(F.get(parts, 4).cast("int"), F.lit(0))
-        second = F.coalesce(F.get(parts, 5).cast("int"), F.lit(0))
-        ok = (year >= 1) & month.between(1, 12) & day.between(1, 31) & \
-            (hour <= 23) & (minute <= 59) & (second <= 59)
-        ts = F.try_make_timestamp_ntz(year, month, day, hour, minute, second.cast("decimal(16,6)"))
-        return F.when(ok, ts)
-
-    # The stripped text and its digit groups are each computed once, and the
-    # digits only for text whose layout fits.
-    return let(strip_ws(col), lambda s: F.when(
-        s.rlike(_DATE_RE), let(F.regexp_extract_all(s, F.lit("[0-9]+"), 0), from_parts)))
+    return F.regexp_replace(strip_ws(c), _DATE_RE, "$1$7-$2$6-$3$4 $8").try_cast("timestamp_ntz")
 
 
 def ntz_literal(value) -> Column:
