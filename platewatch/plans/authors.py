@@ -11,6 +11,7 @@ from platewatch.functions.authors import ANONYMOUS_NAMES, author_type, author_ty
 from platewatch.functions.numeric import percent_round, percent_round_sql, ratio_round, ratio_round_sql
 from platewatch.functions.plates import normalized_plate
 from platewatch.functions.text import collapse_ws, strip_ws
+from platewatch.plans.ids import with_dense_ids
 from platewatch.plans.skew import join_per_key
 from platewatch.schemas import REPORT_KEY
 from platewatch.session import materialize
@@ -158,8 +159,9 @@ def linked_authors(reports: DataFrame, min_shared: int = 3) -> DataFrame:
 
     Two such authors also share a vehicle that is not among the ``min_shared - 1``
     most widely reported ones of either.  Only those vehicles bring authors
-    together, so a vehicle that everybody reports makes no pairs of its own; the
-    vehicles of each pair found are then counted in full.  Repeated reports change
+    together, so a vehicle that everybody reports makes no pairs of its own.  What
+    a pair shares is counted as the two meet, without listing all vehicles of
+    either, so authors with long lists cost no more.  Repeated reports change
     nothing.  Anonymous names, in any case, are left out; all others count as stored.
     """
     if min_shared < 1:
@@ -174,17 +176,22 @@ def linked_authors(reports: DataFrame, min_shared: int = 3) -> DataFrame:
     known = materialize(join_per_key(seen.join(active, "author"), fame, ["vehicle"], "authors"))
     # Spark keeps the leading rows of each author before it shuffles them.
     rank = F.row_number().over(Window.partitionBy("author").orderBy(F.desc("authors"), "vehicle"))
-    famous = known.withColumn("rank", rank).where(F.col("rank") < min_shared).select("author", "vehicle")
-    telling = known.where("authors > 1").join(famous, ["author", "vehicle"], "left_anti")
-    one, two = (telling.select("vehicle", F.struct("vehicles", "author").alias(side)) for side in ("one", "two"))
-    pairs = one.join(two, "vehicle").where("one < two").select("one", "two").distinct()
-    # The author with fewer vehicles is looked up in the other's.
-    shared = (pairs.select("one", "two", F.col("one.author").alias("author")).join(seen, "author")
-              .select("one", "two", F.col("two.author").alias("author"), "vehicle").join(seen, ["author", "vehicle"])
-              .groupBy("one", "two").agg(F.count("*").alias("shared_vehicles")).where(F.col("shared_vehicles") >= min_shared))
-    in_order = F.col("one.author") < F.col("two.author")
-    a, b = F.when(in_order, F.col("one")).otherwise(F.col("two")), F.when(in_order, F.col("two")).otherwise(F.col("one"))
-    return (shared.select(a.alias("a"), b.alias("b"), "shared_vehicles")
+    famous = (known.withColumn("rank", rank).where(F.col("rank") < min_shared)
+              .groupBy("author").agg(F.collect_list("vehicle").alias("famous")))
+    people, _ = with_dense_ids(active.join(famous, "author", "left")
+                               .withColumn("famous", F.coalesce("famous", F.array().cast("array<string>"))), id_col="person")
+    known = (known.where("authors > 1").select("author", "vehicle").join(people, "author")
+             .select("vehicle", F.struct("person", "famous").alias("two"), F.array_contains("famous", F.col("vehicle")).alias("is_famous")))
+    # A vehicle counts here unless it is among the most reported ones of both; those few travel with the authors.
+    met = (known.where(~F.col("is_famous")).select("vehicle", F.col("two").alias("one")).join(known, "vehicle")
+           .where("is_famous or one.person < two.person")
+           .select(F.least("one.person", "two.person").alias("one"), F.greatest("one.person", "two.person").alias("two"),
+                   F.size(F.array_intersect("one.famous", "two.famous")).alias("both_famous")))
+    shared = (met.groupBy("one", "two").agg((F.count("*") + F.max("both_famous")).alias("shared_vehicles"))
+              .where(F.col("shared_vehicles") >= min_shared))
+    one, two = (people.select(F.col("person").alias(side), F.struct("author", "vehicles").alias(f"_{side}")) for side in ("one", "two"))
+    return (shared.join(one, "one").join(two, "two")
+            .select(F.least("_one", "_two").alias("a"), F.greatest("_one", "_two").alias("b"), "shared_vehicles")
             .select(F.col("a.author").alias("author_a"), F.col("b.author").alias("author_b"), "shared_vehicles",
                     F.col("a.vehicles").alias("vehicles_a"), F.col("b.vehicles").alias("vehicles_b"),
                     (F.col("shared_vehicles") / (F.col("a.vehicles") + F.col("b.vehicles") - F.col("shared_vehicles"))).alias("overlap")))
