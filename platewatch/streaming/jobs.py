@@ -184,31 +184,39 @@ def stream_dedupe_reports(reports_stream: DataFrame, out_path: str, checkpoint:
 
 # Repeat-plate alerts ---------------------------------------------------------
 
+# Groups of plates that share an entry of the state store.  A running stream keeps its number.
+PLATE_GROUPS = 1 << 13
+
+
 def stream_repeat_plate_alerts(reports_stream: DataFrame, out_path: str, checkpoint: str, threshold: int = 3,
                                available_now: bool = True) -> StreamingQuery:
     """One alert per plate when its ``threshold``-th report arrives (in id order).
 
     The state store keeps one number per plate: how many of its reports have
-    arrived, counted up to the threshold.  A batch therefore costs as much as its
-    own rows, however long the stream has run.
+    arrived, counted up to the threshold.  Plates are dealt to ``PLATE_GROUPS``
+    groups, each handled in one call, so a batch makes no call per plate and reads
+    the numbers of only those groups that it has reports for.
     """
     def alerts(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        before = state.get[0] if state.exists else 0
-        missing = threshold - before
-        if missing <= 0:
-            return
-        arrived, first = 0, None
+        arrived = dict(zip(*state.get)) if state.exists else {}
+        first = None
         for part in parts:
-            arrived += len(part)
-            first = pd.concat([first, part]).nsmallest(missing, "id")
-        state.update((min(before + arrived, threshold),))
-        if arrived >= missing:
-            yield first.tail(1).rename(columns={"id": "alert_id"}).assign(reports_before=threshold - 1)
-
-    found = (reports_stream.select("license_plate", "id", "region_code", "report_date").groupBy("license_plate")
+            rows = part if first is None else pd.concat([first, part])
+            first = rows.sort_values("id").groupby("license_plate", dropna=False).head(threshold)
+        reached = []
+        for plate in first["license_plate"]:
+            arrived[plate] = arrived.get(plate, 0) + 1
+            reached.append(arrived[plate] == threshold)
+        state.update((list(arrived), [min(n, threshold) for n in arrived.values()]))
+        if any(reached):
+            yield (first[reached].rename(columns={"id": "alert_id"}).assign(reports_before=threshold - 1)
+                   [["license_plate", "alert_id", "region_code", "report_date", "reports_before"]])
+
+    group = F.pmod(F.xxhash64("license_plate"), F.lit(PLATE_GROUPS)).alias("plate_group")
+    found = (reports_stream.select(group, "license_plate", "id", "region_code", "report_date").groupBy("plate_group")
              .applyInPandasWithState(alerts, "license_plate string, alert_id long, region_code string, "
                                      "report_date timestamp_ntz, reports_before long",
-                                     "arrived long", "append", GroupStateTimeout.NoTimeout))
+                                     "plates array<string>, arrived array<long>", "append", GroupStateTimeout.NoTimeout))
     return _run(found.writeStream.outputMode("append").foreachBatch(
         lambda batch, batch_id: write_batch(batch, out_path, batch_id)), checkpoint, available_now)
 
