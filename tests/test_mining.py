@@ -9,6 +9,8 @@ from __future__ import annotations
 import datetime as dt
 
 import pandas as pd
+from pyspark.sql import functions as F
+
 from platewatch.operators import comments, forecast, graph, sketches
 from platewatch.schemas import PLATE_REPORTS
 from platewatch.sources.tables import read_reports
@@ -119,6 +121,14 @@ def _with_comments(spark, texts):
     return spark.createDataFrame(rows, PLATE_REPORTS)
 
 
+def test_least_hashes_are_those_of_the_hash_function(spark):
+    rows = spark.createDataFrame([([5, -7, 2**31 - 1],), ([0],), ([-2**31, 12],)], "hashes array<int>")
+    least = F.arrow_udf(comments._least_hashes, "array<bigint>")("hashes")
+    for row in rows.select(least.alias("got"), *[F.array_min(F.transform("hashes", lambda h: F.xxhash64(h, F.lit(seed)))).alias(str(seed))
+                                                 for seed in (0, 1, 79)]).collect():
+        assert [row.got[0], row.got[1], row.got[79]] == [row["0"], row["1"], row["79"]] and len(row.got) == 80
+
+
 def test_near_duplicates_include_short_comments(spark):
     # Comments made up for the test.
     df = _with_comments(spark, ["stoi na chodniku", "stoi na chodniku!", "inny", None])
