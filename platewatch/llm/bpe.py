@@ -140,38 +140,26 @@ class Encoder:
         return b"".join(map(self.known.__getitem__, pretokens))
 
 
-def _by_slice(arrays: Iterator[pa.Array], convert) -> Iterator[pa.Array]:
-    for column in arrays:
-        parts = [pa.array(map(convert, column.slice(at, SLICE_ROWS).to_pylist()), pa.binary())
-                 for at in range(0, len(column), SLICE_ROWS)]
-        yield pa.concat_arrays(parts) if parts else pa.array([], pa.binary())
+def encode_and_decode(text: Column, tokens: list[bytes]) -> Column:
+    """``ids`` and ``decoded`` of a text: its little-endian unsigned 32-bit token ids, and their bytes put together.
 
-
-def encode_text(text: Column, tokens: list[bytes]) -> Column:
-    """Token ids of a text as little-endian unsigned 32-bit integers (binary).
-
-    NULL and empty texts give no ids.  Special strings are ordinary text.
+    NULL and empty texts give no ids.  Special strings are ordinary text.  Both
+    steps share a Python worker, and results leave it a slice at a time, so that
+    memory follows a few hundred texts.
     """
     model = sentencepiece_model(tokens)
     newer, exact = split_rules()
 
-    def encode(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def convert(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(tokens, model, newer, exact)
-        yield from _by_slice(arrays, lambda x: encoder.encode(x or ""))
-
-    encode.__annotations__ = {"arrays": Iterator[pa.Array], "return": Iterator[pa.Array]}
-    return F.arrow_udf(encode, "binary")(text)
-
-
-def decode_ids(ids: Column, tokens: list[bytes]) -> Column:
-    """Bytes of a text from its ids (binary, as :func:`encode_text` gives them); NULL gives no bytes."""
-
-    def decode(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from _by_slice(arrays, lambda x: b"".join(
-            map(tokens.__getitem__, np.frombuffer(x or b"", "<u4").tolist())))
+        for column in arrays:
+            for at in range(0, len(column), SLICE_ROWS):
+                ids = [encoder.encode(x or "") for x in column.slice(at, SLICE_ROWS).to_pylist()]
+                decoded = [b"".join(map(tokens.__getitem__, np.frombuffer(x, "<u4").tolist())) for x in ids]
+                yield pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(decoded, pa.binary())], ["ids", "decoded"])
 
-    decode.__annotations__ = {"arrays": Iterator[pa.Array], "return": Iterator[pa.Array]}
-    return F.arrow_udf(decode, "binary")(ids)
+    convert.__annotations__ = {"arrays": Iterator[pa.Array], "return": Iterator[pa.Array]}
+    return F.arrow_udf(convert, "ids binary, decoded binary")(text)
 
 
 def encode_documents(docs: DataFrame, ranks_path: str) -> DataFrame:
@@ -181,7 +169,6 @@ def encode_documents(docs: DataFrame, ranks_path: str) -> DataFrame:
     empty table gives an empty result.  Existing columns of these names are
     replaced; all others pass through.
     """
-    tokens = read_ranks(ranks_path)
-    coded = docs.withColumn("token_ids", encode_text(F.col("text"), tokens))
-    return (coded.withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
-            .withColumn("decoded", decode_ids(F.col("token_ids"), tokens)))
+    coded = encode_and_decode(F.col("text"), read_ranks(ranks_path))
+    return docs.withColumns({"token_ids": coded["ids"], "n_tokens": (F.octet_length(coded["ids"]) / 4).cast("long"),
+                             "decoded": coded["decoded"]})

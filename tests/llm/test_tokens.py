@@ -59,6 +59,12 @@ def test_encoding_keeps_rows_and_replaces_clashing_columns(spark):
     assert bpe.encode_documents(docs.limit(0), path).count() == 0
 
 
+def test_encoding_and_decoding_share_a_python_worker(spark, capsys):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    bpe.encode_documents(documents(spark, ["the"]), path).explain("simple")
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 @pytest.mark.parametrize("frequent", [0, 50, 100_000])
 def test_token_counts_match_the_library(spark, texts, frequent):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
