@@ -8,10 +8,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
-from platewatch.operators import comments, forecast, graph, sketches
+from platewatch.operators import comments, forecast, graph, sketches, topics
 from platewatch.schemas import PLATE_REPORTS
 from platewatch.sources.tables import read_reports
 from tests.conftest import canonical, duck
@@ -147,6 +148,28 @@ def test_topics_separate_two_vocabularies(spark):
     assert rows[40].topic is None and rows[41].topic_words is None and rows[43].topic is not None
 
 
+def test_topic_weights_of_many_comments_are_those_of_each_alone():
+    rng = np.random.default_rng(3)
+    likely, prior = np.hstack([rng.random((3, 50)), np.zeros((3, 1))]), np.array([0.2, 0.3, 0.4])
+    lengths = np.append(rng.integers(0, 40, 200), 700)
+    words = rng.integers(0, 50, lengths.sum())
+    seen = []
+    for rows, ids in topics.chunks(lengths, words, 50):
+        together = topics.settle(np.take(likely, ids, axis=1), prior, lengths[rows])
+        for row, weights in zip(rows, together.T):
+            own = likely[:, words[lengths[:row].sum():lengths[:row + 1].sum()]]
+            theta = topics.exp_digamma(weights)
+            assert np.abs(prior + theta * (own / (theta @ own)).sum(1) - weights).mean() < topics.SETTLED
+            assert abs(weights.sum() - prior.sum() - lengths[row]) < 1e-6
+        seen += rows.tolist()
+    assert sorted(seen) == np.flatnonzero(lengths).tolist()
+
+
+def test_digamma_and_trigamma_at_known_places():
+    assert np.allclose(topics.digamma(np.array([0.5, 1.0, 10.0])), [-1.9635100, -0.5772157, 2.2517526], atol=1e-5)
+    assert np.allclose(topics.trigamma(np.array([0.5, 1.0])), [np.pi**2 / 2, np.pi**2 / 6], atol=1e-5)
+
+
 def test_forecast_beats_flat_mean_on_held_out_weeks(spark, sf_dir):
     reports = read_reports(spark, sf_dir)
     as_of = "2025-06-01 00:00:00"
